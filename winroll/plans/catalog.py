@@ -15,15 +15,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winroll.functions.instants import DAY, HOUR, cold_start_anchor, iso_instant, micros, to_micros, utc_date
+from winroll.functions.instants import DAY, HOUR, cold_start_anchor, iso_instant, to_micros, utc_date
 from winroll.functions.items import count_item
 from winroll.functions.labels import combination_label, tagged_values
 from winroll.operators import audits, combinations, facets, validation, windows
 from winroll.operators.windows import HALF_HOUR, ClosedWindows
-from winroll.plans.jobs import PARTITION, RollupJob
+from winroll.plans.jobs import RollupJob
 from winroll.sources import documents, runlog
 from winroll.sources.schema import ENTRY_KEYS, STORED_SCHEMA, field_mapping
-from winroll.sources.tables import copy_table, new_work_dir, purge_expired, write_partitions
+from winroll.sources.tables import (
+    WINDOW_DAY,
+    WINDOW_US,
+    copy_table,
+    new_work_dir,
+    purge_expired,
+    read_windows,
+    with_window_columns,
+    write_partitions,
+)
 
 # Clock of the standard report, and the instants its queries use.
 NOW = "2025-04-15T00:00:00Z"
@@ -113,19 +122,14 @@ def range_backfill(
     """
     work = new_work_dir(spark, "backfill")
     stored = spark.read.parquet(f"{data_dir}/aggregated_docs.parquet").where(F.col("filters").isNotNull())
-    stored = stored.select("outletId", "startTime", "endTime", "filters").withColumn(
-        PARTITION, (micros(F.try_to_timestamp("startTime")) / F.lit(1000)).cast("long")
-    )
-    write_partitions(stored, f"{work}/results", [PARTITION])
+    stored = with_window_columns(stored.select("outletId", "startTime", "endTime", "filters"))
+    write_partitions(stored, f"{work}/results", [WINDOW_DAY], [WINDOW_US])
     job = RollupJob(f"{data_dir}/txn_docs.parquet", f"{work}/results", f"{work}/run_log")
     job.backfill(spark, start, end)
-    grid_ms = HALF_HOUR // 1000
-    on_grid = F.pmod(F.col(PARTITION), F.lit(grid_ms)) == 0
-    start_ms, last_ms = to_micros(start) // 1000, (to_micros(end) - HALF_HOUR) // 1000
-    rewritten = spark.read.parquet(f"{work}/results").where(
-        on_grid & F.col(PARTITION).between(start_ms, last_ms)
-    )
-    return rewritten.select("outletId", "startTime", "endTime", "filters")
+    start_us, last_us = to_micros(start), to_micros(end) - HALF_HOUR
+    rewritten = read_windows(spark, f"{work}/results", start_us, last_us)
+    on_grid = F.pmod(F.col(WINDOW_US), F.lit(HALF_HOUR)) == 0
+    return rewritten.where(on_grid).select("outletId", "startTime", "endTime", "filters")
 
 
 def retention_purge(spark: SparkSession, data_dir: str, cutoff: str = PURGE_CUTOFF) -> DataFrame:

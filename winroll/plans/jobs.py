@@ -27,9 +27,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from winroll.functions.instants import DAY, HOUR, micros, to_micros
+from winroll.functions.instants import DAY, HOUR, to_micros
 from winroll.operators.audits import last_active_window_us
 from winroll.operators.combinations import combination_documents
 from winroll.operators.facets import facet_rollup
@@ -37,9 +36,14 @@ from winroll.operators.windows import HALF_HOUR, ClosedWindows, assign_windows
 from winroll.sources.documents import read_documents
 from winroll.sources.runlog import commit_checkpoint, latest_end_micros, new_checkpoint_id, read_run_log
 from winroll.sources.schema import TRANSACTION_SCHEMA, field_mapping
-from winroll.sources.tables import path_exists, purge_expired, write_partitions
+from winroll.sources.tables import (
+    path_exists,
+    purge_expired,
+    read_windows,
+    replace_windows,
+    with_window_columns,
+)
 
-PARTITION = "window_ms"
 DOCUMENT_COLUMNS = {
     "combination": ["outletId", "startTime", "endTime", "filters"],
     "facet": ["outletId", "startTime", "endTime", "paymentTransactions"],
@@ -93,8 +97,7 @@ class RollupJob:
             docs = combination_documents(windowed)
         else:
             docs = facet_rollup(windowed, self.null_keys)
-        start_ms = (micros(F.try_to_timestamp(F.col("startTime"))) / F.lit(1000)).cast("long")
-        return docs.withColumn(PARTITION, start_ms)
+        return with_window_columns(docs)
 
     def read_results(
         self, spark: SparkSession, first_us: int | None = None, last_start_us: int | None = None
@@ -103,11 +106,7 @@ class RollupJob:
         columns = DOCUMENT_COLUMNS[self.kind]
         if not path_exists(spark, self.results_path):
             return self.documents(spark.createDataFrame([], self._windowed_schema(spark))).select(columns)
-        docs = spark.read.parquet(self.results_path)
-        if first_us is not None:
-            docs = docs.where(F.col(PARTITION) >= F.lit(first_us // 1000))
-        if last_start_us is not None:
-            docs = docs.where(F.col(PARTITION) <= F.lit(last_start_us // 1000))
+        docs = read_windows(spark, self.results_path, first_us, last_start_us)
         return docs.select(columns)
 
     def _windowed_schema(self, spark: SparkSession):
@@ -137,7 +136,9 @@ class RollupJob:
         windowed = assign_windows(
             txns, "ts", anchor, self.width_us, self.closed, windows.anchor_us, windows.end_us
         )
-        write_partitions(self.documents(windowed), self.results_path, [PARTITION])
+        replace_windows(
+            spark, self.documents(windowed), self.results_path, windows.anchor_us, windows.end_us - self.width_us
+        )
         commit_checkpoint(spark, self.run_log_path, self._record_id(), windows.end_us)
         last = last_active_window_us(txns, windows)
         cutoff = None
@@ -161,5 +162,5 @@ class RollupJob:
         windowed = assign_windows(
             self.transactions(spark), "ts", origin, self.width_us, self.closed, start_us, end_us
         )
-        write_partitions(self.documents(windowed), self.results_path, [PARTITION])
+        replace_windows(spark, self.documents(windowed), self.results_path, start_us, end_us - self.width_us)
         return self.read_results(spark, start_us, end_us - self.width_us)

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winroll.functions.instants import instant
+from winroll.functions.instants import DAY, instant, micros, micros_to_iso, utc_date
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -57,15 +57,18 @@ def copy_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+def write_partitions(
+    df: DataFrame, path: str, partition_cols: list[str], spread_cols: list[str] | None = None
+) -> None:
     """Replace exactly the partitions present in ``df``; others are left alone.
 
-    This is what makes a rerun or retry of a window idempotent: writing the
-    same windows again replaces them instead of appending duplicates. Rows
-    are shuffled by partition first, so each partition is one file.
+    Writing the same partitions again replaces them instead of appending
+    duplicates. Rows are shuffled by the partition columns plus
+    ``spread_cols`` first, so a partition is written by a few tasks rather
+    than by every task (few files) and not by a single one (no skew).
     """
     (
-        df.repartition(*partition_cols)
+        df.repartition(*partition_cols, *(spread_cols or []))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
@@ -97,3 +100,67 @@ def purge_expired(
     spark.read.parquet(staging).write.mode("overwrite").parquet(path)
     remove_own_dir(spark, staging)
     return True
+
+
+# Columns of a window-partitioned document table: the window start in epoch
+# microseconds (a data column, for exact selection) and its UTC day (the
+# partition column, about 48 half-hour windows per partition).
+WINDOW_US = "window_us"
+WINDOW_DAY = "window_day"
+
+
+def with_window_columns(docs: DataFrame, start_col: str = "startTime") -> DataFrame:
+    """Add the window columns of documents whose window start is ISO text in ``start_col``."""
+    start = F.try_to_timestamp(F.col(start_col))
+    return docs.withColumn(WINDOW_US, micros(start)).withColumn(WINDOW_DAY, utc_date(start).cast("string"))
+
+
+def _day_text(us: int) -> str:
+    return micros_to_iso(us // DAY * DAY)[:10]
+
+
+def _day_filter(first_us: int | None, last_start_us: int | None):
+    day = F.col(WINDOW_DAY).cast("string")
+    cond = F.lit(True)
+    if first_us is not None:
+        cond = cond & (day >= F.lit(_day_text(first_us)))
+        cond = cond & (F.col(WINDOW_US) >= F.lit(first_us))
+    if last_start_us is not None:
+        cond = cond & (day <= F.lit(_day_text(last_start_us)))
+        cond = cond & (F.col(WINDOW_US) <= F.lit(last_start_us))
+    return cond
+
+
+def read_windows(
+    spark: SparkSession, path: str, first_us: int | None = None, last_start_us: int | None = None
+) -> DataFrame:
+    """Documents of a window-partitioned table, optionally only windows starting in ``[first, last_start]``.
+
+    The day condition prunes partitions; the exact condition is on the window start.
+    """
+    return spark.read.parquet(path).where(_day_filter(first_us, last_start_us))
+
+
+def replace_windows(spark: SparkSession, docs: DataFrame, path: str, first_us: int, last_start_us: int) -> None:
+    """Make ``docs`` the complete content of the windows starting in ``[first, last_start]``.
+
+    ``docs`` must carry the window columns. Whole days are rewritten with
+    dynamic partition overwrite; documents of other windows on the two
+    boundary days are first copied to a staging table of this run and written
+    back with the new ones, so only the windows in range change. A retry
+    writes the same windows again and replaces them: nothing is duplicated.
+    """
+    staging = None
+    merged = docs
+    if path_exists(spark, path):
+        first_day, last_day = _day_text(first_us), _day_text(last_start_us)
+        day = F.col(WINDOW_DAY).cast("string")
+        outside = (F.col(WINDOW_US) < F.lit(first_us)) | (F.col(WINDOW_US) > F.lit(last_start_us))
+        neighbours = spark.read.parquet(path).where(day.isin(first_day, last_day) & outside)
+        if neighbours.limit(1).count():
+            staging = f"{new_work_dir(spark, 'staging')}"
+            neighbours.withColumn(WINDOW_DAY, day).write.parquet(staging)
+            merged = docs.unionByName(spark.read.parquet(staging).withColumn(WINDOW_DAY, F.col(WINDOW_DAY).cast("string")))
+    write_partitions(merged, path, [WINDOW_DAY], [WINDOW_US])
+    if staging is not None:
+        remove_own_dir(spark, staging)

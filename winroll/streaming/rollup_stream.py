@@ -34,7 +34,14 @@ from winroll.functions.instants import HOUR, instant, micros
 from winroll.operators.combinations import WINDOW_OUTLET, combination_lists, window_stamp
 from winroll.operators.windows import HALF_HOUR, assign_windows
 from winroll.sources.schema import DIMENSIONS, STORED_SCHEMA, TRANSACTION_SCHEMA, field_mapping
-from winroll.sources.tables import copy_table, new_work_dir, path_exists, write_partitions
+from winroll.sources.tables import (
+    new_work_dir,
+    path_exists,
+    read_windows,
+    replace_windows,
+    with_window_columns,
+    write_partitions,
+)
 
 DOCUMENT_COLUMNS = ["outletId", "startTime", "endTime", "filters"]
 
@@ -135,10 +142,11 @@ class RollupStream:
         if through_us is not None:
             partials = partials.where(end_us <= F.lit(through_us))
         counts = partials.groupBy(*WINDOW_OUTLET, *DIMENSIONS).agg(F.sum("count").cast("long").alias("count"))
-        docs = window_stamp(combination_lists(counts), ["filters"]).withColumn(
-            "window_ms", (micros(F.try_to_timestamp("startTime")) / F.lit(1000)).cast("long")
-        )
-        write_partitions(docs, self.documents_path, ["window_ms"])
+        bounds = partials.agg(F.min(micros("window_start")), F.max(micros("window_start"))).first()
+        if bounds[0] is None:
+            return
+        docs = with_window_columns(window_stamp(combination_lists(counts), ["filters"]))
+        replace_windows(spark, docs, self.documents_path, bounds[0], bounds[1])
 
     def watermark_us(self, spark: SparkSession) -> int | None:
         """The watermark after the last processed batch."""
@@ -154,7 +162,7 @@ class RollupStream:
     # -- results -----------------------------------------------------------------
 
     def documents(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.documents_path).select(DOCUMENT_COLUMNS)
+        return read_windows(spark, self.documents_path).select(DOCUMENT_COLUMNS)
 
     def late_rows(self, spark: SparkSession) -> DataFrame:
         if not path_exists(spark, self.late_path):
