@@ -127,7 +127,7 @@ def range_backfill(
     job = RollupJob(f"{data_dir}/txn_docs.parquet", f"{work}/results", f"{work}/run_log")
     job.backfill(spark, start, end)
     start_us, last_us = to_micros(start), to_micros(end) - HALF_HOUR
-    rewritten = read_windows(spark, f"{work}/results", start_us, last_us)
+    rewritten = read_windows(spark, f"{work}/results", start_us, last_us, stored.schema)
     on_grid = F.pmod(F.col(WINDOW_US), F.lit(HALF_HOUR)) == 0
     return rewritten.where(on_grid).select("outletId", "startTime", "endTime", "filters")
 

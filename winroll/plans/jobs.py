@@ -104,14 +104,15 @@ class RollupJob:
     ) -> DataFrame:
         """Stored documents, optionally only windows starting in ``[first, last_start]``."""
         columns = DOCUMENT_COLUMNS[self.kind]
+        schema = self.document_schema(spark)
         if not path_exists(spark, self.results_path):
-            return self.documents(spark.createDataFrame([], self._windowed_schema(spark))).select(columns)
-        docs = read_windows(spark, self.results_path, first_us, last_start_us)
-        return docs.select(columns)
+            return spark.createDataFrame([], schema).select(columns)
+        return read_windows(spark, self.results_path, first_us, last_start_us, schema).select(columns)
 
-    def _windowed_schema(self, spark: SparkSession):
+    def document_schema(self, spark: SparkSession):
+        """Schema of stored documents, window columns included."""
         empty = spark.createDataFrame([], TRANSACTION_SCHEMA)
-        return assign_windows(empty).schema
+        return self.documents(assign_windows(empty)).schema
 
     # -- one run -------------------------------------------------------------
 

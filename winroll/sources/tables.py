@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from winroll.functions.instants import DAY, instant, micros, micros_to_iso, utc_date
 
@@ -132,13 +133,21 @@ def _day_filter(first_us: int | None, last_start_us: int | None):
 
 
 def read_windows(
-    spark: SparkSession, path: str, first_us: int | None = None, last_start_us: int | None = None
+    spark: SparkSession,
+    path: str,
+    first_us: int | None = None,
+    last_start_us: int | None = None,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
     """Documents of a window-partitioned table, optionally only windows starting in ``[first, last_start]``.
 
-    The day condition prunes partitions; the exact condition is on the window start.
+    With ``schema`` (the documents' schema including the window columns) the
+    table is read without inference, so a table written by runs that found
+    no rows reads as empty. The day condition prunes partitions; the exact
+    condition is on the window start.
     """
-    return spark.read.parquet(path).where(_day_filter(first_us, last_start_us))
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path).where(_day_filter(first_us, last_start_us))
 
 
 def replace_windows(spark: SparkSession, docs: DataFrame, path: str, first_us: int, last_start_us: int) -> None:
@@ -156,11 +165,11 @@ def replace_windows(spark: SparkSession, docs: DataFrame, path: str, first_us: i
         first_day, last_day = _day_text(first_us), _day_text(last_start_us)
         day = F.col(WINDOW_DAY).cast("string")
         outside = (F.col(WINDOW_US) < F.lit(first_us)) | (F.col(WINDOW_US) > F.lit(last_start_us))
-        neighbours = spark.read.parquet(path).where(day.isin(first_day, last_day) & outside)
+        neighbours = spark.read.schema(docs.schema).parquet(path).where(day.isin(first_day, last_day) & outside)
         if neighbours.limit(1).count():
             staging = f"{new_work_dir(spark, 'staging')}"
-            neighbours.withColumn(WINDOW_DAY, day).write.parquet(staging)
-            merged = docs.unionByName(spark.read.parquet(staging).withColumn(WINDOW_DAY, F.col(WINDOW_DAY).cast("string")))
+            neighbours.write.parquet(staging)
+            merged = docs.unionByName(spark.read.schema(docs.schema).parquet(staging))
     write_partitions(merged, path, [WINDOW_DAY], [WINDOW_US])
     if staging is not None:
         remove_own_dir(spark, staging)

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from winroll.functions.instants import HOUR, instant, micros
+from winroll.functions.items import ITEMS
 from winroll.operators.combinations import WINDOW_OUTLET, combination_lists, window_stamp
 from winroll.operators.windows import HALF_HOUR, assign_windows
 from winroll.sources.schema import DIMENSIONS, STORED_SCHEMA, TRANSACTION_SCHEMA, field_mapping
@@ -44,6 +45,14 @@ from winroll.sources.tables import (
 )
 
 DOCUMENT_COLUMNS = ["outletId", "startTime", "endTime", "filters"]
+DOCUMENT_SCHEMA = T.StructType(
+    [
+        T.StructField("outletId", T.StringType()),
+        T.StructField("startTime", T.StringType()),
+        T.StructField("endTime", T.StringType()),
+        T.StructField("filters", ITEMS),
+    ]
+)
 
 
 @dataclass
@@ -162,7 +171,10 @@ class RollupStream:
     # -- results -----------------------------------------------------------------
 
     def documents(self, spark: SparkSession) -> DataFrame:
-        return read_windows(spark, self.documents_path).select(DOCUMENT_COLUMNS)
+        schema = with_window_columns(spark.createDataFrame([], DOCUMENT_SCHEMA)).schema
+        if not path_exists(spark, self.documents_path):
+            return spark.createDataFrame([], DOCUMENT_SCHEMA)
+        return read_windows(spark, self.documents_path, schema=schema).select(DOCUMENT_COLUMNS)
 
     def late_rows(self, spark: SparkSession) -> DataFrame:
         if not path_exists(spark, self.late_path):
