@@ -25,12 +25,14 @@ def txn(ts, outlet=None, cur=None, cha=None, sloc=None, cic=None, sty=None, txn_
     return {"_id": txn_id, "_ts": ts, "or": outlet, "cur": cur, "cha": cha, "sloc": sloc, "cic": cic, "sty": sty}
 
 
-def write_source(spark: SparkSession, path: str, rows: list[dict], drop: tuple[str, ...] = ()) -> None:
+def write_source(
+    spark: SparkSession, path: str, rows: list[dict], drop: tuple[str, ...] = (), mode: str = "errorifexists"
+) -> None:
     """Write rows as a stored transaction table, leaving out the ``drop`` fields from its schema."""
     fields = [f for f in STORED_SCHEMA.fields if f.name not in drop]
     schema = T.StructType(fields)
     data = [tuple(row.get(f.name) for f in fields) for row in rows]
-    spark.createDataFrame(data, schema).coalesce(1).write.parquet(path)
+    spark.createDataFrame(data, schema).coalesce(1).write.mode(mode).parquet(path)
 
 
 def write_log(spark: SparkSession, path: str, records: list[tuple[str, datetime]]) -> None:
