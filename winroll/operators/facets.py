@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winroll.functions.items import count_item, empty_to_null, sorted_items
@@ -45,10 +45,22 @@ def non_null_facets(df: DataFrame, ids: Sequence[str], facets: Sequence[str] = F
     return melted.where(F.col("value").isNotNull())
 
 
-def facet_counts(windowed: DataFrame, keys: Sequence[str] = WINDOW_KEYS, facets: Sequence[str] = FACETS) -> DataFrame:
-    """Rows per key, facet and present facet value: ``*keys, facet, name, count``."""
-    values = non_null_facets(windowed, keys, facets).withColumnRenamed("value", "name")
-    return values.groupBy(*keys, "facet", "name").agg(F.count(F.lit(1)).alias("count"))
+def facet_counts(
+    windowed: DataFrame,
+    keys: Sequence[str] = WINDOW_KEYS,
+    facets: Sequence[str] = FACETS,
+    weight: str | None = None,
+) -> DataFrame:
+    """Rows per key, facet and present facet value: ``*keys, facet, name, count``.
+
+    With ``weight`` each input row counts that many times, so facet counts can
+    be built from already aggregated rows such as combination counts (facets
+    are marginals of the combinations).
+    """
+    ids = [*keys, weight] if weight else list(keys)
+    values = non_null_facets(windowed, ids, facets).withColumnRenamed("value", "name")
+    total = F.sum(weight).cast("long") if weight else F.count(F.lit(1))
+    return values.groupBy(*keys, "facet", "name").agg(total.alias("count"))
 
 
 def facet_histograms(counts: DataFrame, keys: Sequence[str] = WINDOW_KEYS) -> DataFrame:
@@ -88,7 +100,7 @@ def merged_histograms(
     return merged.drop("_split") if null_keys == "split" else merged
 
 
-def entry_struct(facets: Sequence[str] = FACETS) -> F.Column:
+def entry_struct(facets: Sequence[str] = FACETS) -> Column:
     """The channel entry of a facet document."""
     return F.struct(
         F.col("currency"),
@@ -97,12 +109,16 @@ def entry_struct(facets: Sequence[str] = FACETS) -> F.Column:
     )
 
 
-def facet_documents(entries: DataFrame) -> DataFrame:
-    """Facet rollup documents: per window, outlet and currency, the sorted channel entries."""
-    docs = entries.groupBy("window_start", "window_end", "outlet_id", "currency").agg(
+def channel_entries(entries: DataFrame) -> DataFrame:
+    """Per window, outlet and currency, the sorted channel entries: ``..., paymentTransactions``."""
+    return entries.groupBy("window_start", "window_end", "outlet_id", "currency").agg(
         F.sort_array(F.collect_list(entry_struct())).alias("paymentTransactions")
     )
-    return window_stamp(docs, ["paymentTransactions"])
+
+
+def facet_documents(entries: DataFrame) -> DataFrame:
+    """Facet rollup documents: per window, outlet and currency, the sorted channel entries."""
+    return window_stamp(channel_entries(entries), ["paymentTransactions"])
 
 
 def facet_rollup(windowed: DataFrame, null_keys: str = "split") -> DataFrame:

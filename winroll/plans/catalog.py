@@ -30,6 +30,7 @@ from winroll.sources.tables import (
     new_work_dir,
     purge_expired,
     read_windows,
+    replace_windows,
     with_window_columns,
     write_partitions,
 )
@@ -96,7 +97,7 @@ def combination_rollup_job(spark: SparkSession, data_dir: str, now: str = NOW) -
     return job.read_results(spark, result.anchor_us, result.end_us - job.width_us)
 
 
-def facet_rollup_job(spark: SparkSession, data_dir: str, now: str = NOW) -> DataFrame:
+def incremental_job(spark: SparkSession, data_dir: str, now: str = NOW) -> DataFrame:
     """One incremental run of the facet rollup; the documents it wrote."""
     job = _job(spark, data_dir, "facet-job", kind="facet")
     result = job.run(spark, now)
@@ -132,6 +133,23 @@ def range_backfill(
     return rewritten.where(on_grid).select("outletId", "startTime", "endTime", "filters")
 
 
+def document_append(spark: SparkSession, data_dir: str, now: str = NOW, fmt: str = "json") -> DataFrame:
+    """Facet documents of the pending windows written to a document table (JSON Lines), read back.
+
+    The table is created on first write; writing the same windows again
+    replaces them; a result without documents writes none. Histograms that
+    are null are left out of the JSON text and read back as null.
+    """
+    work = new_work_dir(spark, "documents")
+    pending = pending_windows(spark, data_dir, now)
+    docs = with_window_columns(facets.facet_rollup(pending_rows(spark, data_dir, now)))
+    path = f"{work}/documents"
+    last_start = pending.end_us - pending.width_us
+    replace_windows(spark, docs, path, pending.anchor_us, last_start, fmt)
+    stored = read_windows(spark, path, pending.anchor_us, last_start, docs.schema, fmt)
+    return stored.select("outletId", "startTime", "endTime", "paymentTransactions")
+
+
 def retention_purge(spark: SparkSession, data_dir: str, cutoff: str = PURGE_CUTOFF) -> DataFrame:
     """Delete stored transactions at or before ``cutoff`` from the table itself; what remains."""
     work = new_work_dir(spark, "purge")
@@ -207,6 +225,19 @@ def facet_rollup(spark: SparkSession, data_dir: str, now: str = NOW) -> DataFram
     return facets.facet_rollup(pending_rows(spark, data_dir, now))
 
 
+def channel_entries(spark: SparkSession, data_dir: str, now: str = NOW) -> DataFrame:
+    """Per closed window, outlet and currency, the channel entries of the facet rollup."""
+    entries = facets.merged_histograms(facets.facet_counts(pending_rows(spark, data_dir, now)))
+    nested = facets.channel_entries(entries)
+    return nested.select("window_start", "outlet_id", "currency", "paymentTransactions")
+
+
+def entry_structs(spark: SparkSession, data_dir: str, now: str = NOW) -> DataFrame:
+    """Per closed window and entry key, the entry struct: currency, channel and the present histograms."""
+    entries = facets.merged_histograms(facets.facet_counts(pending_rows(spark, data_dir, now)))
+    return entries.select("window_start", "outlet_id", facets.entry_struct().alias("entry"))
+
+
 def document_scan(
     spark: SparkSession, data_dir: str, start: str = SCAN_RANGE[0], end: str = SCAN_RANGE[1]
 ) -> DataFrame:

@@ -59,7 +59,11 @@ def copy_table(df: DataFrame, path: str) -> None:
 
 
 def write_partitions(
-    df: DataFrame, path: str, partition_cols: list[str], spread_cols: list[str] | None = None
+    df: DataFrame,
+    path: str,
+    partition_cols: list[str],
+    spread_cols: list[str] | None = None,
+    fmt: str = "parquet",
 ) -> None:
     """Replace exactly the partitions present in ``df``; others are left alone.
 
@@ -73,7 +77,8 @@ def write_partitions(
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
-        .parquet(path)
+        .format(fmt)
+        .save(path)
     )
 
 
@@ -138,6 +143,7 @@ def read_windows(
     first_us: int | None = None,
     last_start_us: int | None = None,
     schema: T.StructType | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Documents of a window-partitioned table, optionally only windows starting in ``[first, last_start]``.
 
@@ -147,10 +153,12 @@ def read_windows(
     condition is on the window start.
     """
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path).where(_day_filter(first_us, last_start_us))
+    return reader.format(fmt).load(path).where(_day_filter(first_us, last_start_us))
 
 
-def replace_windows(spark: SparkSession, docs: DataFrame, path: str, first_us: int, last_start_us: int) -> None:
+def replace_windows(
+    spark: SparkSession, docs: DataFrame, path: str, first_us: int, last_start_us: int, fmt: str = "parquet"
+) -> None:
     """Make ``docs`` the complete content of the windows starting in ``[first, last_start]``.
 
     ``docs`` must carry the window columns. Whole days are rewritten with
@@ -165,11 +173,12 @@ def replace_windows(spark: SparkSession, docs: DataFrame, path: str, first_us: i
         first_day, last_day = _day_text(first_us), _day_text(last_start_us)
         day = F.col(WINDOW_DAY).cast("string")
         outside = (F.col(WINDOW_US) < F.lit(first_us)) | (F.col(WINDOW_US) > F.lit(last_start_us))
-        neighbours = spark.read.schema(docs.schema).parquet(path).where(day.isin(first_day, last_day) & outside)
+        stored = spark.read.schema(docs.schema).format(fmt).load(path)
+        neighbours = stored.where(day.isin(first_day, last_day) & outside)
         if neighbours.limit(1).count():
             staging = f"{new_work_dir(spark, 'staging')}"
             neighbours.write.parquet(staging)
             merged = docs.unionByName(spark.read.schema(docs.schema).parquet(staging))
-    write_partitions(merged, path, [WINDOW_DAY], [WINDOW_US])
+    write_partitions(merged, path, [WINDOW_DAY], [WINDOW_US], fmt)
     if staging is not None:
         remove_own_dir(spark, staging)

@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 from winroll.functions.instants import HOUR, instant, micros
 from winroll.functions.items import ITEMS
 from winroll.operators.combinations import WINDOW_OUTLET, combination_lists, window_stamp
+from winroll.operators.facets import WINDOW_KEYS, facet_counts, facet_documents, merged_histograms
 from winroll.operators.windows import HALF_HOUR, assign_windows
 from winroll.sources.schema import DIMENSIONS, STORED_SCHEMA, TRANSACTION_SCHEMA, field_mapping
 from winroll.sources.tables import (
@@ -44,20 +45,34 @@ from winroll.sources.tables import (
     write_partitions,
 )
 
-DOCUMENT_COLUMNS = ["outletId", "startTime", "endTime", "filters"]
-DOCUMENT_SCHEMA = T.StructType(
+_STAMP = [
+    T.StructField("outletId", T.StringType()),
+    T.StructField("startTime", T.StringType()),
+    T.StructField("endTime", T.StringType()),
+]
+ENTRY = T.StructType(
     [
-        T.StructField("outletId", T.StringType()),
-        T.StructField("startTime", T.StringType()),
-        T.StructField("endTime", T.StringType()),
-        T.StructField("filters", ITEMS),
+        T.StructField("currency", T.StringType()),
+        T.StructField("channel", T.StringType()),
+        T.StructField("shopperLocations", ITEMS),
+        T.StructField("cardIssuingCountries", ITEMS),
+        T.StructField("shopperTypes", ITEMS),
     ]
 )
+DOCUMENT_SCHEMAS = {
+    "combination": T.StructType(_STAMP + [T.StructField("filters", ITEMS)]),
+    "facet": T.StructType(_STAMP + [T.StructField("paymentTransactions", T.ArrayType(ENTRY))]),
+}
 
 
 @dataclass
 class RollupStream:
-    """A streaming combination rollup writing to tables under ``state_dir``."""
+    """A streaming rollup writing to tables under ``state_dir``.
+
+    ``kind`` is ``'combination'`` or ``'facet'``. Both are built from the same
+    partial counts per window, outlet and combination: facet histograms are
+    marginals of the combination counts.
+    """
 
     source_path: str
     state_dir: str
@@ -65,6 +80,12 @@ class RollupStream:
     width_us: int = HALF_HOUR
     origin: int | str = 0
     max_files_per_trigger: int | None = None
+    kind: str = "combination"
+    null_keys: str = "split"
+
+    def __post_init__(self) -> None:
+        if self.kind not in DOCUMENT_SCHEMAS:
+            raise ValueError(f"unknown rollup kind {self.kind!r}; use 'combination' or 'facet'")
 
     @property
     def documents_path(self) -> str:
@@ -154,9 +175,15 @@ class RollupStream:
         bounds = partials.agg(F.min(micros("window_start")), F.max(micros("window_start"))).first()
         if bounds[0] is None:
             return
-        docs = with_window_columns(window_stamp(combination_lists(counts), ["filters"]))
+        docs = with_window_columns(self._documents_of(counts))
         replace_windows(spark, docs, self.documents_path, bounds[0], bounds[1])
 
+    def _documents_of(self, counts: DataFrame) -> DataFrame:
+        if self.kind == "combination":
+            return window_stamp(combination_lists(counts), ["filters"])
+        marginals = facet_counts(counts, WINDOW_KEYS, weight="count")
+        return facet_documents(merged_histograms(marginals, null_keys=self.null_keys))
+
     def watermark_us(self, spark: SparkSession) -> int | None:
         """The watermark after the last processed batch."""
         if not path_exists(spark, self.progress_path):
@@ -171,10 +198,11 @@ class RollupStream:
     # -- results -----------------------------------------------------------------
 
     def documents(self, spark: SparkSession) -> DataFrame:
-        schema = with_window_columns(spark.createDataFrame([], DOCUMENT_SCHEMA)).schema
+        doc_schema = DOCUMENT_SCHEMAS[self.kind]
         if not path_exists(spark, self.documents_path):
-            return spark.createDataFrame([], DOCUMENT_SCHEMA)
-        return read_windows(spark, self.documents_path, schema=schema).select(DOCUMENT_COLUMNS)
+            return spark.createDataFrame([], doc_schema)
+        schema = with_window_columns(spark.createDataFrame([], doc_schema)).schema
+        return read_windows(spark, self.documents_path, schema=schema).select(doc_schema.fieldNames())
 
     def late_rows(self, spark: SparkSession) -> DataFrame:
         if not path_exists(spark, self.late_path):
@@ -221,6 +249,15 @@ def combination_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream.documents(spark)
 
 
+def facet_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored transactions streamed through the facet rollup; every final document once the feed ends."""
+    work = new_work_dir(spark, "facet-stream")
+    stream = RollupStream(_feed_copy(spark, data_dir, work, 1), f"{work}/state", delay_us=HOUR, kind="facet")
+    stream.start(spark).awaitTermination()
+    stream.finish(spark)
+    return stream.documents(spark)
+
+
 def stream_late_row_drops(
     spark: SparkSession, data_dir: str, files: int = 8, delay_us: int = HOUR
 ) -> DataFrame:
