@@ -11,7 +11,7 @@ from winroll.functions.instants import cold_start_anchor, iso_instant, to_micros
 from winroll.operators.validation import validate_transactions
 from winroll.sources.documents import field_presence, load_json_export
 from winroll.sources.runlog import commit_checkpoint, latest_checkpoint, read_run_log
-from winroll.sources.tables import purge_expired
+from winroll.sources.tables import purge_expired, store_by_event_day
 
 # Export lines made up for the test, with every shape the exporter produces.
 LINES = [
@@ -126,3 +126,24 @@ def test_formatting_does_not_depend_on_the_session_time_zone(spark):
         to_micros("2025-03-20T22:00:00Z"),
     ]
     assert [r["day"] for r in got] == ["2025-03-20", "2025-04-02", "2025-03-20"]
+
+
+def test_purge_by_event_day_rewrites_only_expired_days(spark, tmp_path):
+    cutoff = datetime(2025, 3, 15, 23, 0, tzinfo=timezone.utc)
+    times = [
+        datetime(2025, 3, 1, tzinfo=timezone.utc),
+        datetime(2025, 3, 15, 22, 0, tzinfo=timezone.utc),
+        cutoff,
+        datetime(2025, 3, 15, 23, 30, tzinfo=timezone.utc),
+        datetime(2025, 3, 20, tzinfo=timezone.utc),
+        None,
+    ]
+    flat = str(tmp_path / "flat")
+    write_source(spark, flat, [txn(t) for t in times])
+    path = str(tmp_path / "by_day")
+    store_by_event_day(spark.read.parquet(flat), path)
+    untouched = sorted(p.name for p in (tmp_path / "by_day" / "event_day=2025-03-20").glob("*.parquet"))
+    assert purge_expired(spark, path, to_micros(cutoff), staging_root=str(tmp_path / "work"))
+    assert remaining_times(spark, path) == [times[3], times[4], None]
+    assert spark.read.parquet(str(tmp_path / "by_day" / "event_day=2025-03-01")).count() == 0
+    assert sorted(p.name for p in (tmp_path / "by_day" / "event_day=2025-03-20").glob("*.parquet")) == untouched

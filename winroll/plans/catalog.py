@@ -31,6 +31,7 @@ from winroll.sources.tables import (
     purge_expired,
     read_windows,
     replace_windows,
+    store_by_event_day,
     with_window_columns,
     write_partitions,
 )
@@ -82,7 +83,7 @@ def pending_rows(spark: SparkSession, data_dir: str, now: str = NOW, closed: str
 def _job(spark: SparkSession, data_dir: str, purpose: str, kind: str = "combination") -> RollupJob:
     """A job over working copies of the transactions and the run log."""
     work = new_work_dir(spark, purpose)
-    copy_table(stored_docs(spark, data_dir), f"{work}/source")
+    store_by_event_day(stored_docs(spark, data_dir), f"{work}/source")
     copy_table(checkpoints(spark, data_dir), f"{work}/run_log")
     return RollupJob(f"{work}/source", f"{work}/results", f"{work}/run_log", kind=kind)
 
@@ -153,9 +154,9 @@ def document_append(spark: SparkSession, data_dir: str, now: str = NOW, fmt: str
 def retention_purge(spark: SparkSession, data_dir: str, cutoff: str = PURGE_CUTOFF) -> DataFrame:
     """Delete stored transactions at or before ``cutoff`` from the table itself; what remains."""
     work = new_work_dir(spark, "purge")
-    copy_table(stored_docs(spark, data_dir), f"{work}/source")
+    store_by_event_day(stored_docs(spark, data_dir), f"{work}/source")
     purge_expired(spark, f"{work}/source", to_micros(cutoff))
-    return spark.read.schema(STORED_SCHEMA).parquet(f"{work}/source")
+    return spark.read.parquet(f"{work}/source").select(STORED_SCHEMA.fieldNames())
 
 
 def checkpoint_commit(

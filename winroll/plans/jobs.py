@@ -37,6 +37,7 @@ from winroll.sources.documents import read_documents
 from winroll.sources.runlog import commit_checkpoint, latest_end_micros, new_checkpoint_id, read_run_log
 from winroll.sources.schema import TRANSACTION_SCHEMA, field_mapping
 from winroll.sources.tables import (
+    event_day_range,
     path_exists,
     purge_expired,
     read_windows,
@@ -88,9 +89,10 @@ class RollupJob:
 
     # -- plan pieces ---------------------------------------------------------
 
-    def transactions(self, spark: SparkSession) -> DataFrame:
+    def transactions(self, spark: SparkSession, first_us: int | None = None, last_us: int | None = None) -> DataFrame:
+        """Source rows under logical names; a source stored by event day is pruned to ``[first, last]``."""
         raw = read_documents(spark, self.source_path, self.source_format, self.source_options)
-        return field_mapping(raw)
+        return field_mapping(event_day_range(raw, first_us, last_us))
 
     def documents(self, windowed: DataFrame) -> DataFrame:
         if self.kind == "combination":
@@ -133,7 +135,7 @@ class RollupJob:
         windows = ClosedWindows(anchor, now_us, self.width_us)
         if windows.empty:
             return RunResult(anchor, anchor, 0, None, None)
-        txns = self.transactions(spark)
+        txns = self.transactions(spark, windows.anchor_us, windows.end_us)
         windowed = assign_windows(
             txns, "ts", anchor, self.width_us, self.closed, windows.anchor_us, windows.end_us
         )
@@ -161,7 +163,7 @@ class RollupJob:
         """
         start_us, end_us = to_micros(start), to_micros(end)
         windowed = assign_windows(
-            self.transactions(spark), "ts", origin, self.width_us, self.closed, start_us, end_us
+            self.transactions(spark, start_us, end_us), "ts", origin, self.width_us, self.closed, start_us, end_us
         )
         replace_windows(spark, self.documents(windowed), self.results_path, start_us, end_us - self.width_us)
         return self.read_results(spark, start_us, end_us - self.width_us)

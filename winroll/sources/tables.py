@@ -82,6 +82,29 @@ def write_partitions(
     )
 
 
+# Partition column of a transaction table stored by event day: the UTC date
+# of the event time as yyyy-MM-dd text (rows without a time get the null
+# partition and are never purged).
+EVENT_DAY = "event_day"
+
+
+def store_by_event_day(df: DataFrame, path: str, ts_col: str = "_ts") -> None:
+    """Write transactions as a new table partitioned by the UTC day of ``ts_col``."""
+    df.withColumn(EVENT_DAY, utc_date(ts_col).cast("string")).write.partitionBy(EVENT_DAY).parquet(path)
+
+
+def event_day_range(df: DataFrame, first_us: int | None, last_us: int | None) -> DataFrame:
+    """Prune a table stored by event day to the days holding ``[first, last]``; other tables pass through."""
+    if EVENT_DAY not in df.columns:
+        return df
+    day = F.col(EVENT_DAY).cast("string")
+    if first_us is not None:
+        df = df.where(day >= F.lit(_day_text(first_us)))
+    if last_us is not None:
+        df = df.where(day <= F.lit(_day_text(last_us)))
+    return df
+
+
 def purge_expired(
     spark: SparkSession,
     path: str,
@@ -89,25 +112,52 @@ def purge_expired(
     ts_col: str = "_ts",
     staging_root: str | None = None,
 ) -> bool:
-    """Delete rows with ``ts_col <= cutoff`` from the Parquet table at ``path``.
-
-    Rows without a time stay. The kept rows are first written to a staging
-    copy, then the table is overwritten from it; the staging copy is removed
-    only after the overwrite succeeded, so a failure mid-way never loses rows.
-    Returns whether anything was deleted; a table without expired rows is not
-    rewritten.
+    """Delete rows with ``ts_col <= cutoff`` from the Parquet table at ``path``; rows without a time stay.
+
+    A table stored by event day is purged day by day: days wholly before the
+    cutoff's day are overwritten empty and only the cutoff's own day is
+    rewritten with its remaining rows, so the work grows with what expires,
+    not with the table. Other tables are rewritten whole. Kept rows are first
+    written to a staging copy, and the staging copy is removed only after the
+    overwrite succeeded, so a failure mid-way never loses rows. Returns
+    whether anything was deleted; nothing is rewritten when nothing expired.
     """
     table = spark.read.parquet(path)
     cutoff = instant(cutoff_us)
-    if not table.where(F.col(ts_col) <= cutoff).limit(1).count():
+    expired = table.where(F.col(ts_col) <= cutoff)
+    root = staging_root or new_work_dir(spark, "purge")
+    if EVENT_DAY in table.columns:
+        return _purge_by_day(spark, path, table, expired, cutoff_us, ts_col, root)
+    if not expired.limit(1).count():
         return False
-    staging = f"{staging_root or new_work_dir(spark, 'purge')}/staging-{uuid.uuid4().hex[:8]}"
+    staging = f"{root}/staging-{uuid.uuid4().hex[:8]}"
     table.where((F.col(ts_col) > cutoff) | F.col(ts_col).isNull()).write.parquet(staging)
     spark.read.parquet(staging).write.mode("overwrite").parquet(path)
     remove_own_dir(spark, staging)
     return True
 
 
+def _purge_by_day(spark, path, table, expired, cutoff_us, ts_col, root) -> bool:
+    day = F.col(EVENT_DAY).cast("string")
+    cutoff_day = _day_text(cutoff_us)
+    # One value per expired day: bounded by the days of the retention horizon.
+    days = sorted(r[0] for r in expired.where(day <= F.lit(cutoff_day)).select(day).distinct().collect())
+    if not days:
+        return False
+    data_schema = table.drop(EVENT_DAY).schema
+    for expired_day in days:
+        target = f"{path}/{EVENT_DAY}={expired_day}"
+        if expired_day < cutoff_day:
+            spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(target)
+            continue
+        staging = f"{root}/staging-{uuid.uuid4().hex[:8]}"
+        kept = table.where((day == F.lit(expired_day)) & (F.col(ts_col) > instant(cutoff_us))).drop(EVENT_DAY)
+        kept.write.parquet(staging)
+        spark.read.schema(data_schema).parquet(staging).write.mode("overwrite").parquet(target)
+        remove_own_dir(spark, staging)
+    return True
+
+
 # Columns of a window-partitioned document table: the window start in epoch
 # microseconds (a data column, for exact selection) and its UTC day (the
 # partition column, about 48 half-hour windows per partition).
