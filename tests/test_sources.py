@@ -138,12 +138,25 @@ def test_purge_by_event_day_rewrites_only_expired_days(spark, tmp_path):
         datetime(2025, 3, 20, tzinfo=timezone.utc),
         None,
     ]
+    live = [datetime(2025, 3, d, tzinfo=timezone.utc) for d in (16, 17, 18, 19)]
     flat = str(tmp_path / "flat")
-    write_source(spark, flat, [txn(t) for t in times])
+    write_source(spark, flat, [txn(t) for t in times + live])
     path = str(tmp_path / "by_day")
     store_by_event_day(spark.read.parquet(flat), path)
     untouched = sorted(p.name for p in (tmp_path / "by_day" / "event_day=2025-03-20").glob("*.parquet"))
     assert purge_expired(spark, path, to_micros(cutoff), staging_root=str(tmp_path / "work"))
-    assert remaining_times(spark, path) == [times[3], times[4], None]
+    assert remaining_times(spark, path) == [times[3], *live, times[4], None]
     assert spark.read.parquet(str(tmp_path / "by_day" / "event_day=2025-03-01")).count() == 0
     assert sorted(p.name for p in (tmp_path / "by_day" / "event_day=2025-03-20").glob("*.parquet")) == untouched
+
+
+def test_purge_by_event_day_rewrites_the_table_when_most_days_expire(spark, tmp_path):
+    cutoff = datetime(2025, 3, 15, 23, 0, tzinfo=timezone.utc)
+    times = [datetime(2025, 3, d, tzinfo=timezone.utc) for d in range(1, 16)] + [cutoff, None]
+    times += [datetime(2025, 3, 15, 23, 0, 0, 1, tzinfo=timezone.utc), datetime(2025, 3, 20, tzinfo=timezone.utc)]
+    flat = str(tmp_path / "flat")
+    write_source(spark, flat, [txn(t) for t in times])
+    path = str(tmp_path / "by_day")
+    store_by_event_day(spark.read.parquet(flat), path)
+    assert purge_expired(spark, path, to_micros(cutoff), staging_root=str(tmp_path / "work"))
+    assert remaining_times(spark, path) == [times[-2], times[-1], None]

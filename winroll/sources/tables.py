@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,8 +90,13 @@ EVENT_DAY = "event_day"
 
 
 def store_by_event_day(df: DataFrame, path: str, ts_col: str = "_ts") -> None:
-    """Write transactions as a new table partitioned by the UTC day of ``ts_col``."""
-    df.withColumn(EVENT_DAY, utc_date(ts_col).cast("string")).write.partitionBy(EVENT_DAY).parquet(path)
+    """Write transactions as a new table partitioned by the UTC day of ``ts_col``.
+
+    Rows are range-partitioned by time first, so each task writes a few
+    consecutive days and a busy day is split across tasks.
+    """
+    dated = df.withColumn(EVENT_DAY, utc_date(ts_col).cast("string"))
+    dated.repartitionByRange(F.col(ts_col)).write.partitionBy(EVENT_DAY).parquet(path)
 
 
 def event_day_range(df: DataFrame, first_us: int | None, last_us: int | None) -> DataFrame:
@@ -117,18 +123,19 @@ def purge_expired(
     A table stored by event day is purged day by day: days wholly before the
     cutoff's day are overwritten empty and only the cutoff's own day is
     rewritten with its remaining rows, so the work grows with what expires,
-    not with the table. Other tables are rewritten whole. Kept rows are first
+    not with the table; when most stored days expire at once (a first purge
+    over a long history) one rewrite of the table replaces the per-day jobs.
+    Other tables are rewritten whole. Kept rows are first
     written to a staging copy, and the staging copy is removed only after the
     overwrite succeeded, so a failure mid-way never loses rows. Returns
     whether anything was deleted; nothing is rewritten when nothing expired.
     """
     table = spark.read.parquet(path)
     cutoff = instant(cutoff_us)
-    expired = table.where(F.col(ts_col) <= cutoff)
     root = staging_root or new_work_dir(spark, "purge")
     if EVENT_DAY in table.columns:
-        return _purge_by_day(spark, path, table, expired, cutoff_us, ts_col, root)
-    if not expired.limit(1).count():
+        return _purge_by_day(spark, path, table, cutoff_us, ts_col, root)
+    if not table.where(F.col(ts_col) <= cutoff).limit(1).count():
         return False
     staging = f"{root}/staging-{uuid.uuid4().hex[:8]}"
     table.where((F.col(ts_col) > cutoff) | F.col(ts_col).isNull()).write.parquet(staging)
@@ -137,24 +144,45 @@ def purge_expired(
     return True
 
 
-def _purge_by_day(spark, path, table, expired, cutoff_us, ts_col, root) -> bool:
+def _purge_by_day(
+    spark, path, table, cutoff_us, ts_col, root, parallel_jobs: int = 8, whole_table_share: float = 0.5
+) -> bool:
     day = F.col(EVENT_DAY).cast("string")
     cutoff_day = _day_text(cutoff_us)
-    # One value per expired day: bounded by the days of the retention horizon.
-    days = sorted(r[0] for r in expired.where(day <= F.lit(cutoff_day)).select(day).distinct().collect())
+    # Only days up to the cutoff's day can hold expired rows; the partition
+    # filter keeps later days out of the scan. One value per expired day,
+    # bounded by the days of the history.
+    candidates = table.where(day <= F.lit(cutoff_day)).where(F.col(ts_col) <= instant(cutoff_us))
+    days = sorted(r[0] for r in candidates.select(day).distinct().collect())
     if not days:
         return False
+    stored_days = table.select(day).where(day.isNotNull()).distinct().count()
+    if len(days) > whole_table_share * stored_days:
+        # Most days expire (a first purge over a long history): one staged
+        # rewrite of the table is cheaper than one job per day.
+        staging = f"{root}/staging-{uuid.uuid4().hex[:8]}"
+        keep = (F.col(ts_col) > instant(cutoff_us)) | F.col(ts_col).isNull()
+        table.where(keep).write.partitionBy(EVENT_DAY).parquet(staging)
+        kept = spark.read.schema(table.schema).parquet(staging)
+        kept.repartitionByRange(F.col(ts_col)).write.mode("overwrite").partitionBy(EVENT_DAY).parquet(path)
+        remove_own_dir(spark, staging)
+        return True
     data_schema = table.drop(EVENT_DAY).schema
-    for expired_day in days:
+
+    def purge_day(expired_day: str) -> None:
         target = f"{path}/{EVENT_DAY}={expired_day}"
         if expired_day < cutoff_day:
             spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(target)
-            continue
+            return
         staging = f"{root}/staging-{uuid.uuid4().hex[:8]}"
         kept = table.where((day == F.lit(expired_day)) & (F.col(ts_col) > instant(cutoff_us))).drop(EVENT_DAY)
         kept.write.parquet(staging)
         spark.read.schema(data_schema).parquet(staging).write.mode("overwrite").parquet(target)
         remove_own_dir(spark, staging)
+
+    # Days are independent partitions; their rewrites run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_jobs, len(days)))) as pool:
+        list(pool.map(purge_day, days))
     return True
 
 
