@@ -105,9 +105,9 @@ def event_day_range(df: DataFrame, first_us: int | None, last_us: int | None) ->
         return df
     day = F.col(EVENT_DAY).cast("string")
     if first_us is not None:
-        df = df.where(day >= F.lit(_day_text(first_us)))
+        df = df.where(day >= F.lit(day_text(first_us)))
     if last_us is not None:
-        df = df.where(day <= F.lit(_day_text(last_us)))
+        df = df.where(day <= F.lit(day_text(last_us)))
     return df
 
 
@@ -148,7 +148,7 @@ def _purge_by_day(
     spark, path, table, cutoff_us, ts_col, root, parallel_jobs: int = 8, whole_table_share: float = 0.5
 ) -> bool:
     day = F.col(EVENT_DAY).cast("string")
-    cutoff_day = _day_text(cutoff_us)
+    cutoff_day = day_text(cutoff_us)
     # Only days up to the cutoff's day can hold expired rows; the partition
     # filter keeps later days out of the scan. One value per expired day,
     # bounded by the days of the history.
@@ -199,7 +199,7 @@ def with_window_columns(docs: DataFrame, start_col: str = "startTime") -> DataFr
     return docs.withColumn(WINDOW_US, micros(start)).withColumn(WINDOW_DAY, utc_date(start).cast("string"))
 
 
-def _day_text(us: int) -> str:
+def day_text(us: int) -> str:
     return micros_to_iso(us // DAY * DAY)[:10]
 
 
@@ -207,10 +207,10 @@ def _day_filter(first_us: int | None, last_start_us: int | None):
     day = F.col(WINDOW_DAY).cast("string")
     cond = F.lit(True)
     if first_us is not None:
-        cond = cond & (day >= F.lit(_day_text(first_us)))
+        cond = cond & (day >= F.lit(day_text(first_us)))
         cond = cond & (F.col(WINDOW_US) >= F.lit(first_us))
     if last_start_us is not None:
-        cond = cond & (day <= F.lit(_day_text(last_start_us)))
+        cond = cond & (day <= F.lit(day_text(last_start_us)))
         cond = cond & (F.col(WINDOW_US) <= F.lit(last_start_us))
     return cond
 
@@ -248,7 +248,7 @@ def replace_windows(
     staging = None
     merged = docs
     if path_exists(spark, path):
-        first_day, last_day = _day_text(first_us), _day_text(last_start_us)
+        first_day, last_day = day_text(first_us), day_text(last_start_us)
         day = F.col(WINDOW_DAY).cast("string")
         outside = (F.col(WINDOW_US) < F.lit(first_us)) | (F.col(WINDOW_US) > F.lit(last_start_us))
         stored = spark.read.schema(docs.schema).format(fmt).load(path)

@@ -9,7 +9,9 @@ and are closed at both ends, as in the batch rollup. Each micro-batch ``b``:
 2. assigns its rows to windows; a row whose window already ended at or
    before ``W_b`` is *late*: it is written to the late-row table instead of
    being counted, so the report of discarded rows is exact;
-3. appends its partial counts per window, outlet and combination;
+3. appends its partial counts per window, outlet and combination,
+   partitioned by window day and batch so that finalising reads only the
+   days it closes;
 4. finalises the windows that end in ``(W_b, W_{b+1}]`` by summing their
    partial counts into documents, which are written once;
 5. records its progress last.
@@ -30,13 +32,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from winroll.functions.instants import HOUR, instant, micros
+from winroll.functions.instants import HOUR, instant, micros, utc_date
 from winroll.functions.items import ITEMS
 from winroll.operators.combinations import WINDOW_OUTLET, combination_lists, window_stamp
 from winroll.operators.facets import WINDOW_KEYS, facet_counts, facet_documents, merged_histograms
 from winroll.operators.windows import HALF_HOUR, assign_windows
 from winroll.sources.schema import DIMENSIONS, STORED_SCHEMA, TRANSACTION_SCHEMA, field_mapping
 from winroll.sources.tables import (
+    WINDOW_DAY,
+    day_text,
     new_work_dir,
     path_exists,
     read_windows,
@@ -141,8 +145,9 @@ class RollupStream:
                 tagged.where(~F.col("_late"))
                 .groupBy("batch_id", *WINDOW_OUTLET, *DIMENSIONS)
                 .agg(F.count(F.lit(1)).alias("count"))
+                .withColumn(WINDOW_DAY, utc_date("window_start").cast("string"))
             )
-            write_partitions(partials, self.partials_path, ["batch_id"])
+            write_partitions(partials, self.partials_path, [WINDOW_DAY, "batch_id"])
             batch_max = batch.agg(F.max(micros("ts"))).first()[0]
         finally:
             tagged.unpersist()
@@ -165,11 +170,14 @@ class RollupStream:
         """Write documents of the windows ending in ``(after, through]`` (open bounds when None)."""
         if not path_exists(spark, self.partials_path):
             return
-        partials = spark.read.parquet(self.partials_path)
+        partials = spark.read.schema(PARTIAL_SCHEMA).parquet(self.partials_path)
+        day = F.col(WINDOW_DAY)
         end_us = micros("window_end")
         if after_us is not None:
+            partials = partials.where(day >= F.lit(day_text(after_us - self.width_us)))
             partials = partials.where(end_us > F.lit(after_us))
         if through_us is not None:
+            partials = partials.where(day <= F.lit(day_text(through_us)))
             partials = partials.where(end_us <= F.lit(through_us))
         counts = partials.groupBy(*WINDOW_OUTLET, *DIMENSIONS).agg(F.sum("count").cast("long").alias("count"))
         bounds = partials.agg(F.min(micros("window_start")), F.max(micros("window_start"))).first()
@@ -210,6 +218,13 @@ class RollupStream:
         return spark.read.schema(LATE_SCHEMA).parquet(self.late_path).select(LATE_SCHEMA.fieldNames())
 
 
+PARTIAL_SCHEMA = T.StructType(
+    [T.StructField("batch_id", T.LongType())]
+    + [T.StructField(name, T.TimestampType()) for name in ("window_start", "window_end")]
+    + [T.StructField(name, T.StringType()) for name in ("outlet_id", *DIMENSIONS)]
+    + [T.StructField("count", T.LongType()), T.StructField(WINDOW_DAY, T.StringType())]
+)
+
 LATE_SCHEMA = T.StructType(
     TRANSACTION_SCHEMA.fields
     + [
