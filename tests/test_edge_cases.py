@@ -174,3 +174,26 @@ def test_catch_up_equals_one_run(spark, tmp_path):
     assert sorted(map(tuple, daily.read_results(spark).collect())) == sorted(
         map(tuple, single.read_results(spark).collect())
     )
+
+
+def test_half_open_windows_count_every_row_once(spark, sf001):
+    from winroll.plans import catalog
+
+    windows = catalog.pending_windows(spark, sf001)
+    txns = catalog.transactions(spark, sf001)
+    in_range = txns.where(
+        (F.unix_micros("ts") >= windows.anchor_us) & (F.unix_micros("ts") < windows.end_us)
+    ).count()
+    docs = catalog.combination_rollup_left_closed(spark, sf001)
+    total = docs.select(F.explode("filters").alias("i")).agg(F.sum("i.count")).first()[0]
+    assert total == in_range
+
+
+def test_facet_counts_sum_to_present_values(spark, sf001):
+    from winroll.plans import catalog
+
+    rows = catalog.pending_rows(spark, sf001, closed="left")
+    counts = catalog.facets.facet_counts(rows, catalog.FACET_KEYS)
+    for facet in ("shopper_location", "card_issuing_country", "shopper_type"):
+        got = counts.where(F.col("facet") == facet).agg(F.sum("count")).first()[0]
+        assert got == rows.where(F.col(facet).isNotNull()).count()

@@ -146,7 +146,12 @@ def reconcile_combinations(docs: DataFrame, txns: DataFrame, width_us: int = HAL
             )
         ).alias("_bucket"),
     )
-    rows = txns.where(F.col("ts").isNotNull()).select(F.col("outlet_id"), micros("ts").alias("_t"))
+    # Only rows inside the span the documents cover can match: a pushed range filter on the scan.
+    span = stored.agg(F.min("_s"), F.max("_s")).first()
+    rows = txns.where(F.col("ts").isNotNull())
+    if span[0] is not None:
+        rows = rows.where(F.col("ts").between(instant(span[0]), instant(span[1] + width_us)))
+    rows = rows.select(F.col("outlet_id"), micros("ts").alias("_t"))
     rows = rows.withColumn("_bucket", F.floor(F.col("_t") / F.lit(width_us)))
     matched = (
         buckets.join(

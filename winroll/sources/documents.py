@@ -30,14 +30,18 @@ def read_documents(
     path: str | None = None,
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
-    schema: T.StructType = STORED_SCHEMA,
+    schema: T.StructType | None = STORED_SCHEMA,
 ) -> DataFrame:
     """Stored transaction documents under their stored names, with an explicit schema.
 
     ``path`` may be omitted for sources addressed by options alone (such as a
-    database collection). Fields missing from the source read as nulls.
+    database collection). Fields missing from the source read as nulls. Pass
+    ``schema=None`` to let the source infer one instead (then conform the
+    result with :func:`winroll.sources.schema.field_mapping`).
     """
-    reader = spark.read.format(fmt).schema(schema)
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
     if options:
         reader = reader.options(**dict(options))
     return reader.load(path) if path is not None else reader.load()
