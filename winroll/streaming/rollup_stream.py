@@ -13,12 +13,13 @@ and are closed at both ends, as in the batch rollup. Each micro-batch ``b``:
    partitioned by window day and batch so that finalising reads only the
    days it closes;
 4. finalises the windows that end in ``(W_b, W_{b+1}]`` by summing their
-   partial counts into documents, which are written once;
+   partial counts into documents, appended once under the batch's id;
 5. records its progress last.
 
-Every table is keyed by batch id or window and written with dynamic
+Every table is keyed by batch id (and window day) and written with dynamic
 partition overwrite, so when Spark replays a batch after a failure or a
-restart it replaces its own output: no document is lost or repeated. When a
+restart it replaces its own output: no document is lost or repeated, and the
+document table is append-only. When a
 bounded feed has ended, :meth:`RollupStream.finish` finalises the windows
 still open. A document is never changed after it is written; rows arriving
 for a finalised window are reported as late.
@@ -40,15 +41,20 @@ from winroll.operators.windows import HALF_HOUR, assign_windows
 from winroll.sources.schema import DIMENSIONS, STORED_SCHEMA, TRANSACTION_SCHEMA, field_mapping
 from winroll.sources.tables import (
     WINDOW_DAY,
+    WINDOW_US,
     day_text,
     new_work_dir,
     path_exists,
     read_windows,
-    replace_windows,
     with_window_columns,
     write_partitions,
 )
 
+# Partition column of stored stream documents: the micro-batch that finalised
+# them, or FINISH for windows closed when the feed ended.
+EMITTED_BY = "emitted_by"
+FINISH = -1
+
 _STAMP = [
     T.StructField("outletId", T.StringType()),
     T.StructField("startTime", T.StringType()),
@@ -154,7 +160,7 @@ class RollupStream:
         seen = [v for v in (before, batch_max) if v is not None]
         latest = max(seen) if seen else None
         if latest is not None:
-            self._finalise(spark, watermark, latest - self.delay_us)
+            self._finalise(spark, watermark, latest - self.delay_us, batch_id)
         progress = spark.createDataFrame([(batch_id, latest)], "batch_id long, latest_us long")
         write_partitions(progress, self.progress_path, ["batch_id"])
 
@@ -166,8 +172,12 @@ class RollupStream:
         progress = spark.read.parquet(self.progress_path).where(F.col("batch_id") < batch_id)
         return progress.agg(F.max("latest_us")).first()[0]
 
-    def _finalise(self, spark: SparkSession, after_us: int | None, through_us: int | None) -> None:
-        """Write documents of the windows ending in ``(after, through]`` (open bounds when None)."""
+    def _finalise(self, spark: SparkSession, after_us: int | None, through_us: int | None, emitted_by: int) -> None:
+        """Append documents of the windows ending in ``(after, through]`` (open bounds when None).
+
+        Documents are stored under the batch that finalised them; rewriting
+        that batch's partitions on a replay replaces exactly what it wrote.
+        """
         if not path_exists(spark, self.partials_path):
             return
         partials = spark.read.schema(PARTIAL_SCHEMA).parquet(self.partials_path)
@@ -180,11 +190,8 @@ class RollupStream:
             partials = partials.where(day <= F.lit(day_text(through_us)))
             partials = partials.where(end_us <= F.lit(through_us))
         counts = partials.groupBy(*WINDOW_OUTLET, *DIMENSIONS).agg(F.sum("count").cast("long").alias("count"))
-        bounds = partials.agg(F.min(micros("window_start")), F.max(micros("window_start"))).first()
-        if bounds[0] is None:
-            return
-        docs = with_window_columns(self._documents_of(counts))
-        replace_windows(spark, docs, self.documents_path, bounds[0], bounds[1])
+        docs = with_window_columns(self._documents_of(counts)).withColumn(EMITTED_BY, F.lit(emitted_by))
+        write_partitions(docs, self.documents_path, [WINDOW_DAY, EMITTED_BY], [WINDOW_US])
 
     def _documents_of(self, counts: DataFrame) -> DataFrame:
         if self.kind == "combination":
@@ -200,8 +207,8 @@ class RollupStream:
         return None if latest is None else latest - self.delay_us
 
     def finish(self, spark: SparkSession) -> None:
-        """The feed has ended: finalise every window still open."""
-        self._finalise(spark, self.watermark_us(spark), None)
+        """The feed has ended: finalise every window still open (stored under ``emitted_by = -1``)."""
+        self._finalise(spark, self.watermark_us(spark), None, FINISH)
 
     # -- results -----------------------------------------------------------------
 
@@ -210,6 +217,7 @@ class RollupStream:
         if not path_exists(spark, self.documents_path):
             return spark.createDataFrame([], doc_schema)
         schema = with_window_columns(spark.createDataFrame([], doc_schema)).schema
+        schema = schema.add(T.StructField(EMITTED_BY, T.LongType()))
         return read_windows(spark, self.documents_path, schema=schema).select(doc_schema.fieldNames())
 
     def late_rows(self, spark: SparkSession) -> DataFrame:
