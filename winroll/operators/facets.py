@@ -37,6 +37,7 @@ HISTOGRAM_NAMES: dict[str, str] = {
 }
 
 WINDOW_KEYS = ("window_start", "window_end", *ENTRY_KEYS)
+DOCUMENT_KEYS = ("window_start", "window_end", "outlet_id", "currency")
 
 
 def non_null_facets(df: DataFrame, ids: Sequence[str], facets: Sequence[str] = FACETS) -> DataFrame:
@@ -111,7 +112,7 @@ def entry_struct(facets: Sequence[str] = FACETS) -> Column:
 
 def channel_entries(entries: DataFrame) -> DataFrame:
     """Per window, outlet and currency, the sorted channel entries: ``..., paymentTransactions``."""
-    return entries.groupBy("window_start", "window_end", "outlet_id", "currency").agg(
+    return entries.groupBy(*DOCUMENT_KEYS).agg(
         F.sort_array(F.collect_list(entry_struct())).alias("paymentTransactions")
     )
 
@@ -122,8 +123,14 @@ def facet_documents(entries: DataFrame) -> DataFrame:
 
 
 def facet_rollup(windowed: DataFrame, null_keys: str = "split") -> DataFrame:
-    """Facet rollup documents of rows that already carry their windows."""
-    return facet_documents(merged_histograms(facet_counts(windowed), null_keys=null_keys))
+    """Facet rollup documents of rows that already carry their windows.
+
+    The counts are already aggregated, so they are hash-partitioned once by
+    the document key; the per-entry merge (whose keys include it) and the
+    per-document nesting then run without further shuffles.
+    """
+    counts = facet_counts(windowed).repartition(*DOCUMENT_KEYS)
+    return facet_documents(merged_histograms(counts, null_keys=null_keys))
 
 
 def join_histograms(
