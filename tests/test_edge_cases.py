@@ -5,12 +5,23 @@ All rows are made up for the test, with the clock of the job tests.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.jobs_support import DAYS30, MIN, NOW, T0, combination_items, facet_entries, make_job, remaining_times, txn
+from tests.jobs_support import (
+    DAYS30,
+    MIN,
+    NOW,
+    T0,
+    combination_items,
+    facet_entries,
+    make_job,
+    remaining_times,
+    txn,
+    write_source,
+)
 from winroll.functions.instants import micros_to_iso, to_micros
 from winroll.functions.labels import combination_label
 from winroll.operators.windows import assign_windows, closed_windows
@@ -197,3 +208,17 @@ def test_facet_counts_sum_to_present_values(spark, sf001):
     for facet in ("shopper_location", "card_issuing_country", "shopper_type"):
         got = counts.where(F.col("facet") == facet).agg(F.sum("count")).first()[0]
         assert got == rows.where(F.col(facet).isNotNull()).count()
+
+
+def test_backfill_empties_days_that_lost_all_rows(spark, tmp_path):
+    rows = [txn(T0 + 5 * MIN, "o1", "INR"), txn(T0 + timedelta(days=1, minutes=5), "o2", "AED")]
+    job = make_job(spark, tmp_path, rows)
+    job.backfill(spark, T0, T0 + timedelta(days=2))
+    assert {d["outletId"] for d in job.read_results(spark).collect()} == {"o1", "o2"}
+    # The second day's rows are gone from the source; backfilling the range
+    # again must drop that day's documents, not keep them.
+    source = str(tmp_path / "source2")
+    write_source(spark, source, rows[:1])
+    job.source_path = source
+    job.backfill(spark, T0, T0 + timedelta(days=2))
+    assert {d["outletId"] for d in job.read_results(spark).collect()} == {"o1"}

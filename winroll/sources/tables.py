@@ -191,6 +191,8 @@ def _purge_by_day(
 # partition column, about 48 half-hour windows per partition).
 WINDOW_US = "window_us"
 WINDOW_DAY = "window_day"
+# Id of the write that produced a row of a window-partitioned table.
+WRITE_ID = "write_id"
 
 
 def with_window_columns(docs: DataFrame, start_col: str = "startTime") -> DataFrame:
@@ -242,21 +244,37 @@ def replace_windows(
     ``docs`` must carry the window columns. Whole days are rewritten with
     dynamic partition overwrite; documents of other windows on the two
     boundary days are first copied to a staging table of this run and written
-    back with the new ones, so only the windows in range change. A retry
+    back with the new ones, so only the windows in range change. Days of the
+    range that receive no document at all (every window lost its rows) are
+    emptied afterwards, found by the id each write stamps on its rows. A retry
     writes the same windows again and replaces them: nothing is duplicated.
     """
+    write_id = uuid.uuid4().hex
+    stamped = docs.withColumn(WRITE_ID, F.lit(write_id))
+    schema = stamped.schema
+    day = F.col(WINDOW_DAY).cast("string")
+    first_day, last_day = day_text(first_us), day_text(last_start_us)
     staging = None
-    merged = docs
-    if path_exists(spark, path):
-        first_day, last_day = day_text(first_us), day_text(last_start_us)
-        day = F.col(WINDOW_DAY).cast("string")
+    merged = stamped
+    existed = path_exists(spark, path)
+    if existed:
         outside = (F.col(WINDOW_US) < F.lit(first_us)) | (F.col(WINDOW_US) > F.lit(last_start_us))
-        stored = spark.read.schema(docs.schema).format(fmt).load(path)
+        stored = spark.read.schema(schema).format(fmt).load(path)
         neighbours = stored.where(day.isin(first_day, last_day) & outside)
         if neighbours.limit(1).count():
             staging = f"{new_work_dir(spark, 'staging')}"
             neighbours.write.parquet(staging)
-            merged = docs.unionByName(spark.read.schema(docs.schema).parquet(staging))
+            kept = spark.read.schema(schema).parquet(staging).withColumn(WRITE_ID, F.lit(write_id))
+            merged = stamped.unionByName(kept)
     write_partitions(merged, path, [WINDOW_DAY], [WINDOW_US], fmt)
     if staging is not None:
         remove_own_dir(spark, staging)
+    if existed:
+        stored = spark.read.schema(schema).format(fmt).load(path)
+        in_range = stored.where((day >= F.lit(first_day)) & (day <= F.lit(last_day)))
+        # One value per stale day of the range: bounded by the range's days.
+        earlier = in_range.where(~F.col(WRITE_ID).eqNullSafe(F.lit(write_id)))
+        stale = [r[0] for r in earlier.select(day).distinct().collect()]
+        empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != WINDOW_DAY]))
+        for stale_day in stale:
+            empty.write.mode("overwrite").format(fmt).save(f"{path}/{WINDOW_DAY}={stale_day}")
