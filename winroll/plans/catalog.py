@@ -391,6 +391,7 @@ def approx_distinct_combinations(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_outlets_per_window(spark: SparkSession, data_dir: str, now: str = NOW) -> DataFrame:
     rows = pending_rows(spark, data_dir, now)
+    # Few groups (one per window), so a 1% relative standard deviation costs little.
     return rows.groupBy("window_start").agg(
         F.approx_count_distinct("outlet_id", 0.01).cast("double").alias("outlets")
     )
