@@ -125,12 +125,11 @@ def facet_documents(entries: DataFrame) -> DataFrame:
 def facet_rollup(windowed: DataFrame, null_keys: str = "split") -> DataFrame:
     """Facet rollup documents of rows that already carry their windows.
 
-    The counts are already aggregated, so they are hash-partitioned once by
-    the document key; the per-entry merge (whose keys include it) and the
-    per-document nesting then run without further shuffles.
+    Three aggregations, each after map-side partial aggregation: counts,
+    per-entry histograms, per-document entries. (Hash-partitioning the counts
+    once by the document key saves one shuffle but measured slower.)
     """
-    counts = facet_counts(windowed).repartition(*DOCUMENT_KEYS)
-    return facet_documents(merged_histograms(counts, null_keys=null_keys))
+    return facet_documents(merged_histograms(facet_counts(windowed), null_keys=null_keys))
 
 
 def join_histograms(
