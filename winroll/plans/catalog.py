@@ -175,8 +175,9 @@ def json_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = spark.read.parquet(f"{data_dir}/txn_json.parquet")
     parsed = documents.parse_export_lines(lines)
     status = F.when(F.col("is_document"), F.lit("typed")).otherwise(F.lit("quarantine"))
-    parsed.withColumn("status", status).write.partitionBy("status").parquet(work)
-    typed = spark.read.parquet(f"{work}/status=typed")
+    written = parsed.withColumn("status", status)
+    written.write.partitionBy("status").parquet(work)
+    typed = spark.read.schema(written.schema).parquet(work).where(F.col("status") == "typed")
     return typed.select([F.col(f.name).cast(f.dataType) for f in documents.LOADED_SCHEMA.fields])
 
 
@@ -191,8 +192,10 @@ def txn_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = spark.read.parquet(f"{data_dir}/code_lists.parquet")
     checked = validation.validate_transactions(raw, codes)
     status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    checked.withColumn("status", status).write.partitionBy("status").parquet(work)
-    return spark.read.schema(checked.schema).parquet(f"{work}/status=quarantine")
+    written = checked.withColumn("status", status)
+    written.write.partitionBy("status").parquet(work)
+    stored = spark.read.schema(written.schema).parquet(work)
+    return stored.where(F.col("status") == "quarantine").drop("status")
 
 
 # -- transforms ----------------------------------------------------------------------
