@@ -71,7 +71,10 @@ def purge_by_day(txns: DataFrame, cutoff_us: int, ts_col: str = "ts") -> DataFra
 
 def _tag_items(items: F.Column, facet: str) -> F.Column:
     """``(facet, item)`` pairs of one histogram; a null histogram gives none."""
-    return F.transform(F.coalesce(items, F.array()), lambda item: F.struct(F.lit(facet).alias("facet"), item.alias("item")))
+    def tag(item: F.Column) -> F.Column:
+        return F.struct(F.lit(facet).alias("facet"), item.alias("item"))
+
+    return F.transform(F.coalesce(items, F.array()), tag)
 
 
 def flatten_documents(docs: DataFrame) -> DataFrame:

@@ -53,14 +53,17 @@ CATCHUP_CLOCKS = tuple(f"2025-04-{day:02d}T00:00:00Z" for day in range(3, 16))
 
 
 def stored_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored transaction documents under their stored field names, read with the explicit schema."""
     return documents.read_documents(spark, f"{data_dir}/txn_docs.parquet")
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored transactions under logical column names."""
     return field_mapping(stored_docs(spark, data_dir))
 
 
 def checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run log as ``(id, endTime)``."""
     return spark.read.parquet(f"{data_dir}/job_checkpoints.parquet").select("id", "endTime")
 
 
@@ -245,20 +248,24 @@ def entry_structs(spark: SparkSession, data_dir: str, now: str = NOW) -> DataFra
 def document_scan(
     spark: SparkSession, data_dir: str, start: str = SCAN_RANGE[0], end: str = SCAN_RANGE[1]
 ) -> DataFrame:
+    """Transactions of one time range, both ends inclusive, under logical names."""
     return documents.document_scan(spark, f"{data_dir}/txn_docs.parquet", start, end)
 
 
 def field_mapping_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored transaction under logical column names; ``_class`` is dropped."""
     return transactions(spark, data_dir)
 
 
 def time_range_filter(
     spark: SparkSession, data_dir: str, start: str = FILTER_RANGE[0], end: str = FILTER_RANGE[1]
 ) -> DataFrame:
+    """Transactions whose event time lies in ``[start, end]``; null times never match."""
     return windows.time_range_filter(transactions(spark, data_dir), start, end)
 
 
 def non_null_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per transaction and present facet value (the empty string is a value)."""
     ids = ["txn_id", "ts", "outlet_id", "currency", "channel"]
     return facets.non_null_facets(transactions(spark, data_dir), ids)
 
@@ -270,10 +277,12 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def non_empty_windows(spark: SparkSession, data_dir: str, now: str = NOW) -> DataFrame:
+    """Closed windows since the checkpoint that hold rows, with their row counts."""
     return windows.window_row_counts(pending_rows(spark, data_dir, now))
 
 
 def window_stamp(spark: SparkSession, data_dir: str, now: str = NOW) -> DataFrame:
+    """Rows per closed window and outlet, with the window bounds as ISO text."""
     counts = pending_rows(spark, data_dir, now).groupBy("window_start", "window_end", "outlet_id").agg(
         F.count(F.lit(1)).alias("rows")
     )
@@ -285,36 +294,43 @@ HISTOGRAM_COLUMNS = ["shopperLocations", "cardIssuingCountries", "shopperTypes"]
 
 
 def facet_counts(spark: SparkSession, data_dir: str, now: str = NOW) -> DataFrame:
+    """Rows per closed window, outlet, currency, channel, facet and present facet value."""
     return facets.facet_counts(pending_rows(spark, data_dir, now), FACET_KEYS)
 
 
 def facet_histograms(spark: SparkSession, data_dir: str, now: str = NOW) -> DataFrame:
+    """One sorted name-count histogram per closed window, entry key and facet."""
     counts = facets.facet_counts(pending_rows(spark, data_dir, now), FACET_KEYS)
     return facets.facet_histograms(counts, FACET_KEYS)
 
 
 def facet_outer_join(spark: SparkSession, data_dir: str, now: str = NOW) -> DataFrame:
+    """The three histograms per window and entry key, null key parts never matching (one row per facet)."""
     counts = facets.facet_counts(pending_rows(spark, data_dir, now), FACET_KEYS)
     merged = facets.merged_histograms(counts, FACET_KEYS, null_keys="split")
     return merged.select(*FACET_KEYS, *HISTOGRAM_COLUMNS)
 
 
 def join_key_coalesce(spark: SparkSession, data_dir: str, now: str = NOW) -> DataFrame:
+    """The three histograms per window and entry key, null matching null (one row per key)."""
     counts = facets.facet_counts(pending_rows(spark, data_dir, now), FACET_KEYS)
     merged = facets.merged_histograms(counts, FACET_KEYS, null_keys="merge")
     return merged.select(*FACET_KEYS, *HISTOGRAM_COLUMNS)
 
 
 def combination_counts(spark: SparkSession, data_dir: str, now: str = NOW) -> DataFrame:
+    """Rows per closed window, outlet and combination of the five attributes; nulls are values."""
     return combinations.combination_counts(pending_rows(spark, data_dir, now), ("window_start", "outlet_id"))
 
 
 def combination_lists(spark: SparkSession, data_dir: str, now: str = NOW) -> DataFrame:
+    """Labelled combination counts nested per closed window and outlet, sorted by label."""
     counts = combinations.combination_counts(pending_rows(spark, data_dir, now), ("window_start", "outlet_id"))
     return combinations.combination_lists(counts, ("window_start", "outlet_id"))
 
 
 def count_items(spark: SparkSession, data_dir: str, now: str = NOW) -> DataFrame:
+    """Per closed window and outlet, one ``(shopper type, rows)`` item per shopper type."""
     counts = pending_rows(spark, data_dir, now).groupBy("window_start", "outlet_id", "shopper_type").agg(
         F.count(F.lit(1)).alias("count")
     )
@@ -322,28 +338,34 @@ def count_items(spark: SparkSession, data_dir: str, now: str = NOW) -> DataFrame
 
 
 def dominant_combination(spark: SparkSession, data_dir: str, now: str = NOW) -> DataFrame:
+    """Per closed window and outlet, the most frequent combination and its share of the rows."""
     return combinations.dominant_combination(pending_rows(spark, data_dir, now))
 
 
 def latest_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run-log record a run resumes from (latest ``endTime``)."""
     return runlog.latest_checkpoint(checkpoints(spark, data_dir))
 
 
 def tagged_values_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction's five attribute values tagged with their short names; null stays null."""
     names = ["cha_tag", "cur_tag", "sloc_tag", "sty_tag", "cic_tag"]
     tags = [col.alias(name) for col, name in zip(tagged_values(), names)]
     return transactions(spark, data_dir).select("txn_id", *tags)
 
 
 def combination_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction's combination label in the fold form (leading comma when channel and currency are null)."""
     return transactions(spark, data_dir).select("txn_id", combination_label("fold").alias("label"))
 
 
 def combination_labels_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction's combination label in the flat form (never a leading comma)."""
     return transactions(spark, data_dir).select("txn_id", combination_label("flat").alias("label"))
 
 
 def iso_instants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checkpoint end times as ISO-8601 UTC text, milliseconds only when non-zero."""
     return checkpoints(spark, data_dir).select("id", "endTime", iso_instant("endTime").alias("text"))
 
 
@@ -353,15 +375,18 @@ def cold_start_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tumbling_windows(spark: SparkSession, data_dir: str, origin: str = GRID_ORIGIN) -> DataFrame:
+    """Each transaction's windows on the grid through ``origin``; a boundary row gets two."""
     rows = windows.assign_windows(transactions(spark, data_dir), "ts", origin, HALF_HOUR, "both")
     return rows.select("txn_id", "ts", "window_start", "window_end")
 
 
 def closed_windows(spark: SparkSession, data_dir: str, now: str = NOW) -> DataFrame:
+    """Every window a run must process, whether or not it holds rows."""
     return windows.window_table(spark, pending_windows(spark, data_dir, now))
 
 
 def skipped_rows_report(spark: SparkSession, data_dir: str, now: str = NOW) -> DataFrame:
+    """Rows a run leaves out: null time, before the anchor, or after the last closed window."""
     return audits.skipped_rows(transactions(spark, data_dir), pending_windows(spark, data_dir, now))
 
 
@@ -375,24 +400,29 @@ def purge_preview(spark: SparkSession, data_dir: str, now: str = NOW) -> DataFra
 
 
 def result_docs_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored documents of both kinds as one row per histogram or combination item."""
     return audits.flatten_documents(spark.read.parquet(f"{data_dir}/aggregated_docs.parquet"))
 
 
 def rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored combination totals per outlet and window against a fresh count of the window's rows."""
     docs = spark.read.parquet(f"{data_dir}/aggregated_docs.parquet")
     return audits.reconcile_combinations(docs, transactions(spark, data_dir))
 
 
 def field_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per top-level field of the exported JSON objects: documents holding it, and holding a value."""
     return documents.field_presence(spark.read.parquet(f"{data_dir}/txn_json.parquet"))
 
 
 def approx_distinct_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct attribute combinations per outlet and UTC day."""
     rows = transactions(spark, data_dir).where(F.col("ts").isNotNull()).withColumn("day", utc_date("ts"))
     return combinations.approx_distinct_combinations(rows, ["outlet_id", "day"])
 
 
 def approx_outlets_per_window(spark: SparkSession, data_dir: str, now: str = NOW) -> DataFrame:
+    """Estimated distinct outlets per closed window since the checkpoint."""
     rows = pending_rows(spark, data_dir, now)
     # Few groups (one per window), so a 1% relative standard deviation costs little.
     return rows.groupBy("window_start").agg(

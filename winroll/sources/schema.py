@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,14 +66,12 @@ CHECKPOINT_SCHEMA = T.StructType(
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns in order; absent ones become typed nulls, present ones are cast."""
     present = set(df.columns)
-    return df.select(
-        [
-            (F.col(f"`{field.name}`").cast(field.dataType) if field.name in present else F.lit(None).cast(field.dataType)).alias(
-                field.name
-            )
-            for field in schema.fields
-        ]
-    )
+
+    def column(field: T.StructField) -> Column:
+        source = F.col(f"`{field.name}`") if field.name in present else F.lit(None)
+        return source.cast(field.dataType).alias(field.name)
+
+    return df.select([column(field) for field in schema.fields])
 
 
 def field_mapping(df: DataFrame, mapping: Mapping[str, str] = STORED_TO_LOGICAL) -> DataFrame:
