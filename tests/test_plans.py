@@ -57,3 +57,27 @@ def test_validation_broadcasts_the_code_lists(spark, sf001):
 def test_reconciliation_joins_on_outlet_and_bucket_without_a_cross_product(spark, sf001):
     text = plan_text(catalog.rollup_reconciliation(spark, sf001))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def _jobs_of_run(spark, job, now) -> int:
+    sc = spark.sparkContext
+    group = f"run-{id(job)}-{now}"
+    sc.setJobGroup(group, "one incremental run")
+    try:
+        job.run(spark, now)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    return len(sc.statusTracker().getJobIdsForGroup(group))
+
+
+def test_spark_jobs_per_run_do_not_grow_with_windows(spark, tmp_path):
+    from datetime import timedelta
+
+    from tests.jobs_support import T0, make_job, txn
+
+    rows = [txn(T0 + timedelta(minutes=7 * k), f"o{k % 5}", "INR", "ECOM", "IN") for k in range(3000)]
+    few = make_job(spark, tmp_path / "few", rows, checkpoint=T0)
+    many = make_job(spark, tmp_path / "many", rows, checkpoint=T0)
+    jobs_few = _jobs_of_run(spark, few, T0 + timedelta(hours=10, minutes=1))
+    jobs_many = _jobs_of_run(spark, many, T0 + timedelta(hours=100, minutes=1))
+    assert jobs_few == jobs_many
