@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.jobs_support import remaining_times, txn, write_source
 from winroll.functions.instants import cold_start_anchor, iso_instant, to_micros, utc_date
 from winroll.operators.validation import validate_transactions
-from winroll.sources.documents import field_presence, load_json_export
+from winroll.sources.documents import field_presence, load_json_export, read_export_files
 from winroll.sources.runlog import commit_checkpoint, latest_checkpoint, read_run_log
 from winroll.sources.tables import purge_expired, store_by_event_day
 
@@ -160,3 +160,25 @@ def test_purge_by_event_day_rewrites_the_table_when_most_days_expire(spark, tmp_
     store_by_event_day(spark.read.parquet(flat), path)
     assert purge_expired(spark, path, to_micros(cutoff), staging_root=str(tmp_path / "work"))
     assert remaining_times(spark, path) == [times[-2], times[-1], None]
+
+
+def test_export_files(spark, tmp_path):
+    # Export lines made up for the test.
+    lines = [
+        '{"_id":"a","_ts":{"$date":"2025-03-01T03:52:24.137Z"},"or":"o1","cur":null}',
+        "",
+        "null",
+        "[]",
+        '{"_id":"b","_ts":',
+        '{"_id":"c","_ts":{"$date":{"$numberLong":"1740808027625"}},"sty":"NEW","extra":{"k":1}}',
+        '{"_id":"d","_ts":"2025-03-01T05:29:34Z","or":"\\u00e4"}',
+    ]
+    (tmp_path / "export-2025-03-01.jsonl").write_text("\n".join(lines) + "\n")
+    rows, quarantine = read_export_files(spark, str(tmp_path))
+    got = {r["txn_id"]: r for r in rows.collect()}
+    assert sorted(got) == ["a", "c", "d"]
+    assert got["a"]["outlet_id"] == "o1" and got["a"]["currency"] is None
+    assert to_micros(got["c"]["ts"].replace(tzinfo=timezone.utc)) == 1740808027625 * 1000
+    assert got["c"]["shopper_type"] == "NEW" and got["d"]["outlet_id"] == "ä"
+    assert {r["file_name"] for r in rows.collect()} == {"export-2025-03-01.jsonl"}
+    assert sorted(r["doc"] for r in quarantine.collect()) == sorted(["", "[]", '{"_id":"b","_ts":', "null"])

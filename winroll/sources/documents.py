@@ -143,6 +143,26 @@ def load_json_export(lines: DataFrame, doc_col: str = "doc") -> tuple[DataFrame,
     return rows, quarantine
 
 
+def read_export_files(
+    spark: SparkSession, path: str, options: Mapping[str, str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """``(rows, quarantine)`` of exported JSON Lines files.
+
+    The files are read as text lines and parsed exactly like a table of
+    export lines (:func:`parse_export_lines`): ``rows`` holds ``file_name``
+    and the logical transaction columns of every line that is a JSON object;
+    ``quarantine`` holds ``file_name`` and the text of every other line
+    (blank, truncated, ``null``, arrays).
+    """
+    reader = spark.read.options(**dict(options)) if options else spark.read
+    lines = reader.text(path).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("doc"))
+    parsed = parse_export_lines(lines)
+    columns = [f.name for f in LOADED_SCHEMA.fields if f.name != "line_no"]
+    rows = parsed.where("is_document").select([F.col(c).cast(LOADED_SCHEMA[c].dataType) for c in columns])
+    quarantine = parsed.where(~F.col("is_document")).select("file_name", "doc")
+    return rows, quarantine
+
+
 def field_presence(lines: DataFrame, doc_col: str = "doc") -> DataFrame:
     """Per top-level field of the JSON-object lines: documents holding it and holding a non-null value.
 
