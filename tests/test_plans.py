@@ -81,3 +81,14 @@ def test_spark_jobs_per_run_do_not_grow_with_windows(spark, tmp_path):
     jobs_few = _jobs_of_run(spark, few, T0 + timedelta(hours=10, minutes=1))
     jobs_many = _jobs_of_run(spark, many, T0 + timedelta(hours=100, minutes=1))
     assert jobs_few == jobs_many
+
+
+@pytest.mark.parametrize("query", [catalog.combination_rollup, catalog.facet_rollup], ids=lambda q: q.__name__)
+def test_rows_are_counted_before_the_first_shuffle(spark, sf001, query):
+    """A hot outlet is combined in every task before any shuffle: partial counts sit below the first exchange."""
+    text = plan_text(query(spark, sf001))
+    tree = text.split("\n\n")[0].splitlines()
+    exchanges = [i for i, line in enumerate(tree) if "Exchange" in line]
+    below_first = tree[exchanges[-1] + 1 :]
+    assert any("HashAggregate" in line for line in below_first)
+    assert "partial_count" in text

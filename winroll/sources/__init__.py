@@ -6,6 +6,7 @@ from winroll.sources.documents import (
     load_json_export,
     parse_export_lines,
     read_documents,
+    read_export_files,
 )
 from winroll.sources.runlog import (
     commit_checkpoint,
@@ -47,6 +48,7 @@ __all__ = [
     "parse_export_lines",
     "purge_expired",
     "read_documents",
+    "read_export_files",
     "read_run_log",
     "run_log_view",
     "shared_dir",
