@@ -154,7 +154,7 @@ class RollupStream:
                 .withColumn(WINDOW_DAY, utc_date("window_start").cast("string"))
             )
             write_partitions(partials, self.partials_path, [WINDOW_DAY, "batch_id"])
-            batch_max = batch.agg(F.max(micros("ts"))).first()[0]
+            batch_max = tagged.agg(F.max(micros("ts"))).first()[0]
         finally:
             tagged.unpersist()
         seen = [v for v in (before, batch_max) if v is not None]
