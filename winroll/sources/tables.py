@@ -164,7 +164,7 @@ def _purge_by_day(
         keep = (F.col(ts_col) > instant(cutoff_us)) | F.col(ts_col).isNull()
         table.where(keep).write.partitionBy(EVENT_DAY).parquet(staging)
         kept = spark.read.schema(table.schema).parquet(staging)
-        kept.repartitionByRange(F.col(ts_col)).write.mode("overwrite").partitionBy(EVENT_DAY).parquet(path)
+        kept.write.mode("overwrite").partitionBy(EVENT_DAY).parquet(path)
         remove_own_dir(spark, staging)
         return True
     data_schema = table.drop(EVENT_DAY).schema
