@@ -182,3 +182,12 @@ def test_export_files(spark, tmp_path):
     assert got["c"]["shopper_type"] == "NEW" and got["d"]["outlet_id"] == "ä"
     assert {r["file_name"] for r in rows.collect()} == {"export-2025-03-01.jsonl"}
     assert sorted(r["doc"] for r in quarantine.collect()) == sorted(["", "[]", '{"_id":"b","_ts":', "null"])
+
+
+def test_shared_dir_prefers_the_session_setting(spark):
+    from winroll.sources.tables import new_work_dir, shared_dir
+
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert configured is not None
+    assert shared_dir(spark) == configured.rstrip("/")
+    assert new_work_dir(spark, "x").startswith(shared_dir(spark) + "/winroll/x-")

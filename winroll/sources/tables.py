@@ -20,14 +20,16 @@ from winroll.functions.instants import DAY, instant, micros, micros_to_iso, utc_
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, set to a fresh local one only when unset."""
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    Only a session without that setting, such as a local test, gets a fresh
+    temporary folder, registered as the context's checkpoint directory.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="winroll-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="winroll-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
