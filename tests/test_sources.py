@@ -191,3 +191,21 @@ def test_shared_dir_prefers_the_session_setting(spark):
     assert configured is not None
     assert shared_dir(spark) == configured.rstrip("/")
     assert new_work_dir(spark, "x").startswith(shared_dir(spark) + "/winroll/x-")
+
+
+def test_export_times_are_utc_in_any_session_zone(spark):
+    from winroll.sources.documents import export_time
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        raw = spark.createDataFrame(
+            [('"ignored"',), ("2025-03-01T05:29:34",), ("2025-03-01T05:29:34Z",), ("2025-03-01T07:29:34+02:00",),
+             ('{"$date":"2025-03-01T05:29:34"}',), ('{"$date":{"$numberLong":"1740807000000"}}',)],
+            "raw string",
+        )
+        got = [r[0] for r in raw.select(F.unix_micros(export_time(F.col("raw")))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    at = to_micros("2025-03-01T05:29:34Z")
+    assert got == [None, at, at, at, at, 1740807000000 * 1000]

@@ -97,6 +97,13 @@ def is_json_object(doc: Column) -> Column:
     return F.json_object_keys(doc).isNotNull()
 
 
+def utc_text_time(text: Column) -> Column:
+    """Instant of ISO-8601 text; text without a zone is UTC whatever the session time zone."""
+    parsed = F.try_to_timestamp(text)
+    has_zone = text.rlike(r"(Z|[+-]\d\d(:?\d\d)?)$")
+    return F.when(has_zone, parsed).otherwise(F.from_utc_timestamp(parsed, F.current_timezone()))
+
+
 def export_time(raw: Column) -> Column:
     """Event time of an exported ``_ts`` value given as JSON text, or null."""
     is_object = F.ltrim(raw).startswith("{")
@@ -104,9 +111,9 @@ def export_time(raw: Column) -> Column:
     date_is_object = F.ltrim(date_value).startswith("{")
     epoch_ms = F.from_json(date_value, _LONG_SCHEMA)["$numberLong"].try_cast("long")
     return (
-        F.when(~is_object, F.try_to_timestamp(raw))
+        F.when(~is_object, utc_text_time(raw))
         .when(date_is_object, F.timestamp_millis(epoch_ms))
-        .otherwise(F.try_to_timestamp(date_value))
+        .otherwise(utc_text_time(date_value))
     )
 
 
