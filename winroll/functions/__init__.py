@@ -12,6 +12,7 @@ from winroll.functions.instants import (
     micros_to_iso,
     to_micros,
     utc_date,
+    utc_text_time,
 )
 from winroll.functions.items import ITEM, ITEMS, count_item, empty_to_null, items_total, sorted_items
 from winroll.functions.labels import (
@@ -47,4 +48,5 @@ __all__ = [
     "tagged_values",
     "to_micros",
     "utc_date",
+    "utc_text_time",
 ]

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from winroll.functions.instants import instant, micros, utc_date
+from winroll.functions.instants import instant, micros, utc_date, utc_text_time
 from winroll.functions.items import items_total
 from winroll.operators.facets import HISTOGRAM_NAMES
 from winroll.operators.windows import HALF_HOUR, ClosedWindows
@@ -134,7 +134,7 @@ def reconcile_combinations(docs: DataFrame, txns: DataFrame, width_us: int = HAL
         .dropDuplicates()
         .groupBy("outletId", "startTime")
         .agg(F.sum(items_total("filters")).cast("long").alias("stored_total"))
-        .withColumn("_s", micros(F.try_to_timestamp(F.col("startTime"))))
+        .withColumn("_s", micros(utc_text_time(F.col("startTime"))))
     )
     buckets = stored.select(
         "outletId",

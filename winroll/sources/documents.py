@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from winroll.functions.instants import instant, to_micros
+from winroll.functions.instants import instant, to_micros, utc_text_time
 from winroll.sources.schema import STORED_SCHEMA, STORED_TO_LOGICAL, field_mapping
 
 
@@ -97,13 +97,6 @@ def is_json_object(doc: Column) -> Column:
     return F.json_object_keys(doc).isNotNull()
 
 
-def utc_text_time(text: Column) -> Column:
-    """Instant of ISO-8601 text; text without a zone is UTC whatever the session time zone."""
-    parsed = F.try_to_timestamp(text)
-    has_zone = text.rlike(r"(Z|[+-]\d\d(:?\d\d)?)$")
-    return F.when(has_zone, parsed).otherwise(F.from_utc_timestamp(parsed, F.current_timezone()))
-
-
 def export_time(raw: Column) -> Column:
     """Event time of an exported ``_ts`` value given as JSON text, or null."""
     is_object = F.ltrim(raw).startswith("{")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from winroll.functions.instants import DAY, instant, micros, micros_to_iso, utc_date
+from winroll.functions.instants import DAY, instant, micros, micros_to_iso, utc_date, utc_text_time
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -199,7 +199,7 @@ WRITE_ID = "write_id"
 
 def with_window_columns(docs: DataFrame, start_col: str = "startTime") -> DataFrame:
     """Add the window columns of documents whose window start is ISO text in ``start_col``."""
-    start = F.try_to_timestamp(F.col(start_col))
+    start = utc_text_time(F.col(start_col))
     return docs.withColumn(WINDOW_US, micros(start)).withColumn(WINDOW_DAY, utc_date(start).cast("string"))
 
 
