@@ -222,3 +222,21 @@ def test_backfill_empties_days_that_lost_all_rows(spark, tmp_path):
     job.source_path = source
     job.backfill(spark, T0, T0 + timedelta(days=2))
     assert {d["outletId"] for d in job.read_results(spark).collect()} == {"o1"}
+
+
+def test_command_line_run_and_backfill(spark, tmp_path):
+    from winroll.plans.cli import main
+
+    rows = [txn(T0 + 5 * MIN, "o1", "INR", "ECOM"), txn(T0 - DAYS30)]
+    job = make_job(spark, tmp_path, rows)
+    common = ["--source", job.source_path, "--results", job.results_path, "--run-log", job.run_log_path]
+    report = main(["run", *common, "--now", "2024-01-01T11:10:00Z"], spark)
+    assert report == {
+        "command": "run",
+        "anchor": "2024-01-01T10:00:00Z",
+        "end": "2024-01-01T11:00:00Z",
+        "windows": 2,
+        "purge_cutoff": "2023-12-02T10:00:00Z",
+    }
+    again = main(["backfill", *common, "--start", "2024-01-01T10:00:00Z", "--end", "2024-01-01T11:00:00Z"], spark)
+    assert again["documents"] == 1
