@@ -247,19 +247,27 @@ LATE_SCHEMA = T.StructType(
 def _feed_copy(spark: SparkSession, data_dir: str, work: str, files: int) -> str:
     """The stored transactions as a feed of ``files`` files, written one after another in arrival order.
 
-    The stored table keeps documents in arrival order; each file holds the
-    next slice of it, so a file stream reading one file per trigger sees the
-    documents in the order they arrived.
+    The stored table keeps documents in arrival order. Each row's arrival
+    position is its partition's offset (from per-partition row counts, one
+    value per input partition) plus its position inside the partition; each
+    file holds the next slice of positions, so a file stream reading one file
+    per trigger sees the documents in the order they arrived.
     """
     docs = spark.read.schema(STORED_SCHEMA).parquet(f"{data_dir}/txn_docs.parquet")
-    ordered = docs.withColumn("_arrival", F.monotonically_increasing_id())
+    numbered = docs.withColumn("_part", F.spark_partition_id()).withColumn(
+        "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    )
+    sizes = sorted((r["_part"], r["count"]) for r in numbered.groupBy("_part").count().collect())
+    offsets, total = {}, 0
+    for part, count in sizes:
+        offsets[part], total = total, total + count
+    offset_of = F.create_map(*[x for part, start in offsets.items() for x in (F.lit(part), F.lit(start))])
+    positioned = numbered.withColumn("_arrival", offset_of[F.col("_part")] + F.col("_local"))
     feed = f"{work}/feed"
-    bounds = ordered.agg(F.min("_arrival"), F.max("_arrival")).first()
-    low, high = (bounds[0], bounds[1]) if bounds[0] is not None else (0, 0)
-    step = (high - low) // files + 1
+    step = max(1, -(-total // files))
     for index in range(files):
-        part = ordered.where(F.col("_arrival").between(low + index * step, low + (index + 1) * step - 1))
-        part.drop("_arrival").coalesce(1).write.mode("append").parquet(feed)
+        part = positioned.where(F.col("_arrival").between(index * step, (index + 1) * step - 1))
+        part.drop("_part", "_local", "_arrival").coalesce(1).write.mode("append").parquet(feed)
     return feed
 
 
