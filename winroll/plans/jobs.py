@@ -140,7 +140,12 @@ class RollupJob:
             txns, "ts", anchor, self.width_us, self.closed, windows.anchor_us, windows.end_us
         )
         replace_windows(
-            spark, self.documents(windowed), self.results_path, windows.anchor_us, windows.end_us - self.width_us
+            spark,
+            self.documents(windowed),
+            self.results_path,
+            windows.anchor_us,
+            windows.end_us - self.width_us,
+            clear_stale=False,
         )
         commit_checkpoint(spark, self.run_log_path, self._record_id(), windows.end_us)
         last = last_active_window_us(txns, windows)

@@ -239,17 +239,25 @@ def read_windows(
 
 
 def replace_windows(
-    spark: SparkSession, docs: DataFrame, path: str, first_us: int, last_start_us: int, fmt: str = "parquet"
+    spark: SparkSession,
+    docs: DataFrame,
+    path: str,
+    first_us: int,
+    last_start_us: int,
+    fmt: str = "parquet",
+    clear_stale: bool = True,
 ) -> None:
     """Make ``docs`` the complete content of the windows starting in ``[first, last_start]``.
 
     ``docs`` must carry the window columns. Whole days are rewritten with
     dynamic partition overwrite; documents of other windows on the two
     boundary days are first copied to a staging table of this run and written
-    back with the new ones, so only the windows in range change. Days of the
-    range that receive no document at all (every window lost its rows) are
-    emptied afterwards, found by the id each write stamps on its rows. A retry
-    writes the same windows again and replaces them: nothing is duplicated.
+    back with the new ones, so only the windows in range change. With
+    ``clear_stale``, days of the range that receive no document at all (every
+    window lost its rows) are emptied afterwards, found by the id each write
+    stamps on its rows; an incremental run, which only writes windows after
+    its last commit, can skip that. A retry writes the same windows again and
+    replaces them: nothing is duplicated.
     """
     write_id = uuid.uuid4().hex
     stamped = docs.withColumn(WRITE_ID, F.lit(write_id))
@@ -262,16 +270,14 @@ def replace_windows(
     if existed:
         outside = (F.col(WINDOW_US) < F.lit(first_us)) | (F.col(WINDOW_US) > F.lit(last_start_us))
         stored = spark.read.schema(schema).format(fmt).load(path)
-        neighbours = stored.where(day.isin(first_day, last_day) & outside)
-        if neighbours.limit(1).count():
-            staging = f"{new_work_dir(spark, 'staging')}"
-            neighbours.write.parquet(staging)
-            kept = spark.read.schema(schema).parquet(staging).withColumn(WRITE_ID, F.lit(write_id))
-            merged = stamped.unionByName(kept)
+        staging = f"{new_work_dir(spark, 'staging')}"
+        stored.where(day.isin(first_day, last_day) & outside).write.parquet(staging)
+        kept = spark.read.schema(schema).parquet(staging).withColumn(WRITE_ID, F.lit(write_id))
+        merged = stamped.unionByName(kept)
     write_partitions(merged, path, [WINDOW_DAY], [WINDOW_US], fmt)
     if staging is not None:
         remove_own_dir(spark, staging)
-    if existed:
+    if existed and clear_stale:
         stored = spark.read.schema(schema).format(fmt).load(path)
         in_range = stored.where((day >= F.lit(first_day)) & (day <= F.lit(last_day)))
         # One value per stale day of the range: bounded by the range's days.
