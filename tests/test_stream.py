@@ -71,3 +71,25 @@ def test_windows_are_written_once_in_order(spark, tmp_path):
     assert [d[1] for d in doc_tuples(stream.documents(spark))] == ["2024-01-01T10:00:00Z"]
     stream.finish(spark)
     assert [d[1] for d in doc_tuples(stream.documents(spark))] == ["2024-01-01T10:00:00Z", "2024-01-01T12:00:00Z"]
+
+
+def test_watermark_rollup_emits_final_windows_once(spark, tmp_path):
+    from winroll.sources.schema import STORED_SCHEMA
+    from winroll.streaming.rollup_stream import start_watermark_rollup
+
+    feed, docs_path = str(tmp_path / "feed"), str(tmp_path / "docs")
+    rows = [txn(T0 + 5 * MIN, "o1", "INR", "ECOM"), txn(T0 + 30 * MIN, "o1", "INR", "ECOM", "IN")]
+    write_source(spark, feed, rows)
+    source = field_mapping(spark.readStream.schema(STORED_SCHEMA).option("maxFilesPerTrigger", "1").parquet(feed))
+
+    def run():
+        start_watermark_rollup(source, docs_path, str(tmp_path / "cp"), "10 minutes", available_now=True).awaitTermination()
+
+    run()
+    # A later event moves the watermark past both windows; the boundary row counts in both.
+    write_source(spark, feed, [txn(T0 + 180 * MIN, "o2", "AED")], mode="append")
+    run()
+    stored = spark.read.parquet(docs_path)
+    got = doc_tuples(stored.select("outletId", "startTime", "endTime", "filters"))
+    batch = field_mapping(spark.createDataFrame([tuple(r.values()) for r in rows], SOURCE_SCHEMA))
+    assert got == doc_tuples(combination_documents(assign_windows(batch, "ts")))

@@ -194,10 +194,7 @@ class RollupStream:
         write_partitions(docs, self.documents_path, [WINDOW_DAY, EMITTED_BY], [WINDOW_US])
 
     def _documents_of(self, counts: DataFrame) -> DataFrame:
-        if self.kind == "combination":
-            return window_stamp(combination_lists(counts), ["filters"])
-        marginals = facet_counts(counts, WINDOW_KEYS, weight="count")
-        return facet_documents(merged_histograms(marginals, null_keys=self.null_keys))
+        return documents_of_counts(counts, self.kind, self.null_keys)
 
     def watermark_us(self, spark: SparkSession) -> int | None:
         """The watermark after the last processed batch."""
@@ -233,6 +230,19 @@ PARTIAL_SCHEMA = T.StructType(
     + [T.StructField("count", T.LongType()), T.StructField(WINDOW_DAY, T.StringType())]
 )
 
+def documents_of_counts(counts: DataFrame, kind: str = "combination", null_keys: str = "split") -> DataFrame:
+    """Documents from final counts per window, outlet and combination.
+
+    Combination documents nest the counts; facet documents use their
+    marginals, since each facet's histogram sums the combinations holding
+    each of its values.
+    """
+    if kind == "combination":
+        return window_stamp(combination_lists(counts), ["filters"])
+    marginals = facet_counts(counts, WINDOW_KEYS, weight="count")
+    return facet_documents(merged_histograms(marginals, null_keys=null_keys))
+
+
 LATE_SCHEMA = T.StructType(
     TRANSACTION_SCHEMA.fields
     + [
@@ -298,3 +308,67 @@ def stream_late_row_drops(
     stream = RollupStream(feed, f"{work}/state", delay_us=delay_us, max_files_per_trigger=1)
     stream.start(spark).awaitTermination()
     return stream.late_rows(spark)
+
+
+def watermark_counts(
+    transactions: DataFrame, delay: str = "1 hour", width: str = "30 minutes", width_us: int = HALF_HOUR
+) -> DataFrame:
+    """Final per-window combination counts from Structured Streaming's own state and watermark.
+
+    ``transactions`` is a streaming DataFrame under logical names. Windows lie
+    on the UTC grid of ``width`` and are closed at both ends: a row exactly on
+    a boundary also goes in as a copy one microsecond earlier, which the
+    half-open ``window()`` places in the previous window. In append mode a
+    window's counts are emitted once, when the watermark (latest event time
+    minus ``delay``) passes its end; rows behind the watermark are dropped by
+    Spark (counted in the query's progress, not reported row by row — use
+    :class:`RollupStream` for that and for closing windows when a bounded
+    feed ends).
+    """
+    us = micros("ts")
+    copies = F.when(
+        F.pmod(us, F.lit(width_us)) == 0, F.array(F.col("ts"), F.timestamp_micros(us - F.lit(1)))
+    ).otherwise(F.array(F.col("ts")))
+    rows = transactions.where(F.col("ts").isNotNull()).withColumn("event_ts", F.explode(copies))
+    counts = (
+        rows.withWatermark("event_ts", delay)
+        .groupBy(F.window("event_ts", width).alias("window"), "outlet_id", *DIMENSIONS)
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+    return counts.select(
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "outlet_id",
+        *DIMENSIONS,
+        "count",
+    )
+
+
+def start_watermark_rollup(
+    transactions: DataFrame,
+    documents_path: str,
+    checkpoint_path: str,
+    delay: str = "1 hour",
+    kind: str = "combination",
+    available_now: bool = False,
+):
+    """Stream final documents built from :func:`watermark_counts` into a window-partitioned table.
+
+    Every count of a window is emitted in the same micro-batch, so each batch
+    nests its counts into complete documents; documents are stored under the
+    emitting batch, which makes a replayed batch replace its own output.
+    """
+    if kind not in DOCUMENT_SCHEMAS:
+        raise ValueError(f"unknown rollup kind {kind!r}; use 'combination' or 'facet'")
+
+    def write_batch(counts: DataFrame, batch_id: int) -> None:
+        docs = with_window_columns(documents_of_counts(counts, kind)).withColumn(EMITTED_BY, F.lit(batch_id))
+        write_partitions(docs, documents_path, [WINDOW_DAY, EMITTED_BY], [WINDOW_US])
+
+    writer = (
+        watermark_counts(transactions, delay)
+        .writeStream.outputMode("append")
+        .foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint_path)
+    )
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
