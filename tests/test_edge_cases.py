@@ -240,3 +240,27 @@ def test_command_line_run_and_backfill(spark, tmp_path):
     }
     again = main(["backfill", *common, "--start", "2024-01-01T10:00:00Z", "--end", "2024-01-01T11:00:00Z"], spark)
     assert again["documents"] == 1
+
+
+def test_job_over_a_json_lines_source(spark, tmp_path):
+    from winroll.plans.jobs import RollupJob
+
+    # Sparse documents made up for the test: fields may be absent.
+    lines = [
+        '{"_id":"a","_ts":"2024-01-01T10:05:00Z","or":"o1","cur":"INR","cha":"ECOM","sloc":"IN"}',
+        '{"_id":"b","_ts":"2024-01-01T10:40:00Z","or":"o1","cha":"POS"}',
+        '{"_id":"c","_ts":"2023-12-02T09:00:00Z","or":"old"}',
+        '{"_id":"d","or":"no-time"}',
+    ]
+    source = tmp_path / "source"
+    source.mkdir()
+    (source / "part-0.json").write_text("\n".join(lines) + "\n")
+    job = RollupJob(str(source), str(tmp_path / "results"), str(tmp_path / "log"), source_format="json")
+    result = job.run(spark, NOW)
+    assert combination_items(job.read_results(spark)) == {
+        ("10:00", "o1", "cha:ECOM,cur:INR,sloc:IN", 1),
+        ("10:30", "o1", "cha:POS", 1),
+    }
+    assert result.purge_cutoff_us is not None
+    left = spark.read.json(str(source)).select("_id").collect()
+    assert sorted(r["_id"] for r in left) == ["a", "b", "d"]

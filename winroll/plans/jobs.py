@@ -35,7 +35,7 @@ from winroll.operators.facets import facet_rollup
 from winroll.operators.windows import HALF_HOUR, ClosedWindows, assign_windows
 from winroll.sources.documents import read_documents
 from winroll.sources.runlog import commit_checkpoint, latest_end_micros, new_checkpoint_id, read_run_log
-from winroll.sources.schema import TRANSACTION_SCHEMA, field_mapping
+from winroll.sources.schema import STORED_SCHEMA, TRANSACTION_SCHEMA, field_mapping
 from winroll.sources.tables import (
     event_day_range,
     path_exists,
@@ -152,7 +152,8 @@ class RollupJob:
         cutoff = None
         if last is not None:
             cutoff = last - self.retention_us
-            purge_expired(spark, self.source_path, cutoff)
+            schema = None if self.source_format == "parquet" else STORED_SCHEMA
+            purge_expired(spark, self.source_path, cutoff, fmt=self.source_format, schema=schema)
         return RunResult(anchor, windows.end_us, windows.count, last, cutoff)
 
     def catch_up(self, spark: SparkSession, clocks: list[int | str]) -> list[RunResult]:

@@ -119,6 +119,8 @@ def purge_expired(
     cutoff_us: int,
     ts_col: str = "_ts",
     staging_root: str | None = None,
+    fmt: str = "parquet",
+    schema: T.StructType | None = None,
 ) -> bool:
     """Delete rows with ``ts_col <= cutoff`` from the Parquet table at ``path``; rows without a time stay.
 
@@ -131,17 +133,20 @@ def purge_expired(
     written to a staging copy, and the staging copy is removed only after the
     overwrite succeeded, so a failure mid-way never loses rows. Returns
     whether anything was deleted; nothing is rewritten when nothing expired.
+    Text formats such as JSON Lines are read with ``schema`` and written back
+    in the same format.
     """
-    table = spark.read.parquet(path)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    table = reader.format(fmt).load(path)
     cutoff = instant(cutoff_us)
     root = staging_root or new_work_dir(spark, "purge")
-    if EVENT_DAY in table.columns:
+    if EVENT_DAY in table.columns and fmt == "parquet":
         return _purge_by_day(spark, path, table, cutoff_us, ts_col, root)
     if not table.where(F.col(ts_col) <= cutoff).limit(1).count():
         return False
     staging = f"{root}/staging-{uuid.uuid4().hex[:8]}"
     table.where((F.col(ts_col) > cutoff) | F.col(ts_col).isNull()).write.parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+    spark.read.schema(table.schema).parquet(staging).write.mode("overwrite").format(fmt).save(path)
     remove_own_dir(spark, staging)
     return True
 
