@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from winroll.llm import bpe, exact_search, language, near_duplicates, near_search, packing, quality, sharding
+from winroll.llm import bpe, exact_search, language, language_model, near_duplicates, near_search, packing, quality, repeats, samples, sharding
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +55,14 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents encoded and decoded with the word-end BPE tokenizer in the folder TOKENIZER_DIR."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         return bpe.encode_documents(_table(spark, data_dir, "documents"), file.read())
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes that occur more than once."""
+    return repeats.remove_repeats(_table(spark, data_dir, "documents"), length=400)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of all documents under a model of six sevenths of them."""
+    documents = _table(spark, data_dir, "documents")
+    return language_model.score_texts(documents, held_out=samples.fold(F.col("doc_id"), 7) == 2)

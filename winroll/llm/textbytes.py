@@ -1,7 +1,7 @@
 """Words, shingles and window fingerprints of whole texts, computed on their UTF-8 bytes.
 
 Tasks receive texts as Arrow columns. The functions here work on the column's own byte buffer with
-NumPy, a few megabytes at a time, so no text is turned into Python strings and memory stays bounded
+NumPy, a few hundred kilobytes at a time, so no text is turned into Python strings and memory stays bounded
 by the longest single text.
 
 Fingerprints are 64-bit: a polynomial in an odd base over random byte weights, taken modulo 2**64 and
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at a time.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
@@ -73,6 +73,13 @@ class Fingerprints:
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((_LOWER if fold_case else _EXACT)[data] * up[:-1], out=self._sums[1:])
 
+    def all_of(self, size: int) -> np.ndarray:
+        """Fingerprints of the ranges of `size` bytes at every place."""
+        prints = (self._sums[size:] - self._sums[:-size]) * self._down[: len(self._sums) - size]
+        prints ^= prints >> np.uint64(32)
+        prints *= np.uint64(0xBF58476D1CE4E5B9)
+        return prints
+
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])
 
@@ -97,8 +104,8 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
         first = last
 
 
-def word_fingerprints(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints of all words, A-Z taken as a-z, and the bounds of each text's words among them.
+def word_ranges(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of all words of a block of texts.
 
     A word is a longest run of bytes other than space, tab, line feed, vertical tab, form feed and
     carriage return; it never reaches over the end of its text.
@@ -107,11 +114,16 @@ def word_fingerprints(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
     word[1:-1] = _IS_WORD[data]
     starts = np.flatnonzero(word[1:] & ~word[:-1])
     ends = np.flatnonzero(word[:-1] & ~word[1:])
-    inner = bounds[1:-1]
-    inner = np.unique(inner[(inner > 0) & (inner < len(data))])
+    inner = np.unique(bounds[(bounds > 0) & (bounds < len(data))])
     cut = inner[word[inner] & word[inner + 1]]
     if len(cut):
         starts, ends = np.sort(np.concatenate([starts, cut])), np.sort(np.concatenate([ends, cut]))
+    return starts, ends
+
+
+def word_fingerprints(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of all words, A-Z taken as a-z, and the bounds of each text's words among them."""
+    starts, ends = word_ranges(data, bounds)
     return Fingerprints(data, fold_case=True)(starts, ends), np.searchsorted(starts, bounds)
 
 
