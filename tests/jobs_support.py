@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from winroll.plans.jobs import RollupJob
 from winroll.sources.schema import CHECKPOINT_SCHEMA, STORED_SCHEMA
+from winroll.sources.tables import store_by_event_day
 
 # Clock of the job tests: the cold-start anchor is T = 10:00, and the closed
 # windows are 10:00-10:30 and 10:30-11:00.
@@ -41,7 +42,8 @@ def write_log(spark: SparkSession, path: str, records: list[tuple[str, datetime]
 
 def make_job(spark, tmp_path, rows, kind="combination", drop=(), checkpoint=None, **options) -> RollupJob:
     base = str(tmp_path)
-    write_source(spark, f"{base}/source", rows, drop)
+    write_source(spark, f"{base}/rows", rows, drop)
+    store_by_event_day(spark.read.parquet(f"{base}/rows"), f"{base}/source")
     if checkpoint is not None:
         write_log(spark, f"{base}/log", [("cp0000000000000000000001", checkpoint)])
     return RollupJob(f"{base}/source", f"{base}/results", f"{base}/log", kind=kind, **options)

@@ -253,8 +253,9 @@ def test_job_over_a_json_lines_source(spark, tmp_path):
         '{"_id":"d","or":"no-time"}',
     ]
     source = tmp_path / "source"
-    source.mkdir()
-    (source / "part-0.json").write_text("\n".join(lines) + "\n")
+    for day, own in {"2024-01-01": lines[:2], "2023-12-02": lines[2:3], "__HIVE_DEFAULT_PARTITION__": lines[3:]}.items():
+        (source / f"event_day={day}").mkdir(parents=True)
+        (source / f"event_day={day}" / "part-0.json").write_text("\n".join(own) + "\n")
     job = RollupJob(str(source), str(tmp_path / "results"), str(tmp_path / "log"), source_format="json")
     result = job.run(spark, NOW)
     assert combination_items(job.read_results(spark)) == {

@@ -1,182 +1,90 @@
-"""Behaviour cases of the two rollups run as incremental jobs with a fixed clock.
+"""One run of each rollup job over a morning at two shops, and what its purge leaves.
 
-Each case writes a few stored transactions (field names as stored), runs the
-facet or combination job once at 11:10 and checks every document and what
-the purge left. Rows are made up for the test.
+The job's clock stands at 11:10 and its run log is empty, so it works on the windows 10:00-10:30 and
+10:30-11:00. All transactions are made up for the test.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 
 from tests.jobs_support import DAYS30, MIN, NOW, T0, combination_items, facet_entries, make_job, remaining_times, txn
-
-
-def run_facets(spark, tmp_path, rows, drop=(), checkpoint=None):
-    job = make_job(spark, tmp_path, rows, kind="facet", drop=drop, checkpoint=checkpoint)
+from winroll.functions.instants import to_micros
+
+SECOND = timedelta(seconds=1)
+
+# Harbour sells at the till and online, Station only at the till; Station's terminal sends no card country.
+MORNING = [
+    txn(T0 - SECOND, "harbour", "SEK", "POS", "SE", "SE", "NEW"),
+    txn(T0 + 3 * MIN, "harbour", "SEK", "POS", "SE", "NO", "NEW"),
+    txn(T0 + 4 * MIN, "harbour", "SEK", "POS", "DK", "NO", "RETURNING"),
+    txn(T0 + 12 * MIN, "harbour", "SEK", "ECOM", None, "SE", None),
+    txn(T0 + 17 * MIN, "harbour", "EUR", "ECOM", "FI", None, None),
+    txn(T0 + 30 * MIN, "station", "SEK", "POS", "SE", None, "NEW"),
+    txn(T0 + 48 * MIN, "station", "SEK", "POS", "SE", None, "NEW"),
+    txn(T0 + 52 * MIN, "station", "SEK", "POS", None, None, None),
+    txn(T0 + 60 * MIN + SECOND, "station", "SEK", "POS", "SE", None, "NEW"),
+]
+
+
+def test_facet_documents_of_a_morning(spark, tmp_path):
+    job = make_job(spark, tmp_path, MORNING, kind="facet")
     result = job.run(spark, NOW)
-    return job, result, facet_entries(job.read_results(spark))
-
-
-def test_row_before_first_window_is_ignored(spark, tmp_path):
-    job, result, entries = run_facets(spark, tmp_path, [txn(T0 - MIN, "outlet1", "INR", "ECOM", "IN", "IN", "RETURNING")])
-    assert entries == set()
-    assert result.windows == 2 and result.last_active_us is None
-    assert len(remaining_times(spark, job.source_path)) == 1
-
-
-def test_two_windows_and_the_purge(spark, tmp_path):
-    rows = [
-        txn(T0 + 29 * MIN, "outlet1", "INR", "ECOM", "IN", "IN", "RETURNING"),
-        txn(T0 + 31 * MIN, "outlet1", "INR", "ECOM", "US", "IN", "RETURNING"),
-        txn(T0 - DAYS30),
-    ]
-    job, result, entries = run_facets(spark, tmp_path, rows)
-    assert entries == {
-        ("10:00", "outlet1", "INR", "ECOM", (("IN", 1),), (("IN", 1),), (("RETURNING", 1),)),
-        ("10:30", "outlet1", "INR", "ECOM", (("US", 1),), (("IN", 1),), (("RETURNING", 1),)),
-    }
-    docs = job.read_results(spark).collect()
-    assert {(d["startTime"], d["endTime"]) for d in docs} == {
-        ("2024-01-01T10:00:00Z", "2024-01-01T10:30:00Z"),
-        ("2024-01-01T10:30:00Z", "2024-01-01T11:00:00Z"),
+    documents = job.read_results(spark)
+    assert facet_entries(documents) == {
+        ("10:00", "harbour", "SEK", "POS", (("DK", 1), ("SE", 1)), (("NO", 2),), (("NEW", 1), ("RETURNING", 1))),
+        ("10:00", "harbour", "SEK", "ECOM", None, (("SE", 1),), None),
+        ("10:00", "harbour", "EUR", "ECOM", (("FI", 1),), None, None),
+        ("10:00", "station", "SEK", "POS", (("SE", 1),), None, (("NEW", 1),)),
+        ("10:30", "station", "SEK", "POS", (("SE", 2),), None, (("NEW", 2),)),
     }
-    assert remaining_times(spark, job.source_path) == [T0 + 29 * MIN, T0 + 31 * MIN]
-
-
-def test_resume_from_unaligned_checkpoint_purges_selectively(spark, tmp_path):
-    old_record = T0 + 60 * MIN - DAYS30
-    rows = [
-        txn(T0 + 39 * MIN, "outlet1", "INR", "ECOM", "IN", "IN", "RETURNING"),
-        txn(T0 - DAYS30),
-        txn(old_record, "OldRecord"),
-    ]
-    job, result, entries = run_facets(spark, tmp_path, rows, checkpoint=T0 + 10 * MIN)
-    assert entries == {("10:10", "outlet1", "INR", "ECOM", (("IN", 1),), (("IN", 1),), (("RETURNING", 1),))}
-    assert result.windows == 1
-    assert remaining_times(spark, job.source_path) == [old_record, T0 + 39 * MIN]
-
-
-def test_empty_source_gives_nothing(spark, tmp_path):
-    job, result, entries = run_facets(spark, tmp_path, [])
-    assert entries == set() and result.last_active_us is None
-
-
-@pytest.mark.parametrize("drop", [(), ("cic", "sty")])
-def test_absent_facet_columns(spark, tmp_path, drop):
-    rows = [
-        txn(T0 + 29 * MIN, "outlet1", "INR", "ECOM", "IN"),
-        txn(T0 + 31 * MIN, "outlet1", "INR", "ECOM", "US"),
-        txn(T0 - DAYS30),
-    ]
-    job, _, entries = run_facets(spark, tmp_path, rows, drop=drop)
-    assert entries == {
-        ("10:00", "outlet1", "INR", "ECOM", (("IN", 1),), None, None),
-        ("10:30", "outlet1", "INR", "ECOM", (("US", 1),), None, None),
-    }
-    assert len(remaining_times(spark, job.source_path)) == 2
+    # One document for each window, shop and currency, whatever its channels.
+    assert documents.count() == 4
+    assert result.windows == 2 and result.last_active_us == to_micros(T0 + 30 * MIN)
 
 
-@pytest.mark.parametrize("drop", [(), ("sloc", "sty")])
-def test_window_with_only_null_facets_gives_no_document_but_purges(spark, tmp_path, drop):
-    rows = [
-        txn(T0 + 29 * MIN, "outlet1", "INR", "ECOM", cic="IN"),
-        txn(T0 + 31 * MIN, "outlet1", "INR", "ECOM"),
-        txn(T0 - DAYS30),
-    ]
-    job, result, entries = run_facets(spark, tmp_path, rows, drop=drop)
-    assert entries == {("10:00", "outlet1", "INR", "ECOM", None, (("IN", 1),), None)}
-    assert result.last_active_us is not None
-    assert remaining_times(spark, job.source_path) == [T0 + 29 * MIN, T0 + 31 * MIN]
-
-
-def test_two_channels_in_one_document_and_inclusive_cutoff(spark, tmp_path):
-    rows = [
-        txn(T0 + 29 * MIN, "outlet1", "AED", "ECOM", "AE", "AE", "NEW"),
-        txn(T0 + 29 * MIN, "outlet1", "AED", "POS", "AE", "AE", "NEW"),
-        txn(T0 - DAYS30),
-    ]
-    job, _, entries = run_facets(spark, tmp_path, rows)
-    assert entries == {
-        ("10:00", "outlet1", "AED", "ECOM", (("AE", 1),), (("AE", 1),), (("NEW", 1),)),
-        ("10:00", "outlet1", "AED", "POS", (("AE", 1),), (("AE", 1),), (("NEW", 1),)),
-    }
-    assert job.read_results(spark).count() == 1
-    assert len(remaining_times(spark, job.source_path)) == 2
-
-
-def test_two_currencies_give_two_documents(spark, tmp_path):
-    rows = [
-        txn(T0 + 29 * MIN, "outlet1", "AED", "ECOM", "AE", "AE", "NEW"),
-        txn(T0 + 29 * MIN, "outlet1", "USD", "ECOM", "AE", "AE", "NEW"),
-    ]
-    job, _, entries = run_facets(spark, tmp_path, rows)
-    assert job.read_results(spark).count() == 2
-    assert {e[2] for e in entries} == {"AED", "USD"}
-
-
-@pytest.mark.parametrize("drop", [(), ("sloc",)])
-def test_counts_and_two_outlets(spark, tmp_path, drop):
-    rows = [
-        txn(T0 + 29 * MIN, "outlet1", "AED", "ECOM", cic="AE", sty="NEW"),
-        txn(T0 + 29 * MIN, "outlet1", "AED", "ECOM", cic="AE", sty="RETURNING"),
-        txn(T0 + 29 * MIN, "outlet2", "AED", "ECOM", cic="IN", sty="RETURNING"),
-    ]
-    _, _, entries = run_facets(spark, tmp_path, rows, drop=drop)
-    assert entries == {
-        ("10:00", "outlet1", "AED", "ECOM", None, (("AE", 2),), (("NEW", 1), ("RETURNING", 1))),
-        ("10:00", "outlet2", "AED", "ECOM", None, (("IN", 1),), (("RETURNING", 1),)),
+def test_combination_documents_of_a_morning(spark, tmp_path):
+    job = make_job(spark, tmp_path, MORNING)
+    job.run(spark, NOW)
+    assert combination_items(job.read_results(spark)) == {
+        ("10:00", "harbour", "cha:POS,cur:SEK,sloc:SE,sty:NEW,cic:NO", 1),
+        ("10:00", "harbour", "cha:POS,cur:SEK,sloc:DK,sty:RETURNING,cic:NO", 1),
+        ("10:00", "harbour", "cha:ECOM,cur:SEK,cic:SE", 1),
+        ("10:00", "harbour", "cha:ECOM,cur:EUR,sloc:FI", 1),
+        ("10:00", "station", "cha:POS,cur:SEK,sloc:SE,sty:NEW", 1),
+        ("10:30", "station", "cha:POS,cur:SEK,sloc:SE,sty:NEW", 2),
+        ("10:30", "station", "cha:POS,cur:SEK", 1),
     }
 
 
-def test_key_with_a_single_facet_is_kept(spark, tmp_path):
-    rows = [
-        txn(T0 + 29 * MIN, "outlet1", "AED", "ECOM", "AE", "AE", "NEW"),
-        txn(T0 + 29 * MIN, "outlet1", "AED", "POS", "US", "AE", "RETURNING"),
-        txn(T0 + 29 * MIN, "outlet2", "AED", "ECOM", sty="NEW"),
-    ]
-    _, _, entries = run_facets(spark, tmp_path, rows)
-    assert entries == {
-        ("10:00", "outlet1", "AED", "ECOM", (("AE", 1),), (("AE", 1),), (("NEW", 1),)),
-        ("10:00", "outlet1", "AED", "POS", (("US", 1),), (("AE", 1),), (("RETURNING", 1),)),
-        ("10:00", "outlet2", "AED", "ECOM", None, None, (("NEW", 1),)),
-    }
+def test_source_without_some_columns(spark, tmp_path):
+    job = make_job(spark, tmp_path, MORNING[1:3], kind="facet", drop=("cic", "sty"))
+    job.run(spark, NOW)
+    assert facet_entries(job.read_results(spark)) == {("10:00", "harbour", "SEK", "POS", (("DK", 1), ("SE", 1)), None, None)}
 
 
-def test_partly_null_row_leaves_other_histograms_alone(spark, tmp_path):
-    rows = [
-        txn(T0 + 29 * MIN, "outlet1", "INR", "ECOM", "IN", "IN", "RETURNING"),
-        txn(T0 + 31 * MIN, "outlet1", "INR", "ECOM", "US", "IN", "RETURNING"),
-        txn(T0 + 31 * MIN, "outlet1", "INR", "ECOM", sty="RETURNING"),
-    ]
-    _, _, entries = run_facets(spark, tmp_path, rows)
-    assert entries == {
-        ("10:00", "outlet1", "INR", "ECOM", (("IN", 1),), (("IN", 1),), (("RETURNING", 1),)),
-        ("10:30", "outlet1", "INR", "ECOM", (("US", 1),), (("IN", 1),), (("RETURNING", 2),)),
-    }
+@pytest.mark.parametrize("kind", ["facet", "combination"])
+def test_nothing_to_do(spark, tmp_path, kind):
+    job = make_job(spark, tmp_path, [MORNING[0], MORNING[-1]], kind=kind)
+    result = job.run(spark, NOW)
+    assert job.read_results(spark).count() == 0
+    assert result.last_active_us is None and result.purge_cutoff_us is None
+    assert len(remaining_times(spark, job.source_path)) == 2
 
 
-def test_combination_row_before_first_window_is_ignored(spark, tmp_path):
-    job = make_job(spark, tmp_path, [txn(T0 - MIN, "outlet1", "INR", "ECOM", "IN", "IN", "RETURNING")])
-    job.run(spark, NOW)
-    assert job.read_results(spark).count() == 0
+def test_purge_reaches_to_the_start_of_the_last_window_with_rows(spark, tmp_path):
+    # The run log ends at 10:07, so the closed windows are 10:07-10:37 and 10:37-11:07, which is empty.
+    cutoff = T0 + 7 * MIN - DAYS30
+    old = [txn(cutoff - 3 * DAYS30), txn(cutoff - SECOND, "harbour"), txn(cutoff, "station"), txn(cutoff + SECOND, "station")]
+    job = make_job(spark, tmp_path, [*old, txn(None, "harbour"), MORNING[3]], checkpoint=T0 + 7 * MIN)
+    result = job.run(spark, NOW)
+    assert result.windows == 2 and result.purge_cutoff_us == to_micros(cutoff)
+    assert remaining_times(spark, job.source_path) == [cutoff + SECOND, T0 + 12 * MIN, None]
 
 
-def test_combination_labels_counts_windows_and_outlets(spark, tmp_path):
-    rows = [
-        txn(T0 + 29 * MIN, "outlet1", "INR", "ECOM", "IN", "IN", "RETURNING"),
-        txn(T0 + 29 * MIN, "outlet1", "INR", "ECOM", "IN", "IN", "RETURNING"),
-        txn(T0 + 29 * MIN, "outlet1", "INR", "ECOM", "IN", None, "RETURNING"),
-        txn(T0 + 29 * MIN, "outlet1", "INR", "ECOM", "US", "IN", "RETURNING"),
-        txn(T0 + 31 * MIN, "outlet1", "INR", "ECOM", "US", "IN", "RETURNING"),
-        txn(T0 + 31 * MIN, "outlet2", "INR", "ECOM", "US", "IN", "RETURNING"),
-    ]
-    job = make_job(spark, tmp_path, rows)
-    job.run(spark, NOW)
-    assert combination_items(job.read_results(spark)) == {
-        ("10:00", "outlet1", "cha:ECOM,cur:INR,sloc:IN,sty:RETURNING,cic:IN", 2),
-        ("10:00", "outlet1", "cha:ECOM,cur:INR,sloc:IN,sty:RETURNING", 1),
-        ("10:00", "outlet1", "cha:ECOM,cur:INR,sloc:US,sty:RETURNING,cic:IN", 1),
-        ("10:30", "outlet1", "cha:ECOM,cur:INR,sloc:US,sty:RETURNING,cic:IN", 1),
-        ("10:30", "outlet2", "cha:ECOM,cur:INR,sloc:US,sty:RETURNING,cic:IN", 1),
-    }
+def test_half_open_windows_ignore_a_row_at_the_last_end(spark, tmp_path):
+    job = make_job(spark, tmp_path, [txn(T0 + 60 * MIN, "harbour"), txn(T0 - 2 * DAYS30)], closed="left")
+    assert job.run(spark, NOW).purge_cutoff_us is None
+    assert len(remaining_times(spark, job.source_path)) == 2

@@ -47,20 +47,11 @@ def test_rollup_reads_only_the_columns_it_needs(spark, sf001):
     assert "_id" not in read_schema and "_class" not in read_schema
 
 
-def test_validation_checks_small_code_lists_without_joins(spark, sf001):
+def test_validation_broadcasts_small_code_lists(spark, sf001):
     txns = spark.read.parquet(f"{sf001}/txn_docs.parquet")
     codes = spark.read.parquet(f"{sf001}/code_lists.parquet")
     text = plan_text(catalog.validation.validate_transactions(txns, codes))
-    assert "Join" not in text and "Exchange" not in text
-
-
-def test_validation_joins_when_code_lists_are_large(spark, sf001):
-    txns = spark.read.parquet(f"{sf001}/txn_docs.parquet")
-    codes = spark.read.parquet(f"{sf001}/code_lists.parquet")
-    inline = catalog.validation.validate_transactions(txns, codes)
-    joined = catalog.validation.validate_transactions(txns, codes, inline_limit=0)
-    assert "Join" in plan_text(joined)
-    assert sorted(map(tuple, joined.collect()), key=str) == sorted(map(tuple, inline.collect()), key=str)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 
 
 def test_reconciliation_joins_on_outlet_and_bucket_without_a_cross_product(spark, sf001):

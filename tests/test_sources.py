@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.jobs_support import remaining_times, txn, write_source
-from winroll.functions.instants import cold_start_anchor, iso_instant, to_micros, utc_date
+from winroll.functions.instants import cold_start_anchor, iso_instant, to_micros, utc_date, utc_text_time
 from winroll.operators.validation import validate_transactions
 from winroll.sources.documents import field_presence, load_json_export, read_export_files
 from winroll.sources.runlog import commit_checkpoint, latest_checkpoint, read_run_log
@@ -80,10 +81,11 @@ def test_purge_is_inclusive_and_keeps_null_times(spark, tmp_path):
     cutoff = datetime(2025, 3, 15, 23, 0, tzinfo=timezone.utc)
     before, after = datetime(2025, 3, 1, tzinfo=timezone.utc), datetime(2025, 3, 20, tzinfo=timezone.utc)
     path = str(tmp_path / "source")
-    write_source(spark, path, [txn(before), txn(cutoff), txn(after), txn(after), txn(None)])
-    assert purge_expired(spark, path, to_micros(cutoff), staging_root=str(tmp_path / "work"))
+    write_source(spark, str(tmp_path / "rows"), [txn(before), txn(cutoff), txn(after), txn(after), txn(None)])
+    store_by_event_day(spark.read.parquet(str(tmp_path / "rows")), path)
+    assert purge_expired(spark, path, to_micros(cutoff))
     assert remaining_times(spark, path) == [after, after, None]
-    assert not purge_expired(spark, path, to_micros(cutoff), staging_root=str(tmp_path / "work"))
+    assert not purge_expired(spark, path, to_micros(cutoff))
 
 
 def test_run_log_upsert(spark, tmp_path):
@@ -144,13 +146,13 @@ def test_purge_by_event_day_rewrites_only_expired_days(spark, tmp_path):
     path = str(tmp_path / "by_day")
     store_by_event_day(spark.read.parquet(flat), path)
     untouched = sorted(p.name for p in (tmp_path / "by_day" / "event_day=2025-03-20").glob("*.parquet"))
-    assert purge_expired(spark, path, to_micros(cutoff), staging_root=str(tmp_path / "work"))
+    assert purge_expired(spark, path, to_micros(cutoff))
     assert remaining_times(spark, path) == [times[3], *live, times[4], None]
     assert spark.read.parquet(str(tmp_path / "by_day" / "event_day=2025-03-01")).count() == 0
     assert sorted(p.name for p in (tmp_path / "by_day" / "event_day=2025-03-20").glob("*.parquet")) == untouched
 
 
-def test_purge_by_event_day_rewrites_the_table_when_most_days_expire(spark, tmp_path):
+def test_purge_when_most_days_expire(spark, tmp_path):
     cutoff = datetime(2025, 3, 15, 23, 0, tzinfo=timezone.utc)
     times = [datetime(2025, 3, d, tzinfo=timezone.utc) for d in range(1, 16)] + [cutoff, None]
     times += [datetime(2025, 3, 15, 23, 0, 0, 1, tzinfo=timezone.utc), datetime(2025, 3, 20, tzinfo=timezone.utc)]
@@ -158,10 +160,61 @@ def test_purge_by_event_day_rewrites_the_table_when_most_days_expire(spark, tmp_
     write_source(spark, flat, [txn(t) for t in times])
     path = str(tmp_path / "by_day")
     store_by_event_day(spark.read.parquet(flat), path)
-    assert purge_expired(spark, path, to_micros(cutoff), staging_root=str(tmp_path / "work"))
+    assert purge_expired(spark, path, to_micros(cutoff))
     assert remaining_times(spark, path) == [times[-2], times[-1], None]
 
 
+def test_purge_refuses_a_table_that_is_not_stored_by_day(spark, tmp_path):
+    write_source(spark, str(tmp_path / "flat"), [txn(datetime(2025, 3, 1, tzinfo=timezone.utc))])
+    with pytest.raises(ValueError, match="event day"):
+        purge_expired(spark, str(tmp_path / "flat"), to_micros("2025-03-15T00:00:00Z"))
+    assert spark.read.parquet(str(tmp_path / "flat")).count() == 1
+
+
+def test_purge_keeps_columns_of_some_files_only_and_rows_of_later_days(spark, tmp_path):
+    path = str(tmp_path / "source")
+    plain = spark.sql("SELECT 'a' AS _id, timestamp'2025-03-15 22:00:00Z' AS _ts UNION ALL SELECT 'b', timestamp'2025-03-15 23:30:00Z'")
+    store_by_event_day(plain, path)
+    day = f"{path}/event_day=2025-03-15"
+    spark.sql("SELECT 'c' AS _id, timestamp'2025-03-15 23:40:00Z' AS _ts, 'SE' AS cic").write.mode("append").parquet(day)
+    later = f"{path}/event_day=2025-04-01"
+    spark.sql("SELECT 'd' AS _id, timestamp'2025-04-01 00:00:00Z' AS _ts, 'x' AS note").write.parquet(later)
+    assert purge_expired(spark, path, to_micros("2025-03-15T23:00:00Z"))
+    left = spark.read.option("mergeSchema", "true").parquet(path)
+    assert {(r["_id"], r["cic"], r["note"]) for r in left.collect()} == {("b", None, None), ("c", "SE", None), ("d", None, "x")}
+
+
+def test_purge_of_json_lines_keeps_every_field(spark, tmp_path):
+    # Documents made up for the test.
+    day = tmp_path / "source" / "event_day=2025-03-15"
+    day.mkdir(parents=True)
+    kept = '{"_id":"b","_ts":"2025-03-15T23:30:00.000Z","note":"kept","meta":{"k":[1,2]}}'
+    (day / "a.json").write_text('{"_id":"a","_ts":"2025-03-15T22:00:00.000Z"}\n' + kept + "\n")
+    assert purge_expired(spark, str(tmp_path / "source"), to_micros("2025-03-15T23:00:00Z"), fmt="json")
+    assert [r[0] for r in spark.read.text(str(day)).collect()] == [kept]
+
+
+def test_lines_that_are_more_than_one_object_are_quarantined(spark):
+    # Lines made up for the test.
+    docs = ['{"_id":"a"} trailing', '{"_id":"a"} {"_id":"b"}', '{"_id":"a"},{"_id":"b"}', '{"_id":"a","_ts":"2025"}', '{"_id":"b","_ts":"10:30"}', '{"_id":"c","_ts":2025}']
+    rows, quarantine = load_json_export(spark.createDataFrame([(n, "f", d) for n, d in enumerate(docs)], "line_no long, file_name string, doc string"))
+    assert sorted(r["line_no"] for r in quarantine.collect()) == [0, 1, 2]
+    assert [r["ts"] for r in rows.collect()] == [None, None, None]
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Europe/Paris"])
+def test_utc_text_in_hours_that_the_session_zone_skips(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        texts = ["2025-03-09T02:30:00Z", "2025-03-09T07:00:00Z", "2025-03-30T02:30:00.250Z", "2025-11-02T05:30:00Z"]
+        df = spark.createDataFrame([(t, t[:-1]) for t in texts], "zoned string, bare string")
+        for column in ("zoned", "bare"):
+            assert [r[0] for r in df.select(iso_instant(utc_text_time(F.col(column)))).collect()] == texts
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_export_files(spark, tmp_path):
     # Export lines made up for the test.
     lines = [

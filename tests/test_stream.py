@@ -16,7 +16,7 @@ from winroll.operators.combinations import combination_documents
 from winroll.operators.windows import assign_windows
 from winroll.plans import reference_sql
 from winroll.sources.schema import field_mapping
-from winroll.streaming.rollup_stream import RollupStream, combination_rollup_stream
+from winroll.streaming.rollup_stream import RollupStream, combination_rollup_stream, stream_late_row_drops
 
 
 SOURCE_SCHEMA = "_id string, _ts timestamp, or string, cur string, cha string, sloc string, cic string, sty string"
@@ -61,6 +61,40 @@ def test_restart_neither_loses_nor_repeats(spark, tmp_path):
     assert doc_tuples(stream.documents(spark)) == doc_tuples(expected)
 
 
+def test_restart_after_the_end_of_the_feed_repeats_nothing(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    stream = RollupStream(feed, str(tmp_path / "state"), delay_us=0)
+    write_source(spark, feed, [txn(T0 + 5 * MIN, "o1", "INR")])
+    stream.start(spark).awaitTermination()
+    stream.finish(spark)
+    closed = doc_tuples(stream.documents(spark))
+    assert len(closed) == 1
+    write_source(spark, feed, [txn(T0 + 7 * MIN, "o1", "INR"), txn(T0 + 90 * MIN + MIN, "o1", "INR")], mode="append")
+    stream.start(spark).awaitTermination()
+    stream.finish(spark)
+    stream.finish(spark)
+    assert doc_tuples(stream.documents(spark))[:1] == closed and stream.documents(spark).count() == 2
+    assert stream.late_rows(spark).count() == 1
+
+
+def test_bounded_feed_in_several_batches_loses_no_row(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    rows = [txn(T0 + 500 * MIN, "o1", "INR"), txn(T0 + 5 * MIN, "o1", "INR"), txn(None, "o1")]
+    for row in rows:
+        write_source(spark, feed, [row], mode="append")
+    stream = RollupStream(feed, str(tmp_path / "state"), delay_us=None, max_files_per_trigger=1)
+    stream.start(spark).awaitTermination()
+    assert stream.documents(spark).count() == 0
+    stream.finish(spark)
+    source = field_mapping(spark.createDataFrame([tuple(r.values()) for r in rows], SOURCE_SCHEMA))
+    assert doc_tuples(stream.documents(spark)) == doc_tuples(combination_documents(assign_windows(source, "ts")))
+
+
+def test_late_rows_of_the_stored_transactions(spark, sf0001):
+    late = stream_late_row_drops(spark, sf0001).collect()
+    assert late and all(r["window_end"] <= r["watermark"] for r in late)
+
+
 def test_windows_are_written_once_in_order(spark, tmp_path):
     feed = str(tmp_path / "feed")
     stream = RollupStream(feed, str(tmp_path / "state"), delay_us=0, max_files_per_trigger=1)

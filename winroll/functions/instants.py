@@ -71,17 +71,26 @@ def iso_instant(col: Column | str) -> Column:
     ``2025-04-02T09:30:00Z``).
     """
     ts = F.col(col) if isinstance(col, str) else col
-    # Render the UTC wall clock whatever the session time zone is.
-    utc_wall = F.to_utc_timestamp(ts, F.current_timezone())
-    text = F.date_format(utc_wall, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
-    return F.regexp_replace(text, r"\.000Z$", "Z")
+    # Built from epoch microseconds: a session zone with daylight saving has no text for some UTC hours.
+    of_day = F.pmod(micros(ts), F.lit(DAY))
+    fields = [F.floor(of_day / HOUR), F.floor(of_day % HOUR / MINUTE), F.floor(of_day % MINUTE / MICROS_PER_SECOND)]
+    millis = F.floor(of_day % MICROS_PER_SECOND / MICROS_PER_MILLI)
+    return F.concat(
+        utc_date(ts).cast("string"),
+        F.format_string("T%02d:%02d:%02d", *fields),
+        F.when(millis > 0, F.format_string(".%03dZ", millis)).otherwise(F.lit("Z")),
+    )
 
 
 def utc_text_time(text: Column) -> Column:
-    """Instant of ISO-8601 text; text without a zone is UTC whatever the session time zone."""
-    parsed = F.try_to_timestamp(text)
-    has_zone = text.rlike(r"(Z|[+-]\d\d(:?\d\d)?)$")
-    return F.when(has_zone, parsed).otherwise(F.from_utc_timestamp(parsed, F.current_timezone()))
+    """Instant of an ISO-8601 date and time, null for any other text.
+
+    Text without a zone is UTC whatever the session time zone. A year, a date or a time of day alone is no
+    instant.
+    """
+    trimmed = F.trim(text)
+    zoned = F.when(trimmed.rlike(r"(Z|[+-]\d\d(:?\d\d)?)$"), trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
+    return F.when(trimmed.rlike(r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d"), F.try_to_timestamp(zoned))
 
 
 def cold_start_anchor(now: Column | str) -> Column:

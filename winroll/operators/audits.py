@@ -42,16 +42,20 @@ def skipped_rows(txns: DataFrame, windows: ClosedWindows, ts_col: str = "ts") ->
     )
 
 
-def last_active_window_us(windowed_source: DataFrame, windows: ClosedWindows, ts_col: str = "ts") -> int | None:
+def last_active_window_us(
+    windowed_source: DataFrame, windows: ClosedWindows, ts_col: str = "ts", closed: str = "both"
+) -> int | None:
     """Start of the last closed window holding a row, or None when no window holds one.
 
-    Only the time column of rows inside ``[anchor, last_end]`` is read.
+    Only the time column of rows inside ``[anchor, last_end]`` is read; with half-open windows
+    (``closed="left"``) a row exactly at the last end lies in no window.
     """
     if windows.empty:
         return None
     ts = F.col(ts_col)
     latest = (
-        windowed_source.where((ts >= instant(windows.anchor_us)) & (ts <= instant(windows.end_us)))
+        windowed_source.where(ts >= instant(windows.anchor_us))
+        .where(ts < instant(windows.end_us) if closed == "left" else ts <= instant(windows.end_us))
         .agg(F.max(micros(ts)))
         .first()[0]
     )

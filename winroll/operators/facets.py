@@ -12,9 +12,6 @@ conditional ``collect_list`` per facet then nests the counts. No join is
 needed. Keys with a null part can be kept apart per facet (``'split'``, the
 result of merging the three histogram tables with plain equality, where null
 never equals null) or merged (``'merge'``, null-safe matching).
-
-The join form is kept as :func:`join_histograms` for callers that already
-hold separate histogram tables.
 """
 
 from __future__ import annotations
@@ -130,28 +127,3 @@ def facet_rollup(windowed: DataFrame, null_keys: str = "split") -> DataFrame:
     once by the document key saves one shuffle but measured slower.)
     """
     return facet_documents(merged_histograms(facet_counts(windowed), null_keys=null_keys))
-
-
-def join_histograms(
-    tables: Sequence[DataFrame], keys: Sequence[str], null_safe: bool = False
-) -> DataFrame:
-    """Full outer join of histogram tables on ``keys``, keeping one copy of each key.
-
-    With ``null_safe=False`` keys match by plain equality, so rows with a null
-    key part never meet; with ``True`` null matches null.
-    """
-
-    def join_two(left: DataFrame, right: DataFrame) -> DataFrame:
-        l, r = left.alias("l"), right.alias("r")
-        if null_safe:
-            cond = reduce(lambda a, b: a & b, [F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys])
-        else:
-            cond = reduce(lambda a, b: a & b, [F.col(f"l.{k}") == F.col(f"r.{k}") for k in keys])
-        joined = l.join(r, cond, "full_outer")
-        key_cols = [F.coalesce(F.col(f"l.{k}"), F.col(f"r.{k}")).alias(k) for k in keys]
-        others = [F.col(f"l.{c}") for c in left.columns if c not in keys] + [
-            F.col(f"r.{c}") for c in right.columns if c not in keys
-        ]
-        return joined.select(*key_cols, *others)
-
-    return reduce(join_two, tables)

@@ -4,11 +4,8 @@ A row fails when its time is missing or when a coded field is present but not
 exactly (case and spaces count) one of its list's codes; the empty string is
 no code. The reason names the first failing check in a fixed order.
 
-The code lists are reference data of a few dozen rows. Their size is counted
-before the plan is built: below ``inline_limit`` the codes are brought to the
-driver once and every check becomes an in-memory set lookup inside the
-scan's code-generated stage (no join, no shuffle, no broadcast job); above it
-the checks fall back to ordinary shuffled joins.
+The code lists are joined one check at a time. Spark broadcasts a list while it is small and shuffles it
+otherwise.
 """
 
 from __future__ import annotations
@@ -27,39 +24,22 @@ CODE_CHECKS: tuple[tuple[str, str], ...] = (
     ("sty", "shopper_type"),
 )
 
-DEFAULT_INLINE_LIMIT = 100_000
-
 
 def validate_transactions(
     txns: DataFrame,
     code_lists: DataFrame,
     ts_col: str = "_ts",
     checks: Sequence[tuple[str, str]] = CODE_CHECKS,
-    inline_limit: int = DEFAULT_INLINE_LIMIT,
 ) -> DataFrame:
     """Every input row with a ``reason`` column: null when it passes, else ``missing:FIELD`` or ``bad_code:FIELD``."""
     codes = code_lists.select("list_name", "code").where(F.col("code").isNotNull()).distinct()
-    if codes.count() <= inline_limit:
-        allowed: dict[str, list[str]] = {}
-        for row in codes.collect():
-            allowed.setdefault(row["list_name"], []).append(row["code"])
-        valid = {field: F.col(f"`{field}`").isin(allowed.get(name, [])) for field, name in checks}
-        checked = txns
-    else:
-        checked = txns
-        valid = {}
-        for field, name in checks:
-            listed = codes.where(F.col("list_name") == name).select(F.col("code").alias(f"_ok_{field}"))
-            checked = checked.join(listed, F.col(f"`{field}`") == F.col(f"_ok_{field}"), "left")
-            valid[field] = F.col(f"_ok_{field}").isNotNull()
+    checked = txns
+    valid = {}
+    for field, name in checks:
+        listed = codes.where(F.col("list_name") == name).select(F.col("code").alias(f"_ok_{field}"))
+        checked = checked.join(listed, F.col(f"`{field}`") == F.col(f"_ok_{field}"), "left")
+        valid[field] = F.col(f"_ok_{field}").isNotNull()
     reason = F.when(F.col(f"`{ts_col}`").isNull(), F.lit(f"missing:{ts_col}"))
     for field, _ in checks:
         reason = reason.when(F.col(f"`{field}`").isNotNull() & ~valid[field], F.lit(f"bad_code:{field}"))
     return checked.select(*[F.col(f"`{c}`") for c in txns.columns], reason.alias("reason"))
-
-
-def split_valid(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(clean, quarantine)``: passing rows without the reason, failing rows with it."""
-    clean = validated.where(F.col("reason").isNull()).drop("reason")
-    quarantine = validated.where(F.col("reason").isNotNull())
-    return clean, quarantine

@@ -178,7 +178,8 @@ def json_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = spark.read.parquet(f"{data_dir}/txn_json.parquet")
     parsed = documents.parse_export_lines(lines)
     status = F.when(F.col("is_document"), F.lit("typed")).otherwise(F.lit("quarantine"))
-    written = parsed.withColumn("status", status)
+    raw = F.when(~F.col("is_document"), F.col("doc"))  # typed rows need not keep their text
+    written = parsed.withColumn("status", status).withColumn("doc", raw)
     written.write.partitionBy("status").parquet(work)
     typed = spark.read.schema(written.schema).parquet(work).where(F.col("status") == "typed")
     return typed.select([F.col(f.name).cast(f.dataType) for f in documents.LOADED_SCHEMA.fields])

@@ -33,8 +33,9 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--results", required=True, help="this job's document table")
     p.add_argument("--run-log", required=True, help="this job's run log")
     p.add_argument("--source-format", default="parquet")
+    p.add_argument("--source-option", action="append", default=[], metavar="NAME=VALUE", help="option of the source's reader")
     p.add_argument("--width-minutes", type=int, default=30)
-    p.add_argument("--retention-days", type=int, default=30)
+    p.add_argument("--retention-days", type=int, default=30, help="0 keeps all source rows")
     p.add_argument("--closed", choices=["both", "left"], default="both")
     p.add_argument("--null-keys", choices=["split", "merge"], default="split")
     p.add_argument("--now", help="clock of the run (ISO-8601); default: the current time")
@@ -52,10 +53,11 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
         args.run_log,
         kind=args.kind,
         width_us=args.width_minutes * MINUTE,
-        retention_us=args.retention_days * DAY,
+        retention_us=args.retention_days * DAY or None,
         closed=args.closed,
         null_keys=args.null_keys,
         source_format=args.source_format,
+        source_options=dict(option.split("=", 1) for option in args.source_option),
     )
     if args.command == "backfill":
         if not (args.start and args.end):

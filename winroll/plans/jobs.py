@@ -35,8 +35,9 @@ from winroll.operators.facets import facet_rollup
 from winroll.operators.windows import HALF_HOUR, ClosedWindows, assign_windows
 from winroll.sources.documents import read_documents
 from winroll.sources.runlog import commit_checkpoint, latest_end_micros, new_checkpoint_id, read_run_log
-from winroll.sources.schema import STORED_SCHEMA, TRANSACTION_SCHEMA, field_mapping
+from winroll.sources.schema import TRANSACTION_SCHEMA, field_mapping
 from winroll.sources.tables import (
+    EVENT_DAY,
     event_day_range,
     path_exists,
     purge_expired,
@@ -68,7 +69,8 @@ class RollupJob:
 
     ``kind`` is ``'combination'`` (labelled combination counts per outlet) or
     ``'facet'`` (histograms per outlet, currency and channel). Each job has
-    its own result table and run log.
+    its own result table and run log. A purge needs a source stored by event
+    day; ``retention_us=None`` leaves the source alone.
     """
 
     source_path: str
@@ -76,7 +78,7 @@ class RollupJob:
     run_log_path: str
     kind: str = "combination"
     width_us: int = HALF_HOUR
-    retention_us: int = 30 * DAY
+    retention_us: int | None = 30 * DAY
     closed: str = "both"
     null_keys: str = "split"
     source_format: str = "parquet"
@@ -131,6 +133,9 @@ class RollupJob:
 
     def run(self, spark: SparkSession, now: int | str) -> RunResult:
         now_us = to_micros(now)
+        source = read_documents(spark, self.source_path, self.source_format, self.source_options)
+        if self.retention_us is not None and EVENT_DAY not in source.columns:
+            raise ValueError("the source is not stored by event day, so it cannot be purged; set retention_us=None to keep it")
         anchor = self.resume_anchor(spark, now_us)
         windows = ClosedWindows(anchor, now_us, self.width_us)
         if windows.empty:
@@ -148,12 +153,11 @@ class RollupJob:
             clear_stale=False,
         )
         commit_checkpoint(spark, self.run_log_path, self._record_id(), windows.end_us)
-        last = last_active_window_us(txns, windows)
+        last = last_active_window_us(txns, windows, closed=self.closed)
         cutoff = None
-        if last is not None:
+        if last is not None and self.retention_us is not None:
             cutoff = last - self.retention_us
-            schema = None if self.source_format == "parquet" else STORED_SCHEMA
-            purge_expired(spark, self.source_path, cutoff, fmt=self.source_format, schema=schema)
+            purge_expired(spark, self.source_path, cutoff, fmt=self.source_format, options=self.source_options)
         return RunResult(anchor, windows.end_us, windows.count, last, cutoff)
 
     def catch_up(self, spark: SparkSession, clocks: list[int | str]) -> list[RunResult]:

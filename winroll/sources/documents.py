@@ -93,8 +93,9 @@ _LONG_SCHEMA = T.StructType([T.StructField("$numberLong", T.StringType())])
 
 
 def is_json_object(doc: Column) -> Column:
-    """True when the text is one well-formed JSON object."""
-    return F.json_object_keys(doc).isNotNull()
+    """True when the text is one well-formed JSON object and nothing else."""
+    alone = F.json_array_length(F.concat(F.lit("["), doc, F.lit("]"))) == 1
+    return F.json_object_keys(doc).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def export_time(raw: Column) -> Column:
@@ -170,10 +171,5 @@ def field_presence(lines: DataFrame, doc_col: str = "doc") -> DataFrame:
     """
     doc = F.col(doc_col)
     values = F.from_json(doc, T.MapType(T.StringType(), T.StringType()))
-    keyed = lines.select(
-        F.explode(F.array_distinct(F.json_object_keys(doc))).alias("field"), values.alias("_values")
-    )
-    return keyed.groupBy("field").agg(
-        F.count(F.lit(1)).alias("present"),
-        F.count(F.element_at(F.col("_values"), F.col("field"))).alias("non_null"),
-    )
+    keyed = lines.where(is_json_object(doc)).select(F.explode(values).alias("field", "value"))
+    return keyed.groupBy("field").agg(F.count(F.lit(1)).alias("present"), F.count("value").alias("non_null"))

@@ -8,8 +8,10 @@ local test) gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,8 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="winroll-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
@@ -73,10 +77,10 @@ def write_partitions(
     Writing the same partitions again replaces them instead of appending
     duplicates. Rows are shuffled by the partition columns plus
     ``spread_cols`` first, so a partition is written by a few tasks rather
-    than by every task (few files) and not by a single one (no skew).
+    than by every task. Spark splits a partition that holds much more than others.
     """
     (
-        df.repartition(*partition_cols, *(spread_cols or []))
+        df.hint("rebalance", *map(F.col, [*partition_cols, *(spread_cols or [])]))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
@@ -91,14 +95,16 @@ def write_partitions(
 EVENT_DAY = "event_day"
 
 
-def store_by_event_day(df: DataFrame, path: str, ts_col: str = "_ts") -> None:
+def store_by_event_day(df: DataFrame, path: str, ts_col: str = "_ts", fmt: str = "parquet") -> None:
     """Write transactions as a new table partitioned by the UTC day of ``ts_col``.
 
     Rows are range-partitioned by time first, so each task writes a few
-    consecutive days and a busy day is split across tasks.
+    consecutive days and a busy day is split across tasks. Rows of one time,
+    or without any, are spread by their other values.
     """
     dated = df.withColumn(EVENT_DAY, utc_date(ts_col).cast("string"))
-    dated.repartitionByRange(F.col(ts_col)).write.partitionBy(EVENT_DAY).parquet(path)
+    spread = dated.repartitionByRange(F.col(ts_col), F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+    spread.write.partitionBy(EVENT_DAY).format(fmt).save(path)
 
 
 def event_day_range(df: DataFrame, first_us: int | None, last_us: int | None) -> DataFrame:
@@ -118,79 +124,52 @@ def purge_expired(
     path: str,
     cutoff_us: int,
     ts_col: str = "_ts",
-    staging_root: str | None = None,
     fmt: str = "parquet",
-    schema: T.StructType | None = None,
+    options: Mapping[str, str] | None = None,
+    parallel_jobs: int = 8,
 ) -> bool:
-    """Delete rows with ``ts_col <= cutoff`` from the Parquet table at ``path``; rows without a time stay.
-
-    A table stored by event day is purged day by day: days wholly before the
-    cutoff's day are overwritten empty and only the cutoff's own day is
-    rewritten with its remaining rows, so the work grows with what expires,
-    not with the table; when most stored days expire at once (a first purge
-    over a long history) one rewrite of the table replaces the per-day jobs.
-    Other tables are rewritten whole. Kept rows are first
-    written to a staging copy, and the staging copy is removed only after the
-    overwrite succeeded, so a failure mid-way never loses rows. Returns
-    whether anything was deleted; nothing is rewritten when nothing expired.
-    Text formats such as JSON Lines are read with ``schema`` and written back
-    in the same format.
+    """Delete rows with ``ts_col <= cutoff`` from a table stored by event day; rows without a time stay.
+
+    Only expired days are touched: days before the cutoff's day are
+    overwritten empty, and the cutoff's own day is rewritten with its
+    remaining rows. Rows that arrive meanwhile for later days are safe, and
+    every stored column or JSON field stays, also those found in only some
+    files. Returns whether anything was deleted. A table that is not stored by
+    event day (see :func:`store_by_event_day`), or in another format than
+    Parquet or JSON Lines, cannot be purged without rewriting it whole and is
+    refused.
     """
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    table = reader.format(fmt).load(path)
-    cutoff = instant(cutoff_us)
-    root = staging_root or new_work_dir(spark, "purge")
-    if EVENT_DAY in table.columns and fmt == "parquet":
-        return _purge_by_day(spark, path, table, cutoff_us, ts_col, root)
-    if not table.where(F.col(ts_col) <= cutoff).limit(1).count():
-        return False
-    staging = f"{root}/staging-{uuid.uuid4().hex[:8]}"
-    table.where((F.col(ts_col) > cutoff) | F.col(ts_col).isNull()).write.parquet(staging)
-    spark.read.schema(table.schema).parquet(staging).write.mode("overwrite").format(fmt).save(path)
-    remove_own_dir(spark, staging)
-    return True
-
-
-def _purge_by_day(
-    spark, path, table, cutoff_us, ts_col, root, parallel_jobs: int = 8, whole_table_share: float = 0.5
-) -> bool:
+    if fmt not in ("parquet", "json"):
+        raise ValueError(f"cannot purge a source in format {fmt!r}")
+    times = T.StructType([T.StructField(ts_col, T.TimestampType())])
+    table = spark.read.options(**dict(options or {})).schema(times).format(fmt).load(path)
+    if EVENT_DAY not in table.columns:
+        raise ValueError(f"cannot purge {path}: it is not stored by event day")
     day = F.col(EVENT_DAY).cast("string")
-    cutoff_day = day_text(cutoff_us)
-    # Only days up to the cutoff's day can hold expired rows; the partition
-    # filter keeps later days out of the scan. One value per expired day,
-    # bounded by the days of the history.
-    candidates = table.where(day <= F.lit(cutoff_day)).where(F.col(ts_col) <= instant(cutoff_us))
-    days = sorted(r[0] for r in candidates.select(day).distinct().collect())
-    if not days:
-        return False
-    stored_days = table.select(day).where(day.isNotNull()).distinct().count()
-    if len(days) > whole_table_share * stored_days:
-        # Most days expire (a first purge over a long history): one staged
-        # rewrite of the table is cheaper than one job per day.
-        staging = f"{root}/staging-{uuid.uuid4().hex[:8]}"
-        keep = (F.col(ts_col) > instant(cutoff_us)) | F.col(ts_col).isNull()
-        table.where(keep).write.partitionBy(EVENT_DAY).parquet(staging)
-        kept = spark.read.schema(table.schema).parquet(staging)
-        kept.write.mode("overwrite").partitionBy(EVENT_DAY).parquet(path)
-        remove_own_dir(spark, staging)
-        return True
-    data_schema = table.drop(EVENT_DAY).schema
+    cutoff, cutoff_day = instant(cutoff_us), day_text(cutoff_us)
+    # The partition filter keeps later days out of the scan. One value per expired day.
+    expired = table.where(day <= F.lit(cutoff_day)).where(F.col(ts_col) <= cutoff)
+    days = sorted(r[0] for r in expired.select(day).distinct().collect())
 
     def purge_day(expired_day: str) -> None:
         target = f"{path}/{EVENT_DAY}={expired_day}"
-        if expired_day < cutoff_day:
-            spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(target)
-            return
-        staging = f"{root}/staging-{uuid.uuid4().hex[:8]}"
-        kept = table.where((day == F.lit(expired_day)) & (F.col(ts_col) > instant(cutoff_us))).drop(EVENT_DAY)
+        if fmt == "json":  # as text, which keeps every field
+            stored = spark.read.text(target)
+            time = F.from_json("value", times, dict(options or {}))[ts_col]
+        else:
+            stored = spark.read.option("mergeSchema", "true").parquet(target)
+            time = F.col(ts_col)
+        kept = stored.where(F.lit(False) if expired_day < cutoff_day else (time > cutoff) | time.isNull())
+        staging = new_work_dir(spark, "purge")
         kept.write.parquet(staging)
-        spark.read.schema(data_schema).parquet(staging).write.mode("overwrite").parquet(target)
+        remaining = spark.read.schema(kept.schema).parquet(staging)
+        remaining.write.mode("overwrite").format("text" if fmt == "json" else fmt).save(target)
         remove_own_dir(spark, staging)
 
     # Days are independent partitions; their rewrites run as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=max(1, min(parallel_jobs, len(days)))) as pool:
         list(pool.map(purge_day, days))
-    return True
+    return bool(days)
 
 
 # Columns of a window-partitioned document table: the window start in epoch

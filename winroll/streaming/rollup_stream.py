@@ -51,9 +51,8 @@ from winroll.sources.tables import (
 )
 
 # Partition column of stored stream documents: the micro-batch that finalised
-# them, or FINISH for windows closed when the feed ended.
+# them; a negative one for windows closed when the feed ended.
 EMITTED_BY = "emitted_by"
-FINISH = -1
 
 _STAMP = [
     T.StructField("outletId", T.StringType()),
@@ -81,17 +80,20 @@ class RollupStream:
 
     ``kind`` is ``'combination'`` or ``'facet'``. Both are built from the same
     partial counts per window, outlet and combination: facet histograms are
-    marginals of the combination counts.
+    marginals of the combination counts. With ``delay_us=None`` (a bounded
+    feed) no row is late and all windows close in :meth:`finish`.
+    ``file_glob`` picks files of the source folder by name.
     """
 
     source_path: str
     state_dir: str
-    delay_us: int = HOUR
+    delay_us: int | None = HOUR
     width_us: int = HALF_HOUR
     origin: int | str = 0
     max_files_per_trigger: int | None = None
     kind: str = "combination"
     null_keys: str = "split"
+    file_glob: str | None = None
 
     def __post_init__(self) -> None:
         if self.kind not in DOCUMENT_SCHEMAS:
@@ -123,6 +125,8 @@ class RollupStream:
         reader = spark.readStream.schema(STORED_SCHEMA)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
+        if self.file_glob:
+            reader = reader.option("pathGlobFilter", self.file_glob)
         return field_mapping(reader.parquet(self.source_path))
 
     def start(self, spark: SparkSession, available_now: bool = True):
@@ -135,8 +139,7 @@ class RollupStream:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = self._latest_before(spark, batch_id)
-        watermark = None if before is None else before - self.delay_us
+        before, watermark = self._progress_before(spark, batch_id)
         windowed = assign_windows(batch, "ts", self.origin, self.width_us, "both")
         end_us = micros("window_end")
         is_late = F.lit(False) if watermark is None else end_us <= F.lit(watermark)
@@ -146,31 +149,44 @@ class RollupStream:
             late = tagged.where("_late").drop("_late").withColumn(
                 "watermark", F.lit(None).cast("timestamp") if watermark is None else instant(watermark)
             )
-            write_partitions(late, self.late_path, ["batch_id"])
+            write_partitions(late, self.late_path, ["batch_id"], ["outlet_id", "ts"])
             partials = (
                 tagged.where(~F.col("_late"))
                 .groupBy("batch_id", *WINDOW_OUTLET, *DIMENSIONS)
                 .agg(F.count(F.lit(1)).alias("count"))
                 .withColumn(WINDOW_DAY, utc_date("window_start").cast("string"))
             )
-            write_partitions(partials, self.partials_path, [WINDOW_DAY, "batch_id"])
+            write_partitions(partials, self.partials_path, [WINDOW_DAY, "batch_id"], ["outlet_id"])
             batch_max = tagged.agg(F.max(micros("ts"))).first()[0]
         finally:
             tagged.unpersist()
         seen = [v for v in (before, batch_max) if v is not None]
         latest = max(seen) if seen else None
-        if latest is not None:
-            self._finalise(spark, watermark, latest - self.delay_us, batch_id)
-        progress = spark.createDataFrame([(batch_id, latest)], "batch_id long, latest_us long")
-        write_partitions(progress, self.progress_path, ["batch_id"])
+        closed = watermark
+        if latest is not None and self.delay_us is not None:
+            closed = max(latest - self.delay_us, latest - self.delay_us if watermark is None else watermark)
+            self._finalise(spark, watermark, closed, batch_id)
+        self._record(spark, batch_id, latest, closed)
 
     # -- state -----------------------------------------------------------------
 
-    def _latest_before(self, spark: SparkSession, batch_id: int) -> int | None:
+    def _record(self, spark: SparkSession, batch_id: int, latest_us: int | None, closed_us: int | None) -> None:
+        """Note the latest event time seen and the time up to which windows are final."""
+        progress = spark.createDataFrame([(latest_us, closed_us, batch_id)], PROGRESS_SCHEMA)
+        write_partitions(progress, self.progress_path, ["batch_id"])
+
+    def _progress_before(self, spark: SparkSession, batch_id: int | None = None) -> tuple[int | None, int | None]:
+        """Latest event time, and end of the final windows, before a batch (or after all of them).
+
+        The record of :meth:`finish` after batch ``b`` has the id ``-b - 1``.
+        """
         if not path_exists(spark, self.progress_path):
-            return None
-        progress = spark.read.parquet(self.progress_path).where(F.col("batch_id") < batch_id)
-        return progress.agg(F.max("latest_us")).first()[0]
+            return None, None
+        progress = spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress_path)
+        after = F.when(F.col("batch_id") < 0, -F.col("batch_id") - 1).otherwise(F.col("batch_id"))
+        if batch_id is not None:
+            progress = progress.where(after < batch_id)
+        return tuple(progress.agg(F.max("latest_us"), F.max("closed_us")).first())
 
     def _finalise(self, spark: SparkSession, after_us: int | None, through_us: int | None, emitted_by: int) -> None:
         """Append documents of the windows ending in ``(after, through]`` (open bounds when None).
@@ -197,15 +213,28 @@ class RollupStream:
         return documents_of_counts(counts, self.kind, self.null_keys)
 
     def watermark_us(self, spark: SparkSession) -> int | None:
-        """The watermark after the last processed batch."""
-        if not path_exists(spark, self.progress_path):
-            return None
-        latest = spark.read.parquet(self.progress_path).agg(F.max("latest_us")).first()[0]
-        return None if latest is None else latest - self.delay_us
+        """The watermark after the last processed batch: windows that end by then are final."""
+        return self._progress_before(spark)[1]
 
     def finish(self, spark: SparkSession) -> None:
-        """The feed has ended: finalise every window still open (stored under ``emitted_by = -1``)."""
-        self._finalise(spark, self.watermark_us(spark), None, FINISH)
+        """The feed has ended: finalise every window still open and record it.
+
+        Rows that arrive later for one of these windows are late.
+        """
+        if not path_exists(spark, self.progress_path):
+            return
+        progress = spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress_path)
+        last = progress.agg(F.max("batch_id")).first()[0]
+        # The windows that a finish after the same batch closed before are written again.
+        latest, closed = self._closed_by_batches(spark, last)
+        self._finalise(spark, closed, None, -last - 1)
+        if latest is not None:
+            self._record(spark, -last - 1, latest, max(latest + self.width_us, closed or 0))
+
+    def _closed_by_batches(self, spark: SparkSession, last: int) -> tuple[int | None, int | None]:
+        """Progress up to batch ``last``, without a finish after that very batch."""
+        progress = spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress_path).where(F.col("batch_id") != -last - 1)
+        return tuple(progress.agg(F.max("latest_us"), F.max("closed_us")).first())
 
     # -- results -----------------------------------------------------------------
 
@@ -223,6 +252,8 @@ class RollupStream:
         return spark.read.schema(LATE_SCHEMA).parquet(self.late_path).select(LATE_SCHEMA.fieldNames())
 
 
+PROGRESS_SCHEMA = "latest_us long, closed_us long, batch_id long"
+
 PARTIAL_SCHEMA = T.StructType(
     [T.StructField("batch_id", T.LongType())]
     + [T.StructField(name, T.TimestampType()) for name in ("window_start", "window_end")]
@@ -254,37 +285,14 @@ LATE_SCHEMA = T.StructType(
 )
 
 
-def _feed_copy(spark: SparkSession, data_dir: str, work: str, files: int) -> str:
-    """The stored transactions as a feed of ``files`` files, written one after another in arrival order.
-
-    The stored table keeps documents in arrival order. Each row's arrival
-    position is its partition's offset (from per-partition row counts, one
-    value per input partition) plus its position inside the partition; each
-    file holds the next slice of positions, so a file stream reading one file
-    per trigger sees the documents in the order they arrived.
-    """
-    docs = spark.read.schema(STORED_SCHEMA).parquet(f"{data_dir}/txn_docs.parquet")
-    numbered = docs.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    )
-    sizes = sorted((r["_part"], r["count"]) for r in numbered.groupBy("_part").count().collect())
-    offsets, total = {}, 0
-    for part, count in sizes:
-        offsets[part], total = total, total + count
-    offset_of = F.create_map(*[x for part, start in offsets.items() for x in (F.lit(part), F.lit(start))])
-    positioned = numbered.withColumn("_arrival", offset_of[F.col("_part")] + F.col("_local"))
-    feed = f"{work}/feed"
-    step = max(1, -(-total // files))
-    for index in range(files):
-        part = positioned.where(F.col("_arrival").between(index * step, (index + 1) * step - 1))
-        part.drop("_part", "_local", "_arrival").coalesce(1).write.mode("append").parquet(feed)
-    return feed
+def _stored_feed(data_dir: str, state_dir: str, kind: str) -> RollupStream:
+    """The stored transactions as a bounded feed, read where they lie."""
+    return RollupStream(data_dir, state_dir, delay_us=None, kind=kind, file_glob="txn_docs.parquet")
 
 
 def combination_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored transactions streamed through the rollup; every final document once the feed ends."""
-    work = new_work_dir(spark, "stream")
-    stream = RollupStream(_feed_copy(spark, data_dir, work, 1), f"{work}/state", delay_us=HOUR)
+    stream = _stored_feed(data_dir, new_work_dir(spark, "stream"), "combination")
     stream.start(spark).awaitTermination()
     stream.finish(spark)
     return stream.documents(spark)
@@ -292,21 +300,34 @@ def combination_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facet_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored transactions streamed through the facet rollup; every final document once the feed ends."""
-    work = new_work_dir(spark, "facet-stream")
-    stream = RollupStream(_feed_copy(spark, data_dir, work, 1), f"{work}/state", delay_us=HOUR, kind="facet")
+    stream = _stored_feed(data_dir, new_work_dir(spark, "facet-stream"), "facet")
     stream.start(spark).awaitTermination()
     stream.finish(spark)
     return stream.documents(spark)
 
 
 def stream_late_row_drops(
-    spark: SparkSession, data_dir: str, files: int = 8, delay_us: int = HOUR
+    spark: SparkSession, data_dir: str, batches: int = 8, delay_us: int = HOUR
 ) -> DataFrame:
-    """Rows the streaming rollup discards when the feed arrives as ``files`` micro-batches in arrival order."""
+    """Rows the streaming rollup discards when the stored transactions arrive in ``batches`` micro-batches.
+
+    The stored order is the order of arrival. One pass cuts the table into
+    slices by the position of its rows in their input partition; every slice
+    is spread over as many tasks as the table.
+    """
     work = new_work_dir(spark, "stream-late")
-    feed = _feed_copy(spark, data_dir, work, files)
-    stream = RollupStream(feed, f"{work}/state", delay_us=delay_us, max_files_per_trigger=1)
-    stream.start(spark).awaitTermination()
+    docs = spark.read.schema(STORED_SCHEMA).parquet(f"{data_dir}/txn_docs.parquet")
+    place = F.monotonically_increasing_id()
+    placed = docs.withColumn("_part", F.shiftright(place, 33)).withColumn("_row", place % F.lit(1 << 33))
+    placed.write.parquet(f"{work}/placed")
+    placed = spark.read.schema(placed.schema).parquet(f"{work}/placed")
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    sliced = placed.join(sizes, "_part").withColumn("_slice", F.floor(F.col("_row") * batches / F.col("_size")))
+    sliced.drop("_part", "_row", "_size").write.partitionBy("_slice").parquet(f"{work}/feed")
+    stream = RollupStream(f"{work}/feed", f"{work}/state", delay_us=delay_us)
+    feed = spark.read.schema(STORED_SCHEMA).parquet(f"{work}/feed")
+    for batch_id in range(batches):
+        stream.process_batch(field_mapping(feed.where(F.col("_slice") == batch_id)), batch_id)
     return stream.late_rows(spark)
 
 
