@@ -133,8 +133,9 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 75) -
     met = groups.withColumnRenamed("part", "part_a").join(groups.withColumnRenamed("part", "part_b"), "posting").where("part_a > part_b")
     across = met.join(one, ["posting", "part_a"]).join(other, ["posting", "part_b"]).select("a", "b").distinct()
     untested = across.join(pairs.unionAll(pairs.select("b", "a")), ["a", "b"], "left_anti")
-    more = _confirmed(untested, distinct, documents, shingle, percent)
+    more = stored(_confirmed(untested, distinct, documents, shingle, percent), "links")
 
-    components = connected_components(links.unionAll(more)).withColumnRenamed("id", "first_id")
+    components = parts if more.isEmpty() else connected_components(parts.select("id", "component").unionAll(more))
+    components = components.withColumnRenamed("id", "first_id")
     found = members.join(components, "first_id", "left").withColumn("component_id", F.coalesce("component", "first_id"))
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
