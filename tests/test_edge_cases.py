@@ -26,8 +26,11 @@ from winroll.functions.instants import micros_to_iso, to_micros
 from winroll.functions.labels import combination_label
 from winroll.operators.windows import assign_windows, closed_windows
 from winroll.plans import jobs
+from winroll.plans.jobs import RollupJob
+from winroll.sources import tables
 from winroll.sources.runlog import read_run_log
 from winroll.sources.schema import TRANSACTION_SCHEMA
+from winroll.sources.tables import write_run
 
 
 def starts(df) -> list[str]:
@@ -162,6 +165,46 @@ def test_retry_after_crash_before_commit_writes_no_duplicates(spark, tmp_path, m
     assert sorted(map(tuple, job.read_results(spark).collect())) == written
 
 
+def _files(path) -> dict:
+    return {file: file.stat().st_mtime_ns for file in path.rglob("*.parquet")}
+
+
+def test_a_run_leaves_files_of_earlier_runs_alone(spark, tmp_path):
+    job = make_job(spark, tmp_path, [txn(T0 + 5 * MIN, "o1", "INR"), txn(T0 + 70 * MIN, "o2", "AED")])
+    job.run(spark, NOW)
+    first = _files(tmp_path / "results")
+    job.run(spark, NOW + timedelta(hours=1))
+    assert first.items() <= _files(tmp_path / "results").items()
+    assert {d["outletId"] for d in job.read_results(spark).collect()} == {"o1", "o2"}
+
+
+def test_retry_after_a_crash_in_the_middle_of_a_write(spark, tmp_path):
+    job = make_job(spark, tmp_path, [txn(T0 + 5 * MIN, "o1", "INR"), txn(T0 + 70 * MIN, "o2", "AED"), txn(T0 + 100 * MIN, "o3")])
+    job.run(spark, NOW)
+    # Made up for the test: a failed attempt of the next run left one document that is whole and nothing else.
+    partial = job.documents(assign_windows(job.transactions(spark).where("outlet_id = 'o2'")))
+    write_run(partial, job.results_path, str(to_micros(T0 + 60 * MIN)))
+    job.run(spark, NOW + timedelta(hours=1))
+    assert sorted(d["outletId"] for d in job.read_results(spark).collect()) == ["o1", "o2", "o3"]
+
+
+def test_backfill_repeated_after_a_crash_leaves_each_document_once(spark, tmp_path, monkeypatch):
+    job = make_job(spark, tmp_path, [txn(T0 + 5 * MIN, "o1", "INR"), txn(T0 + 40 * MIN, "o2", "AED")])
+    job.run(spark, NOW)
+    before = sorted(map(tuple, job.read_results(spark).collect()))
+
+    def crash(*args, **kwargs):
+        raise RuntimeError("crash before earlier documents are cleared")
+
+    monkeypatch.setattr(tables, "ThreadPoolExecutor", crash)
+    with pytest.raises(RuntimeError):
+        job.backfill(spark, T0, T0 + 30 * MIN)
+    assert set(map(str, before)) == {str(tuple(d)) for d in job.read_results(spark).collect()}
+    monkeypatch.undo()
+    job.backfill(spark, T0, T0 + 30 * MIN)
+    assert sorted(map(tuple, job.read_results(spark).collect())) == before
+
+
 def test_cold_start_records_its_anchor_first(spark, tmp_path):
     job = make_job(spark, tmp_path, [txn(T0 + 5 * MIN, "o1")])
     job.run(spark, NOW)
@@ -242,9 +285,22 @@ def test_command_line_run_and_backfill(spark, tmp_path):
     assert again["documents"] == 1
 
 
-def test_job_over_a_json_lines_source(spark, tmp_path):
-    from winroll.plans.jobs import RollupJob
+def test_job_from_json_lines_to_json_lines_with_options(spark, tmp_path):
+    from winroll.plans.cli import main
+
+    # Made up for the test; the times are in a format that only the reader's option explains.
+    day = tmp_path / "source" / "event_day=2024-01-01"
+    day.mkdir(parents=True)
+    (day / "part-0.json").write_text('{"_id":"a","_ts":"01/01/2024 10:05 +0000","or":"o1","cur":"INR"}\n')
+    results, log = str(tmp_path / "results"), str(tmp_path / "log")
+    formats = ["--source-format", "json", "--source-option", "timestampFormat=dd/MM/yyyy HH:mm Z", "--results-format", "json", "--results-option", "compression=gzip"]
+    main(["run", "--source", str(tmp_path / "source"), "--results", results, "--run-log", log, *formats, "--now", "2024-01-01T11:10:00Z"], spark)
+    assert list((tmp_path / "results").rglob("*.json.gz"))
+    job = RollupJob(str(tmp_path / "source"), results, log, results_format="json")
+    assert combination_items(job.read_results(spark)) == {("10:00", "o1", "cur:INR", 1)}
 
+
+def test_job_over_a_json_lines_source(spark, tmp_path):
     # Sparse documents made up for the test: fields may be absent.
     lines = [
         '{"_id":"a","_ts":"2024-01-01T10:05:00Z","or":"o1","cur":"INR","cha":"ECOM","sloc":"IN"}',

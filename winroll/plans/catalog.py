@@ -24,7 +24,6 @@ from winroll.plans.jobs import RollupJob
 from winroll.sources import documents, runlog
 from winroll.sources.schema import ENTRY_KEYS, STORED_SCHEMA, field_mapping
 from winroll.sources.tables import (
-    WINDOW_DAY,
     WINDOW_US,
     copy_table,
     new_work_dir,
@@ -33,7 +32,7 @@ from winroll.sources.tables import (
     replace_windows,
     store_by_event_day,
     with_window_columns,
-    write_partitions,
+    write_run,
 )
 
 # Clock of the standard report, and the instants its queries use.
@@ -128,7 +127,7 @@ def range_backfill(
     work = new_work_dir(spark, "backfill")
     stored = spark.read.parquet(f"{data_dir}/aggregated_docs.parquet").where(F.col("filters").isNotNull())
     stored = with_window_columns(stored.select("outletId", "startTime", "endTime", "filters"))
-    write_partitions(stored, f"{work}/results", [WINDOW_DAY], [WINDOW_US])
+    write_run(stored, f"{work}/results", "stored")
     job = RollupJob(f"{data_dir}/txn_docs.parquet", f"{work}/results", f"{work}/run_log")
     job.backfill(spark, start, end)
     start_us, last_us = to_micros(start), to_micros(end) - HALF_HOUR

@@ -34,6 +34,8 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--run-log", required=True, help="this job's run log")
     p.add_argument("--source-format", default="parquet")
     p.add_argument("--source-option", action="append", default=[], metavar="NAME=VALUE", help="option of the source's reader")
+    p.add_argument("--results-format", default="parquet")
+    p.add_argument("--results-option", action="append", default=[], metavar="NAME=VALUE", help="option of the documents' reader and writer")
     p.add_argument("--width-minutes", type=int, default=30)
     p.add_argument("--retention-days", type=int, default=30, help="0 keeps all source rows")
     p.add_argument("--closed", choices=["both", "left"], default="both")
@@ -58,6 +60,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
         null_keys=args.null_keys,
         source_format=args.source_format,
         source_options=dict(option.split("=", 1) for option in args.source_option),
+        results_format=args.results_format,
+        results_options=dict(option.split("=", 1) for option in args.results_option),
     )
     if args.command == "backfill":
         if not (args.start and args.end):

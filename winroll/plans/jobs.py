@@ -8,9 +8,9 @@ One run of :class:`RollupJob`:
 2. plans every closed window since the anchor as **one** Spark plan (one
    scan with a pushed time-range filter, window assignment, two or three
    aggregations), however many windows are pending;
-3. writes the documents to its own result table, partitioned by window and
-   written with dynamic partition overwrite, so a rerun or a retry after a
-   crash replaces its windows instead of appending duplicates;
+3. writes the documents to its own result table, in a folder named for the
+   run's anchor. Earlier runs' files are never touched, and a retry after a
+   crash has the same anchor, so it replaces what the failed attempt left;
 4. commits the end of the last closed window to the run log, also when no
    window held rows, and only after the documents are written;
 5. purges source rows at or before the start of the last window holding rows
@@ -44,6 +44,7 @@ from winroll.sources.tables import (
     read_windows,
     replace_windows,
     with_window_columns,
+    write_run,
 )
 
 DOCUMENT_COLUMNS = {
@@ -83,6 +84,8 @@ class RollupJob:
     null_keys: str = "split"
     source_format: str = "parquet"
     source_options: Mapping[str, str] = field(default_factory=dict)
+    results_format: str = "parquet"
+    results_options: Mapping[str, str] = field(default_factory=dict)
     checkpoint_id: str | None = None
 
     def __post_init__(self) -> None:
@@ -111,7 +114,10 @@ class RollupJob:
         schema = self.document_schema(spark)
         if not path_exists(spark, self.results_path):
             return spark.createDataFrame([], schema).select(columns)
-        return read_windows(spark, self.results_path, first_us, last_start_us, schema).select(columns)
+        stored = read_windows(
+            spark, self.results_path, first_us, last_start_us, schema, self.results_format, self.results_options
+        )
+        return stored.select(columns)
 
     def document_schema(self, spark: SparkSession):
         """Schema of stored documents, window columns included."""
@@ -144,13 +150,8 @@ class RollupJob:
         windowed = assign_windows(
             txns, "ts", anchor, self.width_us, self.closed, windows.anchor_us, windows.end_us
         )
-        replace_windows(
-            spark,
-            self.documents(windowed),
-            self.results_path,
-            windows.anchor_us,
-            windows.end_us - self.width_us,
-            clear_stale=False,
+        write_run(
+            self.documents(windowed), self.results_path, str(anchor), self.results_format, self.results_options
         )
         commit_checkpoint(spark, self.run_log_path, self._record_id(), windows.end_us)
         last = last_active_window_us(txns, windows, closed=self.closed)
@@ -175,5 +176,14 @@ class RollupJob:
         windowed = assign_windows(
             self.transactions(spark, start_us, end_us), "ts", origin, self.width_us, self.closed, start_us, end_us
         )
-        replace_windows(spark, self.documents(windowed), self.results_path, start_us, end_us - self.width_us)
-        return self.read_results(spark, start_us, end_us - self.width_us)
+        last_start_us = end_us - self.width_us
+        replace_windows(
+            spark,
+            self.documents(windowed),
+            self.results_path,
+            start_us,
+            last_start_us,
+            self.results_format,
+            self.results_options,
+        )
+        return self.read_results(spark, start_us, last_start_us)

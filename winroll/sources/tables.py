@@ -177,8 +177,8 @@ def purge_expired(
 # partition column, about 48 half-hour windows per partition).
 WINDOW_US = "window_us"
 WINDOW_DAY = "window_day"
-# Id of the write that produced a row of a window-partitioned table.
-WRITE_ID = "write_id"
+# Folder of a document table that one run or backfill wrote.
+RUN = "run"
 
 
 def with_window_columns(docs: DataFrame, start_col: str = "startTime") -> DataFrame:
@@ -210,6 +210,7 @@ def read_windows(
     last_start_us: int | None = None,
     schema: T.StructType | None = None,
     fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Documents of a window-partitioned table, optionally only windows starting in ``[first, last_start]``.
 
@@ -218,10 +219,29 @@ def read_windows(
     no rows reads as empty. The day condition prunes partitions; the exact
     condition is on the window start.
     """
-    reader = spark.read.schema(schema) if schema is not None else spark.read
+    reader = spark.read.options(**dict(options or {}))
+    reader = reader.schema(schema) if schema is not None else reader
     return reader.format(fmt).load(path).where(_day_filter(first_us, last_start_us))
 
 
+def write_run(
+    docs: DataFrame,
+    path: str,
+    run: str,
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> None:
+    """Write the documents of one run into its own folder of the table, by window day.
+
+    ``docs`` must carry the window columns. Files of other runs are not
+    touched. Writing the same run again replaces whatever an earlier attempt
+    left, so a retry after a crash neither loses nor repeats documents.
+    """
+    writer = docs.hint("rebalance", F.col(WINDOW_DAY), F.col(WINDOW_US)).write.options(**dict(options or {}))
+    writer = writer.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(WINDOW_DAY)
+    writer.format(fmt).save(f"{path}/{RUN}={run}")
+
+
 def replace_windows(
     spark: SparkSession,
     docs: DataFrame,
@@ -229,44 +249,34 @@ def replace_windows(
     first_us: int,
     last_start_us: int,
     fmt: str = "parquet",
-    clear_stale: bool = True,
+    options: Mapping[str, str] | None = None,
+    parallel_jobs: int = 8,
 ) -> None:
     """Make ``docs`` the complete content of the windows starting in ``[first, last_start]``.
 
-    ``docs`` must carry the window columns. Whole days are rewritten with
-    dynamic partition overwrite; documents of other windows on the two
-    boundary days are first copied to a staging table of this run and written
-    back with the new ones, so only the windows in range change. With
-    ``clear_stale``, days of the range that receive no document at all (every
-    window lost its rows) are emptied afterwards, found by the id each write
-    stamps on its rows; an incremental run, which only writes windows after
-    its last commit, can skip that. A retry writes the same windows again and
-    replaces them: nothing is duplicated.
+    The documents are written as a run of their own. Only then are the days
+    of earlier runs that held documents of the range emptied; what these days
+    hold of other windows is copied to the new run first. After a crash in
+    between, every document is still stored, some of them twice, and calling
+    this again leaves each once.
     """
-    write_id = uuid.uuid4().hex
-    stamped = docs.withColumn(WRITE_ID, F.lit(write_id))
-    schema = stamped.schema
-    day = F.col(WINDOW_DAY).cast("string")
-    first_day, last_day = day_text(first_us), day_text(last_start_us)
-    staging = None
-    merged = stamped
-    existed = path_exists(spark, path)
-    if existed:
-        outside = (F.col(WINDOW_US) < F.lit(first_us)) | (F.col(WINDOW_US) > F.lit(last_start_us))
-        stored = spark.read.schema(schema).format(fmt).load(path)
-        staging = f"{new_work_dir(spark, 'staging')}"
-        stored.where(day.isin(first_day, last_day) & outside).write.parquet(staging)
-        kept = spark.read.schema(schema).parquet(staging).withColumn(WRITE_ID, F.lit(write_id))
-        merged = stamped.unionByName(kept)
-    write_partitions(merged, path, [WINDOW_DAY], [WINDOW_US], fmt)
-    if staging is not None:
-        remove_own_dir(spark, staging)
-    if existed and clear_stale:
-        stored = spark.read.schema(schema).format(fmt).load(path)
-        in_range = stored.where((day >= F.lit(first_day)) & (day <= F.lit(last_day)))
-        # One value per stale day of the range: bounded by the range's days.
-        earlier = in_range.where(~F.col(WRITE_ID).eqNullSafe(F.lit(write_id)))
-        stale = [r[0] for r in earlier.select(day).distinct().collect()]
-        empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != WINDOW_DAY]))
-        for stale_day in stale:
-            empty.write.mode("overwrite").format(fmt).save(f"{path}/{WINDOW_DAY}={stale_day}")
+    options = dict(options or {})
+    replaced = []
+    if path_exists(spark, path):
+        schema = T.StructType([*docs.schema.fields, T.StructField(RUN, T.StringType())])
+        stored = spark.read.options(**options).schema(schema).format(fmt).load(path)
+        stored = stored.where(F.col(WINDOW_DAY).between(day_text(first_us), day_text(last_start_us)))
+        in_range = F.col(WINDOW_US).between(first_us, last_start_us)
+        held = stored.where(in_range).select(RUN, WINDOW_DAY).distinct()
+        replaced = [tuple(row) for row in held.collect()]  # one value per run and day of the range
+        others = stored.where(~in_range).join(held, [RUN, WINDOW_DAY], "left_semi")
+        docs = docs.unionByName(others.select(docs.columns).distinct())
+    write_run(docs, path, uuid.uuid4().hex, fmt, options)
+    empty = spark.createDataFrame([], T.StructType([f for f in docs.schema.fields if f.name != WINDOW_DAY]))
+
+    def clear(run_day: tuple[str, str]) -> None:
+        run, day = run_day
+        empty.write.options(**options).mode("overwrite").format(fmt).save(f"{path}/{RUN}={run}/{WINDOW_DAY}={day}")
+
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        list(pool.map(clear, replaced))
