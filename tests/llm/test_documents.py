@@ -42,7 +42,27 @@ def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m.group().lower(), text or ""))
 
 
-def test_near_duplicates(spark, texts):
+def drifting_texts():
+    """Made-up texts that each differ a little from the one before, so that the first and last share nothing, in mixed order."""
+    rng = random.Random(11)
+    words = [f"w{k}" for k in range(100)]
+    found = []
+    for step in range(45):
+        words[2 * step : 2 * step + 2] = [f"new{step}", f"other{step}"]
+        found.append(" ".join(words))
+    # Copies of one text with so many changes that most are linked with nothing.
+    for copy in range(40):
+        changed = [f"v{k}" for k in range(120)]
+        for place in rng.sample(range(120), copy % 8):
+            changed[place] = f"c{copy}x{place}"
+        found.append(" ".join(changed))
+    rng.shuffle(found)
+    return found
+
+
+@pytest.mark.parametrize("drifting", [False, True])
+def test_near_duplicates(spark, texts, drifting):
+    texts = drifting_texts() if drifting else texts
     sets = []
     for text in texts:
         words = words_of(text)

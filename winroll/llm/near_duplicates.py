@@ -7,8 +7,9 @@ its coordinate-value pairs, and documents that meet under enough of them are com
 Two rules keep the join small without losing a pair. A pair must agree in MATCHES coordinates, so it must
 also meet under one of the rarest postings of each side once MATCHES - 1 of the most frequent are set aside
 (the prefix); the frequent lists are never walked through, their collisions are counted on the signatures
-(the skip). And documents meet in two steps: first each with one pivot of its list, which joins large
-groups of copies into components, then only with documents of other components.
+(the skip). And documents meet in two steps: first each with one pivot of its list, the document closest to
+all others, which joins large groups of copies into components. Then they meet only documents of other
+components, and only those that they can be similar to, given the shingles that no other document has.
 """
 
 from __future__ import annotations
@@ -90,8 +91,27 @@ def _confirmed(pairs: DataFrame, signed: DataFrame, documents: DataFrame, shingl
     return close.join(one, "a").join(other, "b").where(100 * both >= percent * union).select("a", "b")
 
 
+def _reach(documents: DataFrame, ids: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Per document of `ids`: its `size`, and its `reach`, the size of the largest set among them it can be similar to.
+
+    Shingles that only one document has are in no intersection, which bounds the similarity to any other
+    set by its size. Documents that can be similar to none are left out. A doc_id with several rows has no bound.
+    """
+    sets = stored(_shingle_arrays(documents.join(ids, "doc_id", "left_semi"), shingle), "shingle-sets")
+    holders = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+    alone = holders.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("alone"))
+    sizes = sets.groupBy("doc_id").agg(F.min(F.size("shingles")).cast("long").alias("size"), F.count("*").alias("rows"))
+    shared = F.col("size") - F.coalesce("alone", F.lit(0))
+    bound = F.floor((100 + percent) * shared / percent) - F.col("size")
+    reach = F.when(F.col("rows") > 1, F.lit(2**31)).otherwise(bound)
+    return sizes.join(alone, "doc_id", "left").select("doc_id", "size", reach.alias("reach")).where(100 * F.col("reach") >= percent * F.col("size"))
+
+
 def _prefixes(signed: DataFrame) -> DataFrame:
-    """Each document's rarest postings (`posting`, `doc_id`) that a pair with MATCHES collisions must meet in."""
+    """Each document's rarest postings (`posting`, `doc_id`) that a pair with MATCHES collisions must meet in.
+
+    `company` counts the documents met in all its postings. It is highest in the middle of a group of copies.
+    """
     postings = signed.select("doc_id", F.posexplode("signature").alias("coordinate", "value")).select("doc_id", F.xxhash64("coordinate", "value").alias("posting"))
     shared = postings.groupBy("posting").agg(F.count("*").alias("documents")).where("documents > 1")
     own = Window.partitionBy("doc_id")
@@ -99,8 +119,9 @@ def _prefixes(signed: DataFrame) -> DataFrame:
         postings.join(shared, "posting")
         .withColumn("place", F.row_number().over(own.orderBy("documents", "posting")))
         .withColumn("all", F.count("*").over(own))
+        .withColumn("company", F.sum("documents").over(own))
     )
-    return ranked.where(F.col("place") <= F.col("all") - (MATCHES - 1)).select("posting", "doc_id")
+    return ranked.where(F.col("place") <= F.col("all") - (MATCHES - 1)).select("posting", "doc_id", "company")
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 75) -> DataFrame:
@@ -120,7 +141,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 75) -
     distinct = signed.join(firsts.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     prefixes = stored(_prefixes(distinct), "prefixes")
 
-    pivots = prefixes.groupBy("posting").agg(F.min("doc_id").alias("b"))
+    pivots = prefixes.groupBy("posting").agg(F.max(F.struct("company", "doc_id"))["doc_id"].alias("b"))
     pairs = prefixes.withColumnRenamed("doc_id", "a").join(pivots, "posting").where("a <> b").select("a", "b").distinct()
     links = stored(_confirmed(pairs, distinct, documents, shingle, percent), "links")
 
@@ -128,10 +149,12 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 75) -
     placed = prefixes.join(parts.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("posting", "doc_id", F.coalesce("component", "doc_id").alias("part"))
     mixed = placed.groupBy("posting").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("posting")
     placed = stored(placed.join(mixed, "posting"), "mixed-postings")
-    one, other = (placed.select("posting", F.col("doc_id").alias(c), F.col("part").alias(f"part_{c}")) for c in "ab")
-    groups = placed.select("posting", "part").distinct()
-    met = groups.withColumnRenamed("part", "part_a").join(groups.withColumnRenamed("part", "part_b"), "posting").where("part_a > part_b")
-    across = met.join(one, ["posting", "part_a"]).join(other, ["posting", "part_b"]).select("a", "b").distinct()
+    placed = stored(placed.join(_reach(documents, placed.select("doc_id").distinct(), shingle, percent), "doc_id"), "open-postings")
+    one, other = (placed.select("posting", *(F.col(old).alias(f"{new}{c}") for old, new in {"doc_id": "", "part": "part_", "size": "size_", "reach": "reach_"}.items())) for c in "ab")
+    in_reach = "size_a <= reach_b and size_b <= reach_a"
+    groups, others = (side.groupBy("posting", f"part_{c}").agg(F.min(f"size_{c}").alias(f"size_{c}"), F.max(f"reach_{c}").alias(f"reach_{c}")) for side, c in ((one, "a"), (other, "b")))
+    met = groups.join(others, "posting").where("part_a > part_b").where(in_reach).select("posting", "part_a", "part_b")
+    across = met.join(one, ["posting", "part_a"]).join(other, ["posting", "part_b"]).where(in_reach).select("a", "b").distinct()
     untested = across.join(pairs.unionAll(pairs.select("b", "a")), ["a", "b"], "left_anti")
     more = stored(_confirmed(untested, distinct, documents, shingle, percent), "links")
 
