@@ -8,8 +8,9 @@ Two rules keep the join small without losing a pair. A pair must agree in MATCHE
 also meet under one of the rarest postings of each side once MATCHES - 1 of the most frequent are set aside
 (the prefix); the frequent lists are never walked through, their collisions are counted on the signatures
 (the skip). And documents meet in two steps: first each with one pivot of its list, the document closest to
-all others, which joins large groups of copies into components. Then they meet only documents of other
-components, and only those that they can be similar to, given the shingles that no other document has.
+all others, which joins large groups of copies into components. Then documents whose lists hold several
+components meet those of other components, under the rarest shingles they share; their collisions are
+counted on the signatures again.
 """
 
 from __future__ import annotations
@@ -91,20 +92,35 @@ def _confirmed(pairs: DataFrame, signed: DataFrame, documents: DataFrame, shingl
     return close.join(one, "a").join(other, "b").where(100 * both >= percent * union).select("a", "b")
 
 
-def _reach(documents: DataFrame, ids: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Per document of `ids`: its `size`, and its `reach`, the size of the largest set among them it can be similar to.
+def _rarest_shingles(documents: DataFrame, ids: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Each set's rarest shingles: doc_id, `size` of the set, shingle, and `left`.
 
-    Shingles that only one document has are in no intersection, which bounds the similarity to any other
-    set by its size. Documents that can be similar to none are left out. A doc_id with several rows has no bound.
+    `left` counts the set's shingles that other sets hold too, from this one on to the most frequent. Two
+    similar sets have at least their intersection left at the rarest shingle they share, so shingles with
+    too few left for any partner are not returned.
     """
     sets = stored(_shingle_arrays(documents.join(ids, "doc_id", "left_semi"), shingle), "shingle-sets")
-    holders = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
-    alone = holders.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("alone"))
-    sizes = sets.groupBy("doc_id").agg(F.min(F.size("shingles")).cast("long").alias("size"), F.count("*").alias("rows"))
-    shared = F.col("size") - F.coalesce("alone", F.lit(0))
-    bound = F.floor((100 + percent) * shared / percent) - F.col("size")
-    reach = F.when(F.col("rows") > 1, F.lit(2**31)).otherwise(bound)
-    return sizes.join(alone, "doc_id", "left").select("doc_id", "size", reach.alias("reach")).where(100 * F.col("reach") >= percent * F.col("size"))
+    numbered = sets.select("doc_id", F.xxhash64("shingles").alias("text"), F.size("shingles").cast("long").alias("size"), "shingles")
+    held = numbered.select("doc_id", "text", "size", F.explode("shingles").alias("shingle"))
+    shared = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    most_frequent_first = Window.partitionBy("doc_id", "text").orderBy(F.desc("holders"), F.desc("shingle"))
+    left = held.join(shared, "shingle").withColumn("left", F.row_number().over(most_frequent_first))
+    return left.where(100 * F.col("left") >= percent * F.col("size")).select("doc_id", "size", "shingle", "left")
+
+
+def _across(rarest: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of documents of different parts that can be similar, by what is `left` at a shingle they share.
+
+    The smaller set of a pair needs more of itself left, which keeps the frequent shingles of a large group
+    out of its list. Documents of one part and size meet the others as one row before they are told apart.
+    """
+    smaller = rarest.where((100 + percent) * F.col("left") >= 2 * percent * F.col("size"))
+    one, other = (side.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "part", "size", "left"))) for side, x in ((smaller, "a"), (rarest, "b")))
+    groups, others = (side.groupBy("shingle", f"part_{x}", f"size_{x}").agg(F.max(f"left_{x}").alias(f"left_{x}")) for side, x in ((one, "a"), (other, "b")))
+    enough = (100 + percent) * F.least("left_a", "left_b") >= percent * (F.col("size_a") + F.col("size_b"))
+    met = groups.join(others, "shingle").where("part_a <> part_b and size_a <= size_b").where(enough).drop("left_a", "left_b")
+    pairs = met.join(one, ["shingle", "part_a", "size_a"]).join(other, ["shingle", "part_b", "size_b"]).where(enough)
+    return pairs.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
 
 
 def _prefixes(signed: DataFrame) -> DataFrame:
@@ -148,13 +164,9 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 75) -
     parts = stored(connected_components(links), "parts")
     placed = prefixes.join(parts.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("posting", "doc_id", F.coalesce("component", "doc_id").alias("part"))
     mixed = placed.groupBy("posting").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("posting")
-    placed = stored(placed.join(mixed, "posting"), "mixed-postings")
-    placed = stored(placed.join(_reach(documents, placed.select("doc_id").distinct(), shingle, percent), "doc_id"), "open-postings")
-    one, other = (placed.select("posting", *(F.col(old).alias(f"{new}{c}") for old, new in {"doc_id": "", "part": "part_", "size": "size_", "reach": "reach_"}.items())) for c in "ab")
-    in_reach = "size_a <= reach_b and size_b <= reach_a"
-    groups, others = (side.groupBy("posting", f"part_{c}").agg(F.min(f"size_{c}").alias(f"size_{c}"), F.max(f"reach_{c}").alias(f"reach_{c}")) for side, c in ((one, "a"), (other, "b")))
-    met = groups.join(others, "posting").where("part_a > part_b").where(in_reach).select("posting", "part_a", "part_b")
-    across = met.join(one, ["posting", "part_a"]).join(other, ["posting", "part_b"]).where(in_reach).select("a", "b").distinct()
+    open_parts = stored(placed.join(mixed, "posting").select("doc_id", "part").distinct(), "open-parts")
+    rarest = stored(_rarest_shingles(documents, open_parts, shingle, percent).join(open_parts, "doc_id"), "rarest-shingles")
+    across = _across(rarest, percent)
     untested = across.join(pairs.unionAll(pairs.select("b", "a")), ["a", "b"], "left_anti")
     more = stored(_confirmed(untested, distinct, documents, shingle, percent), "links")
 
