@@ -16,7 +16,12 @@ from winroll.operators.combinations import combination_documents
 from winroll.operators.windows import assign_windows
 from winroll.plans import reference_sql
 from winroll.sources.schema import field_mapping
-from winroll.streaming.rollup_stream import RollupStream, combination_rollup_stream, stream_late_row_drops
+from winroll.streaming.rollup_stream import (
+    RollupStream,
+    combination_rollup_stream,
+    facet_rollup_stream,
+    stream_late_row_drops,
+)
 
 
 SOURCE_SCHEMA = "_id string, _ts timestamp, or string, cur string, cha string, sloc string, cic string, sty string"
@@ -31,6 +36,13 @@ def test_stream_result_equals_batch_rollup(spark, sf0001):
     assert_same_rows(streamed, duck_for(sf0001), reference_sql("combination_rollup_stream"))
 
 
+def test_stream_reads_a_table_of_several_part_files(spark, sf0001, tmp_path):
+    spark.read.parquet(f"{sf0001}/txn_docs.parquet").repartition(3).write.parquet(str(tmp_path / "txn_docs.parquet"))
+    streamed = combination_rollup_stream(spark, str(tmp_path))
+    assert_same_rows(streamed, duck_for(sf0001), reference_sql("combination_rollup_stream"))
+    assert facet_rollup_stream(spark, str(tmp_path)).count() == facet_rollup_stream(spark, sf0001).count() > 0
+
+
 def test_restart_neither_loses_nor_repeats(spark, tmp_path):
     feed = str(tmp_path / "feed")
     batches = [

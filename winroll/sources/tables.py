@@ -53,6 +53,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is a folder of part files rather than a single file; fails if there is none."""
+    fs, hadoop_path = _filesystem(spark, path)
+    return bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run (a staging copy)."""
     fs, hadoop_path = _filesystem(spark, path)

@@ -43,6 +43,7 @@ from winroll.sources.tables import (
     WINDOW_DAY,
     WINDOW_US,
     day_text,
+    is_folder,
     new_work_dir,
     path_exists,
     read_windows,
@@ -285,14 +286,20 @@ LATE_SCHEMA = T.StructType(
 )
 
 
-def _stored_feed(data_dir: str, state_dir: str, kind: str) -> RollupStream:
-    """The stored transactions as a bounded feed, read where they lie."""
-    return RollupStream(data_dir, state_dir, delay_us=None, kind=kind, file_glob="txn_docs.parquet")
+def _stored_feed(spark: SparkSession, data_dir: str, state_dir: str, kind: str) -> RollupStream:
+    """The stored transactions as a bounded feed, read where they lie.
+
+    A stream reads folders only: a table of part files is one, a single file is picked from its folder by name.
+    """
+    table = "txn_docs.parquet"
+    if is_folder(spark, f"{data_dir}/{table}"):
+        return RollupStream(f"{data_dir}/{table}", state_dir, delay_us=None, kind=kind)
+    return RollupStream(data_dir, state_dir, delay_us=None, kind=kind, file_glob=table)
 
 
 def combination_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored transactions streamed through the rollup; every final document once the feed ends."""
-    stream = _stored_feed(data_dir, new_work_dir(spark, "stream"), "combination")
+    stream = _stored_feed(spark, data_dir, new_work_dir(spark, "stream"), "combination")
     stream.start(spark).awaitTermination()
     stream.finish(spark)
     return stream.documents(spark)
@@ -300,7 +307,7 @@ def combination_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facet_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored transactions streamed through the facet rollup; every final document once the feed ends."""
-    stream = _stored_feed(data_dir, new_work_dir(spark, "facet-stream"), "facet")
+    stream = _stored_feed(spark, data_dir, new_work_dir(spark, "facet-stream"), "facet")
     stream.start(spark).awaitTermination()
     stream.finish(spark)
     return stream.documents(spark)
