@@ -113,11 +113,28 @@ def test_language_model_beats_single_counts_where_new_words_occur(spark):
     assert out and sum(r.score for r in out) > sum(r.base_score for r in out)
 
 
+def test_language_model_scores_words_after_those_before_them(spark):
+    # Made-up texts that all go round the same circle of words, and the same words in mixed order.
+    rng = random.Random(4)
+    circle = [f"w{k}" for k in range(50)]
+    texts = [" ".join((circle * 3)[k : k + 60]) for k in range(50)]
+    mixed = [" ".join(rng.sample(t.split(" "), 60)) for t in texts[:5]]
+    rows = language_model.score_texts(frame(spark, texts + texts[:5] + mixed), F.col("doc_id") >= 50).orderBy("doc_id").collect()
+    for straight, shuffled in zip(rows[50:55], rows[55:], strict=True):
+        assert straight.base_score == pytest.approx(shuffled.base_score) and straight.score > shuffled.score + 20
+
+
+def test_language_model_scores_repeated_rows_one_by_one(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (1, "a"), (2, "b d")]
+    out = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") == 2).collect()
+    assert sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in out) == [(1, 2, 2, 10), (1, 4, 4, 10), (1, 4, 4, 10), (2, 3, 2, 10)]
+    assert len({r.score for r in out if r.n_tokens == 4}) == 1
+
+
 def test_count_filter_gives_counts_back(spark):
-    grams = spark.range(3000).select(F.xxhash64("id").alias("gram"), (F.col("id") % 50 + 1).alias("times"))
-    counts = language_model.build_filter(grams)
-    rows = grams.toPandas()
-    found = counts.counts(rows.gram.to_numpy().view("uint64"))
+    rows = spark.range(3000).select(F.xxhash64("id").alias("gram"), (F.col("id") % 50 + 1).alias("times")).toPandas()
+    grams = rows.gram.to_numpy().view("uint64")
+    found = language_model.level_counts(language_model.CountFilter(grams, rows.times.to_numpy()).levels(grams))
     assert ((found / rows.times > 0.8) & (found / rows.times < 1.25)).mean() > 0.97
 
 
@@ -181,6 +198,6 @@ def test_languages_and_quality_of_held_out_documents(spark):
     assert scored[400].score == scored[402].score == 0.5
 
 
-@pytest.mark.parametrize("operator", [near_duplicates.near_duplicates, repeats.remove_repeats, sharding.shard_documents, packing.pack_documents, language.identify_languages])
+@pytest.mark.parametrize("operator", [near_duplicates.near_duplicates, repeats.remove_repeats, sharding.shard_documents, packing.pack_documents, language.identify_languages, lambda docs: language_model.score_texts(docs, F.lit(False))])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0

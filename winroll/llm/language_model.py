@@ -1,11 +1,19 @@
-"""Scoring texts with an n-gram model whose counts sit in a log-frequency Bloom filter.
-
-The model spells words: each byte of a word is predicted from the bytes before it. Counts of these byte
-n-grams are rounded to powers of STEP, and an n-gram of level q is entered in the filter q times, as
-(n-gram, 1) to (n-gram, q). Probing for one level after the other until one is missing gives the count
-back. The filter is small enough to be broadcast, because the spelling of words has far fewer n-grams than
-a text has words. Counts of whole words are exact and stay in a table that grows with the corpus; each
-distinct word is scored once, and documents join its score.
+"""Scoring texts with a word n-gram model whose counts sit in log-frequency Bloom filters.
+
+Each word is predicted from the words before it. Counts of n-grams of all orders are rounded to powers of
+STEP, and an n-gram of level q is entered in a filter q times, as (n-gram, 1) to (n-gram, q). Probing for one
+level after the other until one is missing gives the count back.
+
+The filter grows with the corpus, so it is never held in one place. It is cut into segments by the n-grams'
+fingerprints, and each segment is filled and probed in one task:
+
+1. Texts are gathered in blocks. A block sends each segment its distinct n-grams there, and how often they
+   occur in texts to learn from.
+2. A segment adds up the counts, enters them in its filter and sends back the level of every n-gram asked for.
+   For single words it also sends the exact count.
+3. Each block puts the answers together and scores its texts.
+
+N-grams travel as packed arrays, in the order of their fingerprints, so the answers need no keys.
 """
 
 from __future__ import annotations
@@ -14,192 +22,202 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from winroll.llm.storage import stored
-from winroll.llm.textbytes import Fingerprints, mix, text_blocks, word_fingerprints, word_ranges
+from winroll.llm.textbytes import mix, text_blocks, word_fingerprints
 
-ORDER = 6
+ORDER = 3
 STEP = 1.2
 #: Weight of the next lower order, as a number of observations.
-BACKOFF = 4.0
+BACKOFF = 64.0
 PROBES = 4
 BITS_PER_ENTRY = 10
-SEGMENT_BITS = 1 << 22
-#: The largest filter that is broadcast. If the n-grams need more, the rarest are left to lower orders.
-FILTER_BYTES = 64 << 20
+#: Text in a block, and text whose n-grams share a segment. There are LEAST_SEGMENTS at least, to keep all tasks busy.
+BLOCK_BYTES = 8 << 20
+SEGMENT_BYTES = 8 << 20
+LEAST_SEGMENTS = 256
+
+_START, _END = np.uint64(1), np.uint64(2)
+_ONE = np.uint64(1)
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Bytes of a fingerprint that travel. The segment stands for the others.
+_SENT = 6
+
+
+def text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of the words of all texts, each text between a start and an end mark, and the bounds of the texts."""
+    words, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for _, data, bounds in text_blocks(texts):
+        found, limits = word_fingerprints(data, bounds)
+        words.append(found)
+        counts.append(np.diff(limits))
+    bounds = np.concatenate([[0], np.cumsum(np.concatenate(counts) + 2)])
+    marked = np.full(bounds[-1], _END)
+    inner = np.ones(len(marked), bool)
+    inner[bounds[:-1]] = inner[bounds[1:] - 1] = False
+    marked[inner] = np.concatenate(words)
+    marked[bounds[:-1]] = _START
+    return marked, bounds
+
+
+def word_grams(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of the n-grams that end at each word, by order (rows), and which of them lie within their text.
+
+    The lowest bit tells single words and end marks, which are predicted, from all else.
+    """
+    place = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
+    grams = np.zeros((ORDER, len(words)), np.uint64)
+    grams[0] = mix(words)
+    for order in range(1, ORDER):
+        grams[order, 1:] = mix(grams[order - 1, :-1] * _BASE + words[1:])
+    grams &= ~_ONE
+    grams[0] |= (place > 0).astype(np.uint64)
+    return grams, place >= np.arange(ORDER)[:, None]
 
-_START, _END = 1, 2
 
+def segment_bounds(grams: np.ndarray, segments: int) -> np.ndarray:
+    """Where each segment begins and ends among sorted n-grams."""
+    return np.searchsorted((grams >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32), np.arange(segments + 1, dtype=np.uint64))
 
-def spelled_grams(words: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Fingerprints of the n-grams that end at each byte of the words, for orders 0 (context only) to ORDER.
 
-    A word is its bytes between a start and an end mark. Orders longer than what stands before a byte end
-    at the start mark. Returns a list by order, the word of each byte, and whether a byte is a start mark.
-    """
-    lengths = np.asarray(pc.binary_length(words)).astype(np.int64) + 2
-    ends = np.cumsum(lengths)
-    data = np.full(int(ends[-1]) if len(ends) else 0, _END, np.uint8)
-    first = np.zeros(len(data), bool)
-    first[ends - lengths] = True
-    inner = np.ones(len(data), bool)
-    inner[ends - lengths] = inner[ends - 1] = False
-    data[first] = _START
-    data[inner] = np.frombuffer(b"".join(words.to_pylist()), np.uint8)
-    owner = np.repeat(np.arange(len(lengths)), lengths)
-    place = np.arange(len(data))
-    begin = (ends - lengths)[owner]
-    prints = Fingerprints(data)
-    return [prints(np.maximum(begin, place + 1 - order), place + 1) for order in range(1, ORDER + 1)], owner, first
-
-
-def level(count: Column) -> Column:
-    return (F.floor(F.log(count.cast("double")) / math.log(STEP) + 1e-9) + 1).cast("int")
+class CountFilter:
+    """A log-frequency Bloom filter, sized for the n-grams entered in it."""
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray) -> None:
+        grams, counts = grams[counts > 0], counts[counts > 0]
+        levels = np.floor(np.log(counts) / math.log(STEP) + 1e-9).astype(np.int64) + 1
+        self._size = np.uint64(max(64, int(levels.sum()) * BITS_PER_ENTRY))
+        bits = np.zeros(int(self._size), bool)
+        step = 0
+        while len(grams):
+            step += 1
+            for probe in range(PROBES):
+                bits[self._places(grams, step, probe)] = True
+            grams, levels = grams[levels > step], levels[levels > step]
+        self._bits = np.packbits(bits, bitorder="little")
 
+    def _places(self, grams: np.ndarray, step: int, probe: int) -> np.ndarray:
+        """The bit that one probe of the entry (n-gram, step) looks at."""
+        salt = np.uint64(0x9E3779B97F4A7C15 * (step * PROBES + probe) % 2**64)
+        return (mix(grams + salt) % self._size).astype(np.int64)
+
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        """Levels of n-grams; 0 for those never entered, but for a few false hits."""
+        levels = np.zeros(len(grams), np.uint8)
+        alive = np.arange(len(grams))
+        step = 0
+        while len(alive) and step < 255:
+            step += 1
+            for probe in range(PROBES):
+                at = self._places(grams[alive], step, probe)
+                alive = alive[(self._bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1]
+            levels[alive] = step
+        return levels
 
-class CountFilter:
-    """A log-frequency Bloom filter in segments; an n-gram's entries all lie in one segment."""
 
-    def __init__(self, segments: list[bytes]) -> None:
-        self._bits = np.frombuffer(b"".join(segments), np.uint8)
-        self._segments = len(segments)
+def level_counts(levels: np.ndarray) -> np.ndarray:
+    """The counts that levels stand for: 0, or the middle of the whole numbers that a level covers."""
+    bounds = np.ceil(STEP ** np.arange(256) - 1e-6)
+    middle = (bounds[:-1] + np.maximum(bounds[:-1], bounds[1:] - 1)) / 2
+    return np.append(0.0, middle)[levels]
 
-    @staticmethod
-    def places(grams: np.ndarray, step: int, probe: int) -> np.ndarray:
-        """The bit, within its segment, that one probe of the entry (n-gram, step) looks at."""
-        salt = np.uint64(0x9E3779B97F4A7C15 * (step * PROBES + probe) % 2**64)
-        return (mix(grams + salt) % np.uint64(SEGMENT_BITS)).astype(np.int64)
-
-    @staticmethod
-    def segment(grams: np.ndarray, segments: int) -> np.ndarray:
-        return ((grams >> np.uint64(33)) % np.uint64(segments)).astype(np.int64)
-
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        """Estimated counts; 0 for n-grams that were never entered."""
-        distinct, back = np.unique(grams, return_inverse=True)
-        levels = np.zeros(len(distinct), np.int64)
-        if self._segments:
-            base = self.segment(distinct, self._segments) * SEGMENT_BITS
-            alive = np.arange(len(distinct))
-            step = 0
-            while len(alive):
-                step += 1
-                for probe in range(PROBES):
-                    at = base[alive] + self.places(distinct[alive], step, probe)
-                    alive = alive[(self._bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1]
-                levels[alive] = step
-        return np.where(levels > 0, STEP ** (levels - 0.5), 0.0)[back]
-
-
-def spelling_scores(words: pa.Array, counts: CountFilter) -> np.ndarray:
-    """log10 of the chance that a word is spelled so, end mark included."""
-    if not len(words):
-        return np.zeros(0)
-    grams, owner, first = spelled_grams(words)
-    known = counts.counts(np.concatenate(grams)).reshape(ORDER, -1)
-    chance = np.full(len(owner), 1 / 256)
-    before = np.flatnonzero(~first) - 1
-    scored = ~first
-    chance = chance[scored]
-    for order in range(1, ORDER):  # order bytes of context
-        context, joint = known[order - 1][before], known[order][scored]
-        chance = (np.minimum(joint, context) + BACKOFF * chance) / (context + BACKOFF)
-    return np.bincount(owner[scored], weights=np.log10(chance), minlength=len(words))
-
-
-def _document_tokens(documents: DataFrame) -> DataFrame:
-    """Distinct words of each document with their counts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _text_blocks(rows: DataFrame) -> DataFrame:
+    """Gather rows in blocks, each a compressed Arrow stream under an id of its own."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, bounds in text_blocks(batch.column("text")):
-                words, limits = word_fingerprints(data, bounds)
-                owner = np.repeat(np.arange(len(bounds) - 1), np.diff(limits))
-                order = np.lexsort((words, owner))
-                words, owner = words[order], owner[order]
-                new = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (owner[1:] != owner[:-1]))[: len(words)])
-                times = np.diff(np.append(new, len(words))).astype(np.int32)
-                rows = batch.column("row_id").take(pa.array(first + owner[new]))
-                yield pa.RecordBatch.from_arrays([rows, pa.array(words[new].view(np.int64)), pa.array(times)], ["row_id", "word", "times"])
+            documents = batch.select(["doc_id", "text", "held_out"])
+            for first, _, bounds in text_blocks(batch.column("text"), BLOCK_BYTES):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, documents.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                    writer.write_batch(documents.slice(first, len(bounds) - 1))
+                block = batch.column("row").slice(first, 1)
+                yield pa.RecordBatch.from_arrays([block, pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block", "documents"])
 
-    return documents.select("row_id", "text").mapInArrow(count, "row_id long, word long, times int")
+    return rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(gather, "block long, documents binary")
 
 
-def _vocabulary(documents: DataFrame) -> DataFrame:
-    """All distinct words with their spelling and their count in the training texts."""
+def _documents(block: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(block.as_buffer()).read_all().combine_chunks()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            learned = np.asarray(batch.column("learned").fill_null(False))
-            for first, data, bounds in text_blocks(batch.column("text"), 1 << 21):
-                words, limits = word_fingerprints(data, bounds)
-                starts, ends = word_ranges(data, bounds)
-                distinct, example, back = np.unique(words, return_index=True, return_inverse=True)
-                weights = np.repeat(learned[first : first + len(bounds) - 1], np.diff(limits)).astype(np.float64)
-                times = np.bincount(back, weights=weights, minlength=len(distinct)).astype(np.int64)
-                whole = data.tobytes()
-                spelling = [whole[a:b].lower() for a, b in zip(starts[example].tolist(), ends[example].tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(spelling, pa.binary()), pa.array(times)], ["word", "spelling", "times"])
-
-    found = documents.select("text", "learned").mapInArrow(count, "word long, spelling binary, times long")
-    return found.groupBy("word", "spelling").agg(F.sum("times").alias("times"))
-
-
-def _count_grams(vocabulary: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            grams, owner, _ = spelled_grams(batch.column("spelling"))
-            orders = np.arange(ORDER)[:, None]
-            reach = np.arange(len(owner)) - np.searchsorted(owner, owner)  # bytes before, within the word
-            own = (reach[None, :] >= orders).ravel()  # shorter words repeat the n-gram of a lower order
-            distinct, back = np.unique(np.concatenate(grams)[own], return_inverse=True)
-            weights = np.tile(np.asarray(batch.column("times"))[owner], ORDER)[own]
-            times = np.bincount(back, weights=weights, minlength=len(distinct)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(times)], ["gram", "times"])
 
-    return vocabulary.where("times > 0").select("spelling", "times").mapInArrow(count, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times"))
+def _column(documents: pa.Table, name: str) -> pa.Array:
+    return documents.column(name).combine_chunks()
 
 
-def build_filter(grams: DataFrame, filter_bytes: int = FILTER_BYTES) -> CountFilter:
-    """Enter n-grams (`gram`, `times`) in a filter of at most `filter_bytes`.
+def _questions(blocks: DataFrame, segments: int) -> DataFrame:
+    """The distinct n-grams of each block by segment, and how often each is learned there."""
 
-    Tasks fill one segment each. Levels that do not fit, starting with the rarest n-grams, are left out.
-    """
-    levels = grams.withColumn("level", level(F.col("times")))
-    sizes = sorted((row["level"], row["count"]) for row in levels.groupBy("level").count().collect())
-    entries, least = 0, 1
-    for number, count in reversed(sizes):
-        if (entries + number * count) * BITS_PER_ENTRY > filter_bytes * 8:
-            least = number + 1
-            break
-        entries += number * count
-    segments = min(math.ceil(entries * BITS_PER_ENTRY / SEGMENT_BITS), filter_bytes * 8 // SEGMENT_BITS)
-    if not segments:
-        return CountFilter([])
-
-    def number(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.Series(CountFilter.segment(batch.to_numpy().view(np.uint64), segments))
-
-    def fill(rows: pd.DataFrame) -> pd.DataFrame:
-        bits = np.zeros(SEGMENT_BITS, np.uint8)
-        found, top = rows["gram"].to_numpy().view(np.uint64), rows["level"].to_numpy()
-        for step in range(1, int(top.max()) + 1):
-            found, top = found[top >= step], top[top >= step]
-            for probe in range(PROBES):
-                bits[CountFilter.places(found, step, probe)] = 1
-        return pd.DataFrame({"segment": rows["segment"].iloc[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+            for block, packed in zip(batch.column("block"), batch.column("documents"), strict=True):
+                documents = _documents(packed)
+                words, bounds = text_words(_column(documents, "text"))
+                grams, inside = word_grams(words, bounds)
+                learned = np.repeat(~np.asarray(_column(documents, "held_out")), np.diff(bounds))
+                every = np.sort(grams[inside])
+                distinct = every[np.append(True, every[1:] != every[:-1])]
+                used = np.sort(grams[inside & learned])
+                new = np.flatnonzero(np.append(True, used[1:] != used[:-1])[: len(used)])
+                times = np.zeros(len(distinct), np.int32)
+                times[np.searchsorted(distinct, used[new])] = np.diff(np.append(new, len(used)))
+                limits = segment_bounds(distinct, segments)
+                sent = distinct.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_SENT]
+                asked = np.flatnonzero(np.diff(limits))
+                spans = [(limits[k], limits[k + 1]) for k in asked]
+                columns = [pa.array([block.as_py()] * len(asked), pa.int64()), pa.array(asked, pa.int64())]
+                columns += [pa.array([part[a:b].tobytes() for a, b in spans], pa.binary()) for part in (sent, times)]
+                yield pa.RecordBatch.from_arrays(columns, ["block", "segment", "grams", "times"])
+
+    return blocks.mapInArrow(ask, "block long, segment long, grams binary, times binary")
+
+
+def _answers(questions: DataFrame) -> DataFrame:
+    """Per block and segment the levels of the n-grams and the exact counts of the single words.
+
+    The first row of a segment also has its distinct words, those learned once, and all words learned.
+    """
 
-    numbered = levels.where(F.col("level") >= least).select("gram", "level", F.pandas_udf(number, "long")("gram").alias("segment"))
-    filled = {row["segment"]: bytes(row["bits"]) for row in numbered.groupBy("segment").applyInPandas(fill, "segment long, bits binary").collect()}
-    return CountFilter([filled.get(k, bytes(SEGMENT_BITS // 8)) for k in range(segments)])
+    def answer(asked: pa.Table) -> pa.Table:
+        times = np.frombuffer(b"".join(asked.column("times").to_pylist()), np.int32)
+        grams = np.zeros((len(times), 8), np.uint8)
+        grams[:, :_SENT] = np.frombuffer(b"".join(asked.column("grams").to_pylist()), np.uint8).reshape(-1, _SENT)
+        distinct, back = np.unique(grams.view("<u8").ravel(), return_inverse=True)
+        counts = np.bincount(back, weights=times, minlength=len(distinct)).astype(np.int64)
+        levels = CountFilter(distinct, counts).levels(distinct)[back]
+        word = distinct & _ONE == 1
+        exact, single = counts[back], word[back]
+        ends = np.cumsum([len(x) // _SENT for x in asked.column("grams").to_pylist()]).tolist()
+        spans = list(zip([0, *ends[:-1]], ends, strict=True))
+        rest = [0] * (len(spans) - 1)
+        totals = [(counts[word] > 0).sum(), (counts[word] == 1).sum(), counts[word].sum()]
+        columns = [asked.column("block"), asked.column("segment")]
+        columns += [pa.array([levels[a:b].tobytes() for a, b in spans], pa.binary()), pa.array([exact[a:b][single[a:b]].tobytes() for a, b in spans], pa.binary())]
+        columns += [pa.array([int(total), *rest], pa.int64()) for total in totals]
+        return pa.table(columns, ["block", "segment", "levels", "seen", "kinds", "once", "tokens"])
+
+    schema = "block long, segment long, levels binary, seen binary, kinds long, once long, tokens long"
+    return questions.groupBy("segment").applyInArrow(answer, schema)
+
+
+def word_chances(counts: np.ndarray, inside: np.ndarray, known: np.ndarray, tokens: int, once: int) -> np.ndarray:
+    """The chance of each word after the words before it, from the counts of the n-grams that end there.
+
+    Each order is mixed with the next lower one. Counts are cut to those of the shorter n-grams they contain.
+    """
+    new = (once + 0.5) / (tokens + 1)
+    chance = np.where(known, (1 - new) * np.clip(counts[0] / max(tokens, 1), 1 / max(tokens, 1), 1), new)
+    joint = np.where(known, counts[0], 0)
+    for order in range(1, ORDER):
+        context = np.append(0, counts[order - 1, :-1])
+        joint = np.where(inside[order], np.minimum(np.minimum(counts[order], joint), context), 0)
+        chance = np.where(inside[order], (joint + BACKOFF * chance) / (context + BACKOFF), chance)
+    return chance
 
 
 def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
@@ -208,54 +226,40 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     Tokens are words (runs of characters other than space, tab and line breaks, A-Z as a-z) and one end per
     text. Returns doc_id, held_out, n_tokens, n_known (tokens met in training), train_tokens,
     base_score (log10 probability with add-one counts of single tokens) and score (log10 probability under
-    the model). In both, all words not met in training are one event. The model gives that event the share
-    of words met once. Other words get their share of the training tokens less a discount, which goes to
-    all words by the chance of their spelling. A null text is empty: one token, the end. Repeated rows are
-    scored and learned one by one. With nothing to learn from, every word is the unknown one. Other columns
-    are ignored.
+    the model, each token after those before it). In both, all words not met in training are one event. The
+    model gives that event the share of words met once. A null text is empty: one token, the end. Repeated
+    rows are scored and learned one by one. With nothing to learn from, every word is the unknown one. Other
+    columns are ignored.
     """
     rows = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    texts = rows.select(F.col("doc_id").alias("row_id"), "text", (~F.col("held_out")).alias("learned"))
-    vocabulary = stored(_vocabulary(texts), "vocabulary")
-    counts = documents.sparkSession.sparkContext.broadcast(build_filter(stored(_count_grams(vocabulary), "grams")))
-
-    @F.arrow_udf("double")
-    def spelled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array(10 ** spelling_scores(batch, counts.value))
-
-    known = stored(vocabulary.where("times > 0").select("word", F.col("times").alias("seen"), spelled("spelling").alias("spelling")), "known-words")
-    ends = rows.where(~F.col("held_out")).count()
-    words, kinds, once, twice, all_spelled = known.agg(
-        F.coalesce(F.sum("seen"), F.lit(0)), F.count("*"), F.count_if(F.col("seen") == 1), F.count_if(F.col("seen") == 2), F.coalesce(F.sum("spelling"), F.lit(0.0))
-    ).first()
-    tokens, kinds = words + ends, kinds + (ends > 0)
-    end = (ends + 0.5) / (tokens + 1)
-    new = (once + 0.5) / (words + 1)
-    discount = (once + 0.5) / (once + 2 * twice + 1)
-    share = (F.col("seen") - discount + discount * kinds * F.col("spelling") / max(all_spelled, 1e-300)) / max(1, words)
-    scored = known.select("word", "seen", (F.log10(share) + math.log10((1 - new) * (1 - end))).alias("word_score"))
-    unknown = math.log10(new) + math.log10(1 - end)
-    n = F.col("times")
-    sums = (
-        _document_tokens(texts)
-        .join(scored, "word", "left")
-        .groupBy("row_id")
-        .agg(
-            F.sum(n).alias("words"),
-            F.sum(F.when(F.col("seen") > 0, n).otherwise(0)).alias("known"),
-            F.sum(n * F.log10(F.coalesce("seen", F.lit(0)) + 1)).alias("base"),
-            F.sum(n * F.coalesce("word_score", F.lit(unknown))).alias("model"),
-        )
-    )
-    none = F.lit(0)
-    total = F.coalesce("words", none) + 1
-    return rows.drop("text").join(sums, F.col("doc_id") == F.col("row_id"), "left").select(
-        "doc_id",
-        "held_out",
-        total.cast("long").alias("n_tokens"),
-        (F.coalesce("known", none) + int(ends > 0)).cast("long").alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.coalesce("base", none) + math.log10(ends + 1) - total * math.log10(tokens + kinds + 1)).alias("base_score"),
-        (F.coalesce("model", none) + math.log10(end)).alias("score"),
-    )
+    size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    blocks = stored(_text_blocks(rows), "text-blocks")
+    answers = stored(_answers(_questions(blocks, max(LEAST_SEGMENTS, size // SEGMENT_BYTES))), "gram-levels")
+    kinds, once, tokens = answers.agg(*[F.coalesce(F.sum(name), F.lit(0)) for name in ("kinds", "once", "tokens")]).first()
+    id_type = to_arrow_type(rows.schema["doc_id"].dataType)
+    names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+
+    def score(block: pa.Table, found: pa.Table) -> pa.Table:
+        texts = _documents(block.column("documents")[0])
+        words, bounds = text_words(_column(texts, "text"))
+        grams, inside = word_grams(words, bounds)
+        found = found.sort_by("segment")
+        levels = np.frombuffer(b"".join(found.column("levels").to_pylist()), np.uint8)
+        distinct, back = np.unique(grams[inside], return_inverse=True)
+        counts = np.zeros(grams.shape)
+        counts[inside] = level_counts(levels)[back]
+        exact = np.zeros(len(distinct), np.int64)
+        exact[distinct & _ONE == 1] = np.frombuffer(b"".join(found.column("seen").to_pylist()), np.int64)
+        seen = exact[back[: len(words)]]
+        predicted = inside[1]
+        chance = word_chances(counts, inside, seen > 0, tokens, once)
+        text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[predicted]
+        n_tokens, n_known = np.diff(bounds) - 1, np.bincount(text, weights=seen[predicted] > 0).astype(np.int64)
+        base = np.bincount(text, weights=np.log10(seen[predicted] + 1)) - n_tokens * math.log10(tokens + kinds + 1)
+        model = np.bincount(text, weights=np.log10(chance[predicted]))
+        columns = [_column(texts, "doc_id").cast(id_type), _column(texts, "held_out"), n_tokens, n_known, np.full(len(n_tokens), tokens), base, model]
+        return pa.table([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names)
+
+    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    answered = answers.select("block", "segment", "levels", "seen")
+    return blocks.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(score, schema)
