@@ -14,6 +14,8 @@ from winroll.llm.storage import stored
 
 #: Documents whose chance of being good is lower are rejected. Lower than one half, so that good ones stay.
 LEAST_QUALITY = 0.3
+#: Bytes from which a repeated passage is cut: what nearly all passages of more than 50 words have.
+PASSAGE_BYTES = 244
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +38,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes and more that occur more than once; documents that have nothing left go."""
-    texts = repeats.remove_repeats(docs, with_text=True).where("n_removed > 0").select("doc_id", "kept_text").dropDuplicates(["doc_id"])
+    """Cut passages of PASSAGE_BYTES and more that occur more than once; documents that have nothing left go."""
+    texts = repeats.remove_repeats(docs, PASSAGE_BYTES, with_text=True).where("n_removed > 0").select("doc_id", "kept_text").dropDuplicates(["doc_id"])
     text = F.when(F.col("kept_text").isNull(), F.col("text")).otherwise(F.col("kept_text"))
     cut = docs.join(texts, "doc_id", "left").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
     return cut.select(*docs.columns).where(F.length(F.trim("text")) > 0)
