@@ -9,6 +9,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -124,6 +125,21 @@ def test_language_model_scores_words_after_those_before_them(spark):
         assert straight.base_score == pytest.approx(shuffled.base_score) and straight.score > shuffled.score + 20
 
 
+def test_language_model_does_not_depend_on_the_number_of_segments(spark, texts, monkeypatch):
+    # The segments differ in their false hits only.
+    scores = []
+    for segments in (1, 500):
+        monkeypatch.setattr(language_model, "LEAST_SEGMENTS", segments)
+        rows = language_model.score_texts(frame(spark, texts), samples.fold(F.col("doc_id"), 7) == 2).collect()
+        scores.append(sum(r.score for r in rows))
+    assert scores[0] == pytest.approx(scores[1], rel=0.01)
+
+
+def test_count_filter_finds_every_gram():
+    grams = language_model.mix(np.arange(1, 300_001, dtype=np.uint64))
+    assert (language_model.CountFilter(grams, np.ones(len(grams), int)).levels(grams) > 0).all()
+
+
 def test_language_model_scores_repeated_rows_one_by_one(spark):
     rows = [(1, "a b c"), (1, "a b c"), (1, "a"), (2, "b d")]
     out = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") == 2).collect()
