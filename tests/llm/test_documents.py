@@ -214,6 +214,16 @@ def test_languages_and_quality_of_held_out_documents(spark):
     assert scored[400].score == scored[402].score == 0.5
 
 
+def test_language_with_long_texts_only(spark):
+    # Two invented languages; every text of the second is long.
+    rng = random.Random(8)
+    parts = {"aa": (["ka", "lo", "mi", "tu"], 40), "bb": (["sch", "er", "ung", "ein"], 1500)}
+    rows = [(n, " ".join("".join(rng.choices(parts[lang][0], k=3)) for _ in range(parts[lang][1])), lang) for n, lang in enumerate(["aa", "bb"] * 20)]
+    assert min(len(text) for _, text, lang in rows if lang == "bb") > 8000
+    found = language.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert all(r.lang_pred == rows[r.doc_id][2] for r in found)
+
+
 @pytest.mark.parametrize("operator", [near_duplicates.near_duplicates, repeats.remove_repeats, sharding.shard_documents, packing.pack_documents, language.identify_languages, lambda docs: language_model.score_texts(docs, F.lit(False))])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from winroll.llm.samples import first_per_label, fold
 from winroll.llm.textbytes import text_blocks
 
-#: Labelled texts per language in the sample, the longest text among them, and how much of their bytes is used.
+#: Labelled texts per language in the sample, how many characters each gives, and how many bytes are used in all.
 SAMPLE_ROWS = 60
-SAMPLE_TEXT_BYTES = 8_000
+SAMPLE_TEXT_CHARS = 8_000
 SAMPLE_BYTES = 40_000
 #: Texts are parsed in pieces of this many symbols; a phrase ends where its piece ends.
 PIECE = 512
@@ -140,10 +140,10 @@ def fit(documents: DataFrame, folds: int = 4, held_out_fold: int = 2) -> CrossPa
     """Build the automata from labelled documents outside the held-out fold.
 
     Each language gives SAMPLE_ROWS texts at most, chosen by a hash of their ids, and SAMPLE_BYTES of them
-    are used. The number of languages bounds the table's size.
+    are used. A long text gives its beginning. The number of languages bounds the table's size.
     """
-    known = documents.select("doc_id", "text", "lang").where(fold(F.col("doc_id"), folds) != held_out_fold)
-    known = known.where(F.octet_length("text").between(1, SAMPLE_TEXT_BYTES))
+    known = documents.where(fold(F.col("doc_id"), folds) != held_out_fold).where(F.octet_length("text") > 0)
+    known = known.select("doc_id", F.substring("text", 1, SAMPLE_TEXT_CHARS).alias("text"), "lang")
     samples: dict[str, bytes] = {}
     for row in first_per_label(known, "lang", "doc_id", SAMPLE_ROWS).orderBy(F.xxhash64("doc_id"), "doc_id", "text").collect():
         samples[row["lang"]] = (samples.get(row["lang"], b"") + row["text"].encode() + b"\n")[:SAMPLE_BYTES]
