@@ -13,7 +13,8 @@ fingerprints, and each segment is filled and probed in one task:
    For single words it also sends the exact count.
 3. Each block puts the answers together and scores its texts.
 
-N-grams travel as packed arrays, in the order of their fingerprints, so the answers need no keys.
+N-grams travel as packed arrays, in the order of their fingerprints, so the answers need no keys. Texts do
+not travel at all: a block keeps its distinct words' fingerprints and the numbers of its words among them.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -37,15 +39,29 @@ BACKOFF = 64.0
 PROBES = 4
 BITS_PER_ENTRY = 10
 #: Text in a block, and text whose n-grams share a segment. There are LEAST_SEGMENTS at least, to keep all tasks busy.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 5 << 20
 SEGMENT_BYTES = 8 << 20
 LEAST_SEGMENTS = 256
 
 _START, _END = np.uint64(1), np.uint64(2)
 _ONE = np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-#: Bytes of a fingerprint that travel. The segment stands for the others.
-_SENT = 6
+#: Bits of an n-gram's fingerprint. Equal ones of different n-grams are far rarer than the filter's false hits.
+_GRAM_BITS = 48
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Compress whole numbers, all their first bytes before all their second ones."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *[_unpacked(x, kind) for x in column.to_pylist()]])
 
 
 def text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,6 +90,7 @@ def word_grams(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     grams[0] = mix(words)
     for order in range(1, ORDER):
         grams[order, 1:] = mix(grams[order - 1, :-1] * _BASE + words[1:])
+    grams >>= np.uint64(64 - _GRAM_BITS)
     grams &= ~_ONE
     grams[0] |= (place > 0).astype(np.uint64)
     return grams, place >= np.arange(ORDER)[:, None]
@@ -81,7 +98,7 @@ def word_grams(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def segment_bounds(grams: np.ndarray, segments: int) -> np.ndarray:
     """Where each segment begins and ends among sorted n-grams."""
-    return np.searchsorted((grams >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32), np.arange(segments + 1, dtype=np.uint64))
+    return np.searchsorted((grams >> np.uint64(_GRAM_BITS - 32)) * np.uint64(segments) >> np.uint64(32), np.arange(segments + 1, dtype=np.uint64))
 
 
 class CountFilter:
@@ -127,27 +144,32 @@ def level_counts(levels: np.ndarray) -> np.ndarray:
 
 
 def _text_blocks(rows: DataFrame) -> DataFrame:
-    """Gather rows in blocks, each a compressed Arrow stream under an id of its own."""
+    """Gather rows in blocks under ids of their own: their other columns as an Arrow stream, and their words."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            documents = batch.select(["doc_id", "text", "held_out"])
-            for first, _, bounds in text_blocks(batch.column("text"), BLOCK_BYTES):
+            for first, _, limits in text_blocks(batch.column("text"), BLOCK_BYTES):
+                part = batch.slice(first, len(limits) - 1)
+                words, bounds = text_words(part.column("text"))
+                distinct, back, times = np.unique(words, return_inverse=True, return_counts=True)
+                common = np.argsort(-times, kind="stable")  # frequent words get small numbers, which take less space
+                number = np.empty(len(common), np.uint32)
+                number[common] = np.arange(len(common), dtype=np.uint32)
+                documents = pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("held_out"), pa.array(np.diff(bounds))], ["doc_id", "held_out", "size"])
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, documents.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-                    writer.write_batch(documents.slice(first, len(bounds) - 1))
-                block = batch.column("row").slice(first, 1)
-                yield pa.RecordBatch.from_arrays([block, pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block", "documents"])
-
-    return rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(gather, "block long, documents binary")
-
+                    writer.write_batch(documents)
+                columns = [pa.array([x], pa.binary()) for x in (sink.getvalue().to_pybytes(), _packed(distinct[common]), _packed(number[back]))]
+                yield pa.RecordBatch.from_arrays([part.column("row").slice(0, 1), *columns], ["block", "documents", "words", "numbers"])
 
-def _documents(block: pa.Scalar) -> pa.Table:
-    return pa.ipc.open_stream(block.as_buffer()).read_all().combine_chunks()
+    return rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(gather, "block long, documents binary, words binary, numbers binary")
 
 
-def _column(documents: pa.Table, name: str) -> pa.Array:
-    return documents.column(name).combine_chunks()
+def _read_block(block: dict) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+    """A block's documents, their words and the bounds of the texts."""
+    documents = pa.ipc.open_stream(block["documents"]).read_next_batch()
+    words = _unpacked(block["words"], np.uint64)[_unpacked(block["numbers"], np.uint32)]
+    return documents, words, np.append(0, np.cumsum(np.asarray(documents.column("size"))))
 
 
 def _questions(blocks: DataFrame, segments: int) -> DataFrame:
@@ -155,11 +177,11 @@ def _questions(blocks: DataFrame, segments: int) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, packed in zip(batch.column("block"), batch.column("documents"), strict=True):
-                documents = _documents(packed)
-                words, bounds = text_words(_column(documents, "text"))
+            for k in range(batch.num_rows):
+                block = batch.slice(k, 1).to_pylist()[0]
+                documents, words, bounds = _read_block(block)
                 grams, inside = word_grams(words, bounds)
-                learned = np.repeat(~np.asarray(_column(documents, "held_out")), np.diff(bounds))
+                learned = np.repeat(~documents.column("held_out").to_numpy(zero_copy_only=False), np.diff(bounds))
                 every = np.sort(grams[inside])
                 distinct = every[np.append(True, every[1:] != every[:-1])]
                 used = np.sort(grams[inside & learned])
@@ -167,11 +189,11 @@ def _questions(blocks: DataFrame, segments: int) -> DataFrame:
                 times = np.zeros(len(distinct), np.int32)
                 times[np.searchsorted(distinct, used[new])] = np.diff(np.append(new, len(used)))
                 limits = segment_bounds(distinct, segments)
-                sent = distinct.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_SENT]
                 asked = np.flatnonzero(np.diff(limits))
                 spans = [(limits[k], limits[k + 1]) for k in asked]
-                columns = [pa.array([block.as_py()] * len(asked), pa.int64()), pa.array(asked, pa.int64())]
-                columns += [pa.array([part[a:b].tobytes() for a, b in spans], pa.binary()) for part in (sent, times)]
+                columns = [pa.array([block["block"]] * len(asked), pa.int64()), pa.array(asked, pa.int64())]
+                columns.append(pa.array([_packed(np.diff(distinct[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()))
+                columns.append(pa.array([_packed(times[a:b]) for a, b in spans], pa.binary()))
                 yield pa.RecordBatch.from_arrays(columns, ["block", "segment", "grams", "times"])
 
     return blocks.mapInArrow(ask, "block long, segment long, grams binary, times binary")
@@ -184,20 +206,19 @@ def _answers(questions: DataFrame) -> DataFrame:
     """
 
     def answer(asked: pa.Table) -> pa.Table:
-        times = np.frombuffer(b"".join(asked.column("times").to_pylist()), np.int32)
-        grams = np.zeros((len(times), 8), np.uint8)
-        grams[:, :_SENT] = np.frombuffer(b"".join(asked.column("grams").to_pylist()), np.uint8).reshape(-1, _SENT)
-        distinct, back = np.unique(grams.view("<u8").ravel(), return_inverse=True)
+        times = _joined(asked.column("times"), np.int32)
+        parts = [np.cumsum(_unpacked(steps, np.uint64)) for steps in asked.column("grams").to_pylist()]
+        distinct, back = np.unique(np.concatenate(parts), return_inverse=True)
         counts = np.bincount(back, weights=times, minlength=len(distinct)).astype(np.int64)
         levels = CountFilter(distinct, counts).levels(distinct)[back]
         word = distinct & _ONE == 1
         exact, single = counts[back], word[back]
-        ends = np.cumsum([len(x) // _SENT for x in asked.column("grams").to_pylist()]).tolist()
+        ends = np.cumsum([len(part) for part in parts]).tolist()
         spans = list(zip([0, *ends[:-1]], ends, strict=True))
         rest = [0] * (len(spans) - 1)
         totals = [(counts[word] > 0).sum(), (counts[word] == 1).sum(), counts[word].sum()]
         columns = [asked.column("block"), asked.column("segment")]
-        columns += [pa.array([levels[a:b].tobytes() for a, b in spans], pa.binary()), pa.array([exact[a:b][single[a:b]].tobytes() for a, b in spans], pa.binary())]
+        columns += [pa.array([_packed(levels[a:b]) for a, b in spans], pa.binary()), pa.array([_packed(exact[a:b][single[a:b]]) for a, b in spans], pa.binary())]
         columns += [pa.array([int(total), *rest], pa.int64()) for total in totals]
         return pa.table(columns, ["block", "segment", "levels", "seen", "kinds", "once", "tokens"])
 
@@ -240,16 +261,15 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
     def score(block: pa.Table, found: pa.Table) -> pa.Table:
-        texts = _documents(block.column("documents")[0])
-        words, bounds = text_words(_column(texts, "text"))
+        texts, words, bounds = _read_block(block.to_pylist()[0])
         grams, inside = word_grams(words, bounds)
         found = found.sort_by("segment")
-        levels = np.frombuffer(b"".join(found.column("levels").to_pylist()), np.uint8)
+        levels = _joined(found.column("levels"), np.uint8)
         distinct, back = np.unique(grams[inside], return_inverse=True)
         counts = np.zeros(grams.shape)
         counts[inside] = level_counts(levels)[back]
         exact = np.zeros(len(distinct), np.int64)
-        exact[distinct & _ONE == 1] = np.frombuffer(b"".join(found.column("seen").to_pylist()), np.int64)
+        exact[distinct & _ONE == 1] = _joined(found.column("seen"), np.int64)
         seen = exact[back[: len(words)]]
         predicted = inside[1]
         chance = word_chances(counts, inside, seen > 0, tokens, once)
@@ -257,7 +277,7 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
         n_tokens, n_known = np.diff(bounds) - 1, np.bincount(text, weights=seen[predicted] > 0).astype(np.int64)
         base = np.bincount(text, weights=np.log10(seen[predicted] + 1)) - n_tokens * math.log10(tokens + kinds + 1)
         model = np.bincount(text, weights=np.log10(chance[predicted]))
-        columns = [_column(texts, "doc_id").cast(id_type), _column(texts, "held_out"), n_tokens, n_known, np.full(len(n_tokens), tokens), base, model]
+        columns = [texts.column("doc_id").cast(id_type), texts.column("held_out"), n_tokens, n_known, np.full(len(n_tokens), tokens), base, model]
         return pa.table([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names)
 
     schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
