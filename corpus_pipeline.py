@@ -25,7 +25,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reject documents in no recognisable language, and set `lang` to the language found."""
+    """Set `lang` to the learned language that fits best, and reject documents without any letter.
+
+    Text in a language that was not learned gets the nearest one. With no language learned, all documents go.
+    """
     guess = language.guesser(docs, language.fit(docs))
     guessed = docs.select(*[guess(F.col("text"))["lang_pred"].alias("lang") if c == "lang" else c for c in docs.columns])
     return guessed.where(F.col("lang") != language.UNDETERMINED)
