@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from winroll.llm import bpe, exact_search, language, language_model, near_duplicates, near_search, packing, quality, repeats, samples, sharding
+from winroll.llm import bpe, exact_search, language, language_model, lines, near_duplicates, near_search, packing, quality, repeats, samples, sharding
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,3 +66,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probabilities of all documents under a model of six sevenths of them."""
     documents = _table(spark, data_dir, "documents")
     return language_model.score_texts(documents, held_out=samples.fold(F.col("doc_id"), 7) == 2)
+
+
+def documents_without_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without lines of 40 characters and more that five documents share."""
+    cut = lines.drop_common_lines(_table(spark, data_dir, "documents"), least_length=40, least_documents=5)
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
