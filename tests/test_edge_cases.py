@@ -157,12 +157,12 @@ def test_retry_after_crash_before_commit_writes_no_duplicates(spark, tmp_path, m
     monkeypatch.setattr(jobs, "commit_checkpoint", crash)
     with pytest.raises(RuntimeError):
         job.run(spark, NOW)
-    written = sorted(map(tuple, job.read_results(spark).collect()))
-    assert len(written) == 2
+    assert list((tmp_path / "results").rglob("*.parquet"))
+    assert job.read_results(spark).count() == 0  # readers see nothing of a run that is not committed
     monkeypatch.undo()
     retry = job.run(spark, NOW)
     assert retry.anchor_us == to_micros(T0)
-    assert sorted(map(tuple, job.read_results(spark).collect())) == written
+    assert sorted(d["outletId"] for d in job.read_results(spark).collect()) == ["o1", "o2"]
 
 
 def _files(path) -> dict:
@@ -199,7 +199,7 @@ def test_backfill_repeated_after_a_crash_leaves_each_document_once(spark, tmp_pa
     monkeypatch.setattr(tables, "ThreadPoolExecutor", crash)
     with pytest.raises(RuntimeError):
         job.backfill(spark, T0, T0 + 30 * MIN)
-    assert set(map(str, before)) == {str(tuple(d)) for d in job.read_results(spark).collect()}
+    assert sorted(map(tuple, job.read_results(spark).collect())) == before
     monkeypatch.undo()
     job.backfill(spark, T0, T0 + 30 * MIN)
     assert sorted(map(tuple, job.read_results(spark).collect())) == before

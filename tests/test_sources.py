@@ -51,6 +51,18 @@ def test_field_presence(spark):
     assert "x7" not in got
 
 
+def test_field_presence_counts_repeated_keys_once(spark):
+    # Lines made up for the test.
+    docs = ['{"a":1,"a":2,"b":null,"b":null}', '{"a":null,"a":3}', "{'a':1}", '{"a":1} {"a":2}', "[]", None]
+    got = field_presence(spark.createDataFrame([(d,) for d in docs], "doc string")).collect()
+    assert sorted(map(tuple, got)) == [("a", 2, 2), ("b", 1, 0)]
+
+
+def test_json_with_single_quotes_is_quarantined(spark):
+    rows, quarantine = load_json_export(spark.createDataFrame([(1, "f", "{'_id':'x'}")], "line_no long, file_name string, doc string"))
+    assert rows.count() == 0 and quarantine.count() == 1
+
+
 def test_validation_reasons(spark):
     codes = spark.createDataFrame(
         [("channel", "ECOM"), ("currency", "INR"), ("country", "IN"), ("shopper_type", "NEW")],
@@ -184,6 +196,56 @@ def test_purge_keeps_columns_of_some_files_only_and_rows_of_later_days(spark, tm
     assert {(r["_id"], r["cic"], r["note"]) for r in left.collect()} == {("b", None, None), ("c", "SE", None), ("d", None, "x")}
 
 
+def test_purge_keeps_a_row_without_a_time_in_an_expired_folder(spark, tmp_path):
+    path = str(tmp_path / "source")
+    rows = spark.sql("SELECT 'a' AS _id, timestamp'2025-03-01 22:00:00Z' AS _ts UNION ALL SELECT 'b', NULL")
+    rows.write.parquet(f"{path}/event_day=2025-03-01")
+    assert purge_expired(spark, path, to_micros("2025-03-15T23:00:00Z"))
+    assert [tuple(r) for r in spark.read.parquet(path).select("_id", "_ts").collect()] == [("b", None)]
+
+
+def _during_the_purge(spark, monkeypatch, action):
+    """Call `action` once the purge has stored the rows that stay, before it empties their old folder."""
+    create, waiting = type(spark).createDataFrame, [action]
+
+    def interrupted(self, *args, **kwargs):
+        if waiting:
+            waiting.pop()()
+        return create(self, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark), "createDataFrame", interrupted)
+
+
+BOUNDARY_DAY = "SELECT 'a' AS _id, timestamp'2025-03-15 22:00:00Z' AS _ts UNION ALL SELECT 'b', timestamp'2025-03-15 23:30:00Z'"
+
+
+def test_purge_that_crashes_loses_nothing_and_the_next_one_repeats_nothing(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "source")
+    store_by_event_day(spark.sql(BOUNDARY_DAY), path)
+
+    def crash():
+        raise RuntimeError("crash between the two writes")
+
+    _during_the_purge(spark, monkeypatch, crash)
+    with pytest.raises(RuntimeError):
+        purge_expired(spark, path, to_micros("2025-03-15T23:00:00Z"))
+    assert {r["_id"] for r in spark.read.parquet(path).collect()} == {"a", "b"}
+    monkeypatch.undo()
+    for cutoff, left in (("2025-03-15T23:10:00Z", ["b"]), ("2025-03-15T23:20:00Z", ["b"]), ("2025-03-16T01:00:00Z", [])):
+        purge_expired(spark, path, to_micros(cutoff))
+        assert [r["_id"] for r in spark.read.parquet(path).collect()] == left
+
+
+def test_batch_that_arrives_during_a_purge_is_kept(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "source")
+    store_by_event_day(spark.sql(BOUNDARY_DAY), path)
+    late = spark.sql("SELECT 'c' AS _id, timestamp'2025-03-15 23:40:00Z' AS _ts UNION ALL SELECT 'd', NULL")
+    _during_the_purge(spark, monkeypatch, lambda: store_by_event_day(late, path, batch="late1"))
+    purge_expired(spark, path, to_micros("2025-03-15T23:00:00Z"))
+    store_by_event_day(late, path, batch="late1")  # delivered again, it replaces itself
+    assert sorted(r["_id"] for r in spark.read.parquet(path).collect()) == ["b", "c", "d"]
+
+
 def test_purge_of_json_lines_keeps_every_field(spark, tmp_path):
     # Documents made up for the test.
     day = tmp_path / "source" / "event_day=2025-03-15"
@@ -191,7 +253,7 @@ def test_purge_of_json_lines_keeps_every_field(spark, tmp_path):
     kept = '{"_id":"b","_ts":"2025-03-15T23:30:00.000Z","note":"kept","meta":{"k":[1,2]}}'
     (day / "a.json").write_text('{"_id":"a","_ts":"2025-03-15T22:00:00.000Z"}\n' + kept + "\n")
     assert purge_expired(spark, str(tmp_path / "source"), to_micros("2025-03-15T23:00:00Z"), fmt="json")
-    assert [r[0] for r in spark.read.text(str(day)).collect()] == [kept]
+    assert [r[0] for r in spark.read.text(str(tmp_path / "source")).collect()] == [kept]
 
 
 def test_lines_that_are_more_than_one_object_are_quarantined(spark):

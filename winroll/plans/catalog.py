@@ -1,8 +1,8 @@
 """Ready-made queries over a folder of transaction tables.
 
 Every function takes ``(spark, data_dir)`` and reads the Parquet tables in
-``data_dir``: ``txn_docs`` (stored transaction documents), ``txn_json``
-(exported JSON lines), ``aggregated_docs`` (documents written by earlier
+``data_dir``: ``txn_docs`` (stored transaction documents), ``txn_feed`` (documents
+with their time of receipt), ``txn_json`` (exported JSON lines), ``aggregated_docs`` (documents written by earlier
 runs), ``job_checkpoints`` (the run log) and ``code_lists`` (allowed codes).
 Parameters such as the clock are keyword arguments with the values of the
 standard report. Queries that write (jobs, purges, commits) work on copies
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from winroll.functions.instants import DAY, HOUR, cold_start_anchor, iso_instant, to_micros, utc_date
 from winroll.functions.items import count_item
 from winroll.functions.labels import combination_label, tagged_values
-from winroll.operators import audits, combinations, facets, validation, windows
+from winroll.operators import audits, baselines, combinations, corrections, facets, history, validation, windows
 from winroll.operators.windows import HALF_HOUR, ClosedWindows
 from winroll.plans.jobs import RollupJob
 from winroll.sources import documents, runlog
@@ -28,11 +28,12 @@ from winroll.sources.tables import (
     copy_table,
     new_work_dir,
     purge_expired,
-    read_windows,
-    replace_windows,
+    read_committed,
+    replace_documents,
     store_by_event_day,
+    store_export,
     with_window_columns,
-    write_run,
+    write_partitions,
 )
 
 # Clock of the standard report, and the instants its queries use.
@@ -116,6 +117,42 @@ def incremental_catchup(
     return job.read_results(spark)
 
 
+def json_rollup_job(spark: SparkSession, data_dir: str, now: str = NOW) -> DataFrame:
+    """One incremental run from exported JSON documents to documents in JSON Lines; what it wrote.
+
+    The export is first taken into a source stored by event day, each document as its own text, while lines
+    that are not one JSON object go to a quarantine table. The job reads, writes and purges with the same
+    options as the intake.
+    """
+    work = new_work_dir(spark, "json-job")
+    options = {"compression": "gzip"}
+    lines = spark.read.parquet(f"{data_dir}/txn_json.parquet")
+    store_export(lines, f"{work}/source", f"{work}/quarantine", options)
+    copy_table(checkpoints(spark, data_dir), f"{work}/run_log")
+    job = RollupJob(
+        f"{work}/source", f"{work}/results", f"{work}/run_log",
+        source_format="json", source_options=options, results_format="json", results_options=options,
+    )
+    result = job.run(spark, now)
+    return job.read_results(spark, result.anchor_us, result.end_us - job.width_us)
+
+
+def late_arrival_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected documents of all windows that got transactions after the nightly run had written them.
+
+    The result table starts as those runs left it: each window counted from what had been received by the
+    first midnight after its end. The corrections replace its outdated documents.
+    """
+    work = new_work_dir(spark, "corrections")
+    feed = spark.read.parquet(f"{data_dir}/txn_feed.parquet")
+    store_by_event_day(feed.drop("seq"), f"{work}/source")
+    job = RollupJob(f"{work}/source", f"{work}/results", f"{work}/run_log")
+    windowed = windows.assign_windows(field_mapping(feed, keep=["received"]))
+    in_time = windowed.where(F.col("received") < corrections.written_at("window_end"))
+    replace_documents(spark, job.documents(in_time), job.results_path)
+    return job.correct_late_arrivals(spark)
+
+
 def range_backfill(
     spark: SparkSession, data_dir: str, start: str = BACKFILL_RANGE[0], end: str = BACKFILL_RANGE[1]
 ) -> DataFrame:
@@ -127,15 +164,23 @@ def range_backfill(
     work = new_work_dir(spark, "backfill")
     stored = spark.read.parquet(f"{data_dir}/aggregated_docs.parquet").where(F.col("filters").isNotNull())
     stored = with_window_columns(stored.select("outletId", "startTime", "endTime", "filters"))
-    write_run(stored, f"{work}/results", "stored")
+    replace_documents(spark, stored, f"{work}/results")
     job = RollupJob(f"{data_dir}/txn_docs.parquet", f"{work}/results", f"{work}/run_log")
     job.backfill(spark, start, end)
     start_us, last_us = to_micros(start), to_micros(end) - HALF_HOUR
-    rewritten = read_windows(spark, f"{work}/results", start_us, last_us, stored.schema)
+    rewritten = read_committed(spark, f"{work}/results", stored.schema, None, start_us, last_us)
     on_grid = F.pmod(F.col(WINDOW_US), F.lit(HALF_HOUR)) == 0
     return rewritten.where(on_grid).select("outletId", "startTime", "endTime", "filters")
 
 
+def daily_facet_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored half-hour facet documents condensed to daily histograms, written as a table by day and read back."""
+    work = new_work_dir(spark, "facet-history")
+    daily = history.daily_facets(spark.read.parquet(f"{data_dir}/aggregated_docs.parquet"))
+    write_partitions(daily, f"{work}/daily", ["day"])
+    return spark.read.schema(daily.schema).parquet(f"{work}/daily").select(daily.columns)
+
+
 def document_append(spark: SparkSession, data_dir: str, now: str = NOW, fmt: str = "json") -> DataFrame:
     """Facet documents of the pending windows written to a document table (JSON Lines), read back.
 
@@ -148,8 +193,8 @@ def document_append(spark: SparkSession, data_dir: str, now: str = NOW, fmt: str
     docs = with_window_columns(facets.facet_rollup(pending_rows(spark, data_dir, now)))
     path = f"{work}/documents"
     last_start = pending.end_us - pending.width_us
-    replace_windows(spark, docs, path, pending.anchor_us, last_start, fmt)
-    stored = read_windows(spark, path, pending.anchor_us, last_start, docs.schema, fmt)
+    replace_documents(spark, docs, path, (pending.anchor_us, last_start), fmt)
+    stored = read_committed(spark, path, docs.schema, None, pending.anchor_us, last_start, fmt)
     return stored.select("outletId", "startTime", "endTime", "paymentTransactions")
 
 
@@ -342,6 +387,11 @@ def dominant_combination(spark: SparkSession, data_dir: str, now: str = NOW) ->
     return combinations.dominant_combination(pending_rows(spark, data_dir, now))
 
 
+def outlet_traffic_baseline(spark: SparkSession, data_dir: str, now: str = NOW) -> DataFrame:
+    """Per closed window since the checkpoint and outlet, its transactions and the mean of the week before at that time."""
+    return baselines.traffic_baseline(transactions(spark, data_dir), pending_windows(spark, data_dir, now))
+
+
 def latest_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run-log record a run resumes from (latest ``endTime``)."""
     return runlog.latest_checkpoint(checkpoints(spark, data_dir))

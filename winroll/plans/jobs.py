@@ -12,7 +12,8 @@ One run of :class:`RollupJob`:
    run's anchor. Earlier runs' files are never touched, and a retry after a
    crash has the same anchor, so it replaces what the failed attempt left;
 4. commits the end of the last closed window to the run log, also when no
-   window held rows, and only after the documents are written;
+   window held rows, and only after the documents are written. Only then do
+   readers see them (:meth:`RollupJob.read_results`);
 5. purges source rows at or before the start of the last window holding rows
    minus the retention; rows without a time are never purged, and nothing is
    purged when no window held rows.
@@ -27,22 +28,25 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from winroll.functions.instants import DAY, HOUR, to_micros
+from winroll.functions.instants import DAY, HOUR, instant, micros, to_micros
 from winroll.operators.audits import last_active_window_us
 from winroll.operators.combinations import combination_documents
+from winroll.operators.corrections import corrected_documents, written_at
 from winroll.operators.facets import facet_rollup
-from winroll.operators.windows import HALF_HOUR, ClosedWindows, assign_windows
+from winroll.operators.windows import HALF_HOUR, ClosedWindows, assign_windows, window_starts
 from winroll.sources.documents import read_documents
 from winroll.sources.runlog import commit_checkpoint, latest_end_micros, new_checkpoint_id, read_run_log
-from winroll.sources.schema import TRANSACTION_SCHEMA, field_mapping
+from winroll.sources.schema import STORED_SCHEMA, TRANSACTION_SCHEMA, field_mapping
 from winroll.sources.tables import (
     EVENT_DAY,
+    RUN,
     event_day_range,
-    path_exists,
     purge_expired,
-    read_windows,
-    replace_windows,
+    read_committed,
+    replace_documents,
     with_window_columns,
     write_run,
 )
@@ -109,15 +113,17 @@ class RollupJob:
     def read_results(
         self, spark: SparkSession, first_us: int | None = None, last_start_us: int | None = None
     ) -> DataFrame:
-        """Stored documents, optionally only windows starting in ``[first, last_start]``."""
-        columns = DOCUMENT_COLUMNS[self.kind]
-        schema = self.document_schema(spark)
-        if not path_exists(spark, self.results_path):
-            return spark.createDataFrame([], schema).select(columns)
-        stored = read_windows(
-            spark, self.results_path, first_us, last_start_us, schema, self.results_format, self.results_options
+        """Documents of committed runs, optionally only windows starting in ``[first, last_start]``.
+
+        What a run in progress or a failed attempt has written does not show.
+        """
+        stored = read_committed(
+            spark, self.results_path, self.document_schema(spark), self._committed_end(spark), first_us, last_start_us, self.results_format, self.results_options
         )
-        return stored.select(columns)
+        return stored.select(DOCUMENT_COLUMNS[self.kind])
+
+    def _committed_end(self, spark: SparkSession) -> int | None:
+        return latest_end_micros(read_run_log(spark, self.run_log_path))
 
     def document_schema(self, spark: SparkSession):
         """Schema of stored documents, window columns included."""
@@ -177,13 +183,45 @@ class RollupJob:
             self.transactions(spark, start_us, end_us), "ts", origin, self.width_us, self.closed, start_us, end_us
         )
         last_start_us = end_us - self.width_us
-        replace_windows(
+        replace_documents(
             spark,
             self.documents(windowed),
             self.results_path,
-            start_us,
-            last_start_us,
+            (start_us, last_start_us),
             self.results_format,
             self.results_options,
+            self._committed_end(spark),
         )
         return self.read_results(spark, start_us, last_start_us)
+
+    def correct_late_arrivals(
+        self, spark: SparkSession, since: int | str | None = None, received: str = "received", every_us: int = DAY, origin: int | str = 0
+    ) -> DataFrame:
+        """Recount the documents of windows that got rows after a run had written them, and return the new ones.
+
+        The source tells in its column ``received`` when it took each row in, and runs write every
+        ``every_us`` (see :func:`winroll.operators.corrections.written_at`). With ``since`` only rows received
+        from then on call for a correction, so each night corrects what the day brought. The new documents
+        take the place of those of the same window and outlet. All others and the run log stay as they are.
+        """
+        since_us = None if since is None else to_micros(since)
+        schema = T.StructType([*STORED_SCHEMA.fields, T.StructField(received, T.TimestampType())])
+        raw = read_documents(spark, self.source_path, self.source_format, self.source_options, schema)
+        end = F.element_at(window_starts(micros("_ts"), to_micros(origin), self.width_us, self.closed), 1) + F.lit(self.width_us)
+        late = raw.where(F.col(received) >= written_at(instant(end), every_us))  # the earliest window of each row
+        if since_us is not None:
+            late = late.where(F.col(received) >= instant(since_us))
+        first_us, last_us = late.agg(F.min(micros("_ts")), F.max(micros("_ts"))).first()
+        if first_us is None:
+            return spark.createDataFrame([], self.document_schema(spark)).select(DOCUMENT_COLUMNS[self.kind])
+        # All rows of the windows that hold a late one lie within a window's width of it.
+        first_us, last_us = first_us - self.width_us, last_us + self.width_us
+        nearby = raw.where(F.col("_ts").between(instant(first_us), instant(last_us)))
+        rows = field_mapping(event_day_range(nearby, first_us, last_us), keep=[received])
+        windowed = assign_windows(rows, "ts", origin, self.width_us, self.closed)
+        docs = corrected_documents(windowed, received, every_us, None if since_us is None else instant(since_us), self.kind, self.null_keys)
+        run = replace_documents(
+            spark, with_window_columns(docs), self.results_path, None, self.results_format, self.results_options, self._committed_end(spark)
+        )
+        written = spark.read.options(**dict(self.results_options)).schema(self.document_schema(spark)).format(self.results_format)
+        return written.load(f"{self.results_path}/{RUN}={run}").select(DOCUMENT_COLUMNS[self.kind])

@@ -38,7 +38,17 @@ def read_documents(
     database collection). Fields missing from the source read as nulls. Pass
     ``schema=None`` to let the source infer one instead (then conform the
     result with :func:`winroll.sources.schema.field_mapping`).
+
+    JSON Lines (``fmt="json"``) are read like exports (:func:`parse_export_lines`): the event time may come in
+    each of their shapes, and lines that are not one JSON object give rows of nulls.
     """
+    if fmt == "json" and schema is not None:
+        lines = spark.read.options(**dict(options or {})).text(path)
+        texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+        found = lines.withColumn("_doc", F.when(is_json_object(F.col("value")), F.from_json("value", texts)))
+        times = {f.name: json_line_time(F.col("value"), f.name, options) for f in schema.fields if isinstance(f.dataType, T.TimestampType)}
+        fields = [times.get(f.name, F.col("_doc")[f.name].cast(f.dataType)).alias(f.name) for f in schema.fields]
+        return found.select(*fields, *[c for c in lines.columns if c != "value"])
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
@@ -92,10 +102,18 @@ _DATE_SCHEMA = T.StructType([T.StructField("$date", T.StringType())])
 _LONG_SCHEMA = T.StructType([T.StructField("$numberLong", T.StringType())])
 
 
+_STRICT = {"allowSingleQuotes": "false"}
+
+
+def _alone(doc: Column) -> Column:
+    """True when nothing follows the first JSON value of the text."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), doc, F.lit("]"))) == 1, F.lit(False))
+
+
 def is_json_object(doc: Column) -> Column:
     """True when the text is one well-formed JSON object and nothing else."""
-    alone = F.json_array_length(F.concat(F.lit("["), doc, F.lit("]"))) == 1
-    return F.json_object_keys(doc).isNotNull() & F.coalesce(alone, F.lit(False))
+    broken = F.from_json(doc, "_corrupt_record string", _STRICT)["_corrupt_record"]
+    return F.coalesce(doc.rlike(r"^[ \t\r\n]*\{") & broken.isNull(), F.lit(False)) & _alone(doc)
 
 
 def export_time(raw: Column) -> Column:
@@ -111,6 +129,19 @@ def export_time(raw: Column) -> Column:
     )
 
 
+def json_line_time(line: Column, field: str = "_ts", options: Mapping[str, str] | None = None) -> Column:
+    """Event time in ``field`` of a document given as JSON text, or null; for reads and purges alike.
+
+    The shapes are those of :func:`export_time`. With a ``timestampFormat`` in ``options``, text in that format counts too.
+    """
+    doc = F.from_json(line, T.StructType([T.StructField(field, T.StringType())]))
+    time = export_time(doc[field])
+    if "timestampFormat" in (options or {}):
+        typed = F.from_json(line, T.StructType([T.StructField(field, T.TimestampType())]), {"timestampFormat": options["timestampFormat"]})
+        time = F.coalesce(time, typed[field])
+    return F.when(is_json_object(line), time)
+
+
 def parse_export_lines(lines: DataFrame, doc_col: str = "doc") -> DataFrame:
     """Split export lines into typed rows and quarantined lines.
 
@@ -169,7 +200,9 @@ def field_presence(lines: DataFrame, doc_col: str = "doc") -> DataFrame:
 
     Keys are case-sensitive; a key repeated inside one document counts once.
     """
-    doc = F.col(doc_col)
-    values = F.from_json(doc, T.MapType(T.StringType(), T.StringType()))
-    keyed = lines.where(is_json_object(doc)).select(F.explode(values).alias("field", "value"))
+    values = F.from_json(doc_col, T.MapType(T.StringType(), T.StringType()), _STRICT)  # null for anything but an object
+    keys = F.array_distinct(F.map_keys("_values"))
+    repeated = F.transform(keys, lambda key: F.struct(key.alias("key"), F.get(F.array_compact(F.transform(F.map_entries("_values"), lambda e: F.when(e["key"] == key, e["value"]))), F.lit(0)).alias("value")))
+    fields = F.when(F.size(keys) < F.size("_values"), repeated).otherwise(F.map_entries("_values"))
+    keyed = lines.where(_alone(F.col(doc_col))).select(values.alias("_values")).select(F.inline(fields).alias("field", "value"))
     return keyed.groupBy("field").agg(F.count(F.lit(1)).alias("present"), F.count("value").alias("non_null"))

@@ -8,7 +8,7 @@ collection never fails analysis and never depends on schema inference.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,11 +74,16 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([column(field) for field in schema.fields])
 
 
-def field_mapping(df: DataFrame, mapping: Mapping[str, str] = STORED_TO_LOGICAL) -> DataFrame:
-    """Rename stored abbreviations to logical names and keep only the mapped fields.
+def field_mapping(df: DataFrame, mapping: Mapping[str, str] = STORED_TO_LOGICAL, keep: Sequence[str] = ()) -> DataFrame:
+    """Rename stored abbreviations to logical names and keep only the mapped fields and the columns in ``keep``.
 
     Absent stored fields become typed nulls, so the result always has the
-    logical transaction schema.
+    logical transaction schema first.
     """
-    stored = conform(df, STORED_SCHEMA)
-    return stored.select([F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()])
+    present = set(df.columns)
+    types = {f.name: f.dataType for f in STORED_SCHEMA.fields}
+
+    def column(source: str) -> Column:
+        return (F.col(f"`{source}`") if source in present else F.lit(None)).cast(types[source])
+
+    return df.select([column(source).alias(name) for source, name in mapping.items()] + [F.col(f"`{c}`") for c in keep])

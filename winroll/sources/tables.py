@@ -14,11 +14,12 @@ import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from winroll.functions.instants import DAY, instant, micros, micros_to_iso, utc_date, utc_text_time
+from winroll.sources.documents import is_json_object, json_line_time
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -95,22 +96,53 @@ def write_partitions(
     )
 
 
-# Partition column of a transaction table stored by event day: the UTC date
-# of the event time as yyyy-MM-dd text (rows without a time get the null
-# partition and are never purged).
+# Partition column of a transaction table stored by event day: the UTC date of
+# the event time as yyyy-MM-dd text. A later batch or a purge adds a suffix, so
+# that it has folders of its own; they sort with their day. Rows without a time
+# get the null partition and are never purged.
 EVENT_DAY = "event_day"
 
 
-def store_by_event_day(df: DataFrame, path: str, ts_col: str = "_ts", fmt: str = "parquet") -> None:
-    """Write transactions as a new table partitioned by the UTC day of ``ts_col``.
+def store_by_event_day(
+    df: DataFrame, path: str, ts_col: str | None = "_ts", fmt: str = "parquet", batch: str | None = None,
+    time: Column | None = None, options: Mapping[str, str] | None = None,
+) -> None:
+    """Write transactions partitioned by the UTC day of ``ts_col`` (or of the expression ``time``).
+
+    Without ``batch`` this creates a new table. With one (letters and digits) it adds rows to a table, in
+    folders of that batch alone: the same batch written again replaces its rows, and a purge that runs
+    meanwhile cannot touch them.
 
     Rows are range-partitioned by time first, so each task writes a few
     consecutive days and a busy day is split across tasks. Rows of one time,
     or without any, are spread by their other values.
     """
-    dated = df.withColumn(EVENT_DAY, utc_date(ts_col).cast("string"))
-    spread = dated.repartitionByRange(F.col(ts_col), F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
-    spread.write.partitionBy(EVENT_DAY).format(fmt).save(path)
+    at = F.col(ts_col) if time is None else time
+    day = utc_date(at).cast("string")
+    spread = df.repartitionByRange(at, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+    dated = spread.withColumn(EVENT_DAY, day if batch is None else F.concat(day, F.lit(f"-{batch}")))
+    if batch is not None:  # rows without a time have no day that could tell batches apart
+        dated = dated.withColumn(EVENT_DAY, F.coalesce(EVENT_DAY, F.lit(f"none-{batch}")))
+    writer = dated.write.options(**dict(options or {})).partitionBy(EVENT_DAY).format(fmt)
+    if batch is not None:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.save(path)
+
+
+def store_export(
+    lines: DataFrame, path: str, quarantine_path: str, options: Mapping[str, str] | None = None, doc_col: str = "doc", batch: str | None = None
+) -> None:
+    """Take exported documents into a JSON Lines source stored by event day; other lines go to a quarantine table.
+
+    Each document is stored as its own text, so it keeps every field, unknown ones too. Lines that are not one
+    JSON object are written with all their columns. ``batch`` adds to an existing source (see
+    :func:`store_by_event_day`). ``options`` are the writer's.
+    """
+    sound = is_json_object(F.col(doc_col))
+    docs = lines.where(sound).select(F.translate(doc_col, "\r\n", "  ").alias("value"))  # line breaks between tokens would end the line
+    store_by_event_day(docs, path, fmt="text", batch=batch, time=json_line_time(F.col("value"), "_ts", options), options=options)
+    rejected = lines.where(~sound).write.mode("overwrite" if batch is None else "append")
+    rejected.options(**dict(options or {})).parquet(quarantine_path)
 
 
 def event_day_range(df: DataFrame, first_us: int | None, last_us: int | None) -> DataFrame:
@@ -121,10 +153,16 @@ def event_day_range(df: DataFrame, first_us: int | None, last_us: int | None) ->
     if first_us is not None:
         df = df.where(day >= F.lit(day_text(first_us)))
     if last_us is not None:
-        df = df.where(day <= F.lit(day_text(last_us)))
+        df = df.where(day < F.lit(day_text(last_us + DAY)))
     return df
 
 
+def _successor(folder: str) -> str:
+    """The folder that takes the rows a purge keeps of ``folder``: 2025-03-15, 2025-03-15~1, 2025-03-15~2 ..."""
+    name, mark, number = folder.rpartition("~")
+    return f"{name}~{int(number) + 1}" if mark else f"{folder}~1"
+
+
 def purge_expired(
     spark: SparkSession,
     path: str,
@@ -136,46 +174,52 @@ def purge_expired(
 ) -> bool:
     """Delete rows with ``ts_col <= cutoff`` from a table stored by event day; rows without a time stay.
 
-    Only expired days are touched: days before the cutoff's day are
-    overwritten empty, and the cutoff's own day is rewritten with its
-    remaining rows. Rows that arrive meanwhile for later days are safe, and
-    every stored column or JSON field stays, also those found in only some
-    files. Returns whether anything was deleted. A table that is not stored by
-    event day (see :func:`store_by_event_day`), or in another format than
-    Parquet or JSON Lines, cannot be purged without rewriting it whole and is
-    refused.
+    Only folders of expired days that hold an expired row are touched. One that holds nothing else is
+    emptied without being read again. Otherwise the rows that stay are first written to a new folder (see
+    :func:`_successor`), and only then is the old one emptied. So a crash at any point loses nothing. If
+    it leaves rows in both folders, the next purge takes the old one for true and writes the new one again.
+    Batches added meanwhile have folders of their own (see :func:`store_by_event_day`) and are safe.
+
+    Every stored column or JSON field stays, also those found in only some files. Returns whether anything
+    was deleted. A table that is not stored by event day, or in another format than Parquet or JSON Lines,
+    cannot be purged without rewriting it whole and is refused. ``options`` are used by every read and write.
     """
     if fmt not in ("parquet", "json"):
         raise ValueError(f"cannot purge a source in format {fmt!r}")
+    options = dict(options or {})
+    text = fmt == "json"  # handled as text, which keeps every field
+
+    def table(folder: str, merge: bool = False) -> DataFrame:
+        reader = spark.read.options(**options)
+        return reader.text(folder) if text else (reader.option("mergeSchema", "true") if merge else reader.schema(times)).parquet(folder)
+
     times = T.StructType([T.StructField(ts_col, T.TimestampType())])
-    table = spark.read.options(**dict(options or {})).schema(times).format(fmt).load(path)
-    if EVENT_DAY not in table.columns:
+    time = json_line_time(F.col("value"), ts_col, options) if text else F.col(ts_col)
+    rows = table(path)
+    if EVENT_DAY not in rows.columns:
         raise ValueError(f"cannot purge {path}: it is not stored by event day")
-    day = F.col(EVENT_DAY).cast("string")
-    cutoff, cutoff_day = instant(cutoff_us), day_text(cutoff_us)
-    # The partition filter keeps later days out of the scan. One value per expired day.
-    expired = table.where(day <= F.lit(cutoff_day)).where(F.col(ts_col) <= cutoff)
-    days = sorted(r[0] for r in expired.select(day).distinct().collect())
-
-    def purge_day(expired_day: str) -> None:
-        target = f"{path}/{EVENT_DAY}={expired_day}"
-        if fmt == "json":  # as text, which keeps every field
-            stored = spark.read.text(target)
-            time = F.from_json("value", times, dict(options or {}))[ts_col]
-        else:
-            stored = spark.read.option("mergeSchema", "true").parquet(target)
-            time = F.col(ts_col)
-        kept = stored.where(F.lit(False) if expired_day < cutoff_day else (time > cutoff) | time.isNull())
-        staging = new_work_dir(spark, "purge")
-        kept.write.parquet(staging)
-        remaining = spark.read.schema(kept.schema).parquet(staging)
-        remaining.write.mode("overwrite").format("text" if fmt == "json" else fmt).save(target)
-        remove_own_dir(spark, staging)
-
-    # Days are independent partitions; their rewrites run as concurrent Spark jobs.
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel_jobs, len(days)))) as pool:
-        list(pool.map(purge_day, days))
-    return bool(days)
+    # The partition filter keeps later days out of the scan. A row of figures per folder of an expired day.
+    folder, expired = F.col(EVENT_DAY).cast("string"), time <= instant(cutoff_us)
+    figures = event_day_range(rows, None, cutoff_us).groupBy(folder.alias("folder")).agg(F.count(F.lit(1)), F.count_if(expired))
+    held = {name: (total, gone) for name, total, gone in figures.collect()}
+    leftovers = {_successor(name) for name in held} & held.keys()
+
+    def purge_folder(name: str) -> None:
+        total, gone = held[name]
+        source = f"{path}/{EVENT_DAY}={name}"
+        stored = table(source, merge=True)
+        if gone < total or _successor(name) in leftovers:
+            kept = stored.where(~F.coalesce(expired, F.lit(False)))
+            writer = kept.write.options(**options).mode("overwrite")
+            writer.format("text" if text else fmt).save(f"{path}/{EVENT_DAY}={_successor(name)}")
+        nothing = spark.createDataFrame([], stored.schema)
+        nothing.write.options(**options).mode("overwrite").format("text" if text else fmt).save(source)
+
+    due = [name for name, (_, gone) in held.items() if name not in leftovers and (gone or _successor(name) in leftovers)]
+    # Folders are independent; they are purged by concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_jobs, len(due)))) as pool:
+        list(pool.map(purge_folder, due))
+    return bool(due)
 
 
 # Columns of a window-partitioned document table: the window start in epoch
@@ -241,48 +285,105 @@ def write_run(
 
     ``docs`` must carry the window columns. Files of other runs are not
     touched. Writing the same run again replaces whatever an earlier attempt
-    left, so a retry after a crash neither loses nor repeats documents.
+    left, so a retry after a crash neither loses nor repeats documents. The
+    documents count once the run is committed (see :func:`committed`).
     """
     writer = docs.hint("rebalance", F.col(WINDOW_DAY), F.col(WINDOW_US)).write.options(**dict(options or {}))
     writer = writer.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(WINDOW_DAY)
     writer.format(fmt).save(f"{path}/{RUN}={run}")
 
 
-def replace_windows(
+def _replacements_path(path: str) -> str:
+    return f"{path}/_replacements"  # readers of the table skip names that begin with an underscore
+
+
+REPLACEMENT_SCHEMA = "run string, replaced_run string, window_day string"
+
+
+def committed(spark: SparkSession, stored: DataFrame, path: str, end_us: int | None) -> DataFrame:
+    """Documents of the table at ``path`` that count: those of committed runs that nothing has replaced.
+
+    A job's run is named for its anchor and counts once the run log's latest ``endTime`` (``end_us``) lies
+    behind it. Other runs count from the moment the table's list of replacements names them, and the
+    folders that they replace stop counting at the same moment. Both follow from partition columns alone.
+    The list has one row per replaced folder, like the listing of the table that Spark itself holds.
+    """
+    replacements = []
+    if path_exists(spark, _replacements_path(path)):
+        replacements = spark.read.schema(REPLACEMENT_SCHEMA).parquet(_replacements_path(path)).distinct().collect()
+    run, day = F.col(RUN).cast("string"), F.col(WINDOW_DAY).cast("string")
+    counts = run.isin(sorted({r["run"] for r in replacements}))
+    if end_us is not None:
+        counts = counts | F.coalesce(run.try_cast("long") < F.lit(end_us), F.lit(False))
+    replaced = sorted({f"{r['replaced_run']}/{r['window_day']}" for r in replacements if r["replaced_run"] is not None})
+    return stored.where(counts & ~F.concat_ws("/", run, day).isin(replaced))
+
+
+def read_committed(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    end_us: int | None = None,
+    first_us: int | None = None,
+    last_start_us: int | None = None,
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Like :func:`read_windows`, for a table written in runs, without documents that do not count."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    schema_with_run = T.StructType([*schema.fields, T.StructField(RUN, T.StringType())])
+    stored = read_windows(spark, path, first_us, last_start_us, schema_with_run, fmt, options)
+    return committed(spark, stored, path, end_us).select(schema.fieldNames())
+
+
+def replace_documents(
     spark: SparkSession,
     docs: DataFrame,
     path: str,
-    first_us: int,
-    last_start_us: int,
+    windows: tuple[int, int] | None = None,
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
+    end_us: int | None = None,
     parallel_jobs: int = 8,
-) -> None:
-    """Make ``docs`` the complete content of the windows starting in ``[first, last_start]``.
+) -> str:
+    """Put ``docs`` in the place of stored documents; returns the name of the run that holds them.
+
+    With ``windows`` they become the complete content of the windows starting in ``[first, last]``. Without,
+    each replaces the documents of its own window and outlet, and all others stay. ``end_us`` is the latest
+    ``endTime`` of the run log that belongs to the table.
 
-    The documents are written as a run of their own. Only then are the days
-    of earlier runs that held documents of the range emptied; what these days
-    hold of other windows is copied to the new run first. After a crash in
-    between, every document is still stored, some of them twice, and calling
-    this again leaves each once.
+    The documents are written as a run of their own. What the folders they replace hold of other documents
+    is copied to a second run. Then one small file in the list of replacements makes both count and the
+    replaced folders not, all at once, so readers see the old or the new documents but never a mixture.
+    Last, the replaced folders are emptied. After a crash before that they only take up space.
     """
     options = dict(options or {})
-    replaced = []
-    if path_exists(spark, path):
-        schema = T.StructType([*docs.schema.fields, T.StructField(RUN, T.StringType())])
-        stored = spark.read.options(**options).schema(schema).format(fmt).load(path)
-        stored = stored.where(F.col(WINDOW_DAY).between(day_text(first_us), day_text(last_start_us)))
-        in_range = F.col(WINDOW_US).between(first_us, last_start_us)
-        held = stored.where(in_range).select(RUN, WINDOW_DAY).distinct()
-        replaced = [tuple(row) for row in held.collect()]  # one value per run and day of the range
-        others = stored.where(~in_range).join(held, [RUN, WINDOW_DAY], "left_semi")
-        docs = docs.unionByName(others.select(docs.columns).distinct())
-    write_run(docs, path, uuid.uuid4().hex, fmt, options)
+    run, rest = uuid.uuid4().hex, uuid.uuid4().hex
+    write_run(docs, path, run, fmt, options)
+    schema = T.StructType([*docs.schema.fields, T.StructField(RUN, T.StringType())])
+    stored = committed(spark, read_windows(spark, path, None, None, schema, fmt, options), path, end_us)
+    if windows is not None:
+        stored = stored.where(F.col(WINDOW_DAY).between(day_text(windows[0]), day_text(windows[1])))
+        outdated = F.col(WINDOW_US).between(*windows)
+        stale, others = stored.where(outdated), stored.where(~outdated)
+    else:
+        written = spark.read.options(**options).schema(docs.schema).format(fmt).load(f"{path}/{RUN}={run}")
+        keys = written.select(F.col(WINDOW_US).alias("_us"), F.col("outletId").alias("_outlet"), F.col(WINDOW_DAY).alias("_day")).distinct()
+        same = (F.col(WINDOW_DAY) == F.col("_day")) & (F.col(WINDOW_US) == F.col("_us")) & F.col("outletId").eqNullSafe(F.col("_outlet"))
+        stale, others = stored.join(keys, same, "left_semi"), stored.join(keys, same, "left_anti")
+    held = stale.select(RUN, WINDOW_DAY).distinct()
+    replaced = [tuple(row) for row in held.collect()]  # one value per folder
+    if replaced:
+        folders = F.concat_ws("/", RUN, WINDOW_DAY).isin([f"{r}/{d}" for r, d in replaced])
+        write_run(others.where(folders).select(docs.columns), path, rest, fmt, options)
+    entries = [(run, None, None), *((rest, *folder) for folder in replaced)]
+    spark.createDataFrame(entries, REPLACEMENT_SCHEMA).coalesce(1).write.mode("append").parquet(_replacements_path(path))
     empty = spark.createDataFrame([], T.StructType([f for f in docs.schema.fields if f.name != WINDOW_DAY]))
 
-    def clear(run_day: tuple[str, str]) -> None:
-        run, day = run_day
-        empty.write.options(**options).mode("overwrite").format(fmt).save(f"{path}/{RUN}={run}/{WINDOW_DAY}={day}")
+    def clear(folder: tuple[str, str]) -> None:
+        empty.write.options(**options).mode("overwrite").format(fmt).save(f"{path}/{RUN}={folder[0]}/{WINDOW_DAY}={folder[1]}")
 
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
         list(pool.map(clear, replaced))
+    return run

@@ -35,8 +35,8 @@ from pyspark.sql import types as T
 
 from winroll.functions.instants import HOUR, instant, micros, utc_date
 from winroll.functions.items import ITEMS
-from winroll.operators.combinations import WINDOW_OUTLET, combination_lists, window_stamp
-from winroll.operators.facets import WINDOW_KEYS, facet_counts, facet_documents, merged_histograms
+from winroll.operators.combinations import WINDOW_OUTLET
+from winroll.operators.counted import documents_of_counts
 from winroll.operators.windows import HALF_HOUR, assign_windows
 from winroll.sources.schema import DIMENSIONS, STORED_SCHEMA, TRANSACTION_SCHEMA, field_mapping
 from winroll.sources.tables import (
@@ -262,19 +262,6 @@ PARTIAL_SCHEMA = T.StructType(
     + [T.StructField("count", T.LongType()), T.StructField(WINDOW_DAY, T.StringType())]
 )
 
-def documents_of_counts(counts: DataFrame, kind: str = "combination", null_keys: str = "split") -> DataFrame:
-    """Documents from final counts per window, outlet and combination.
-
-    Combination documents nest the counts; facet documents use their
-    marginals, since each facet's histogram sums the combinations holding
-    each of its values.
-    """
-    if kind == "combination":
-        return window_stamp(combination_lists(counts), ["filters"])
-    marginals = facet_counts(counts, WINDOW_KEYS, weight="count")
-    return facet_documents(merged_histograms(marginals, null_keys=null_keys))
-
-
 LATE_SCHEMA = T.StructType(
     TRANSACTION_SCHEMA.fields
     + [
