@@ -139,3 +139,28 @@ def test_watermark_rollup_emits_final_windows_once(spark, tmp_path):
     got = doc_tuples(stored.select("outletId", "startTime", "endTime", "filters"))
     batch = field_mapping(spark.createDataFrame([tuple(r.values()) for r in rows], SOURCE_SCHEMA))
     assert got == doc_tuples(combination_documents(assign_windows(batch, "ts")))
+
+
+def test_batch_without_any_time(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    stream = RollupStream(feed, str(tmp_path / "state"), delay_us=0)
+    write_source(spark, feed, [txn(None, "o1")])
+    stream.start(spark).awaitTermination()
+    write_source(spark, feed, [txn(T0 + 5 * MIN, "o1")], mode="append")
+    stream.start(spark).awaitTermination()
+    stream.finish(spark)
+    assert stream.documents(spark).count() == 1
+
+
+def test_late_rows_of_the_feed_are_those_behind_the_watermark(spark, sf0001):
+    """The report against the rule, followed one delivery after the other on the driver."""
+    feed = [(r.received.timestamp(), r._ts and r._ts.timestamp()) for r in spark.read.parquet(f"{sf0001}/txn_feed.parquet").select("received", "_ts").collect()]
+    first, last = min(feed)[0], max(feed)[0]
+    span, latest, expected = ((last - first) * 1_000_000 // 8 + 1) / 1_000_000, None, 0
+    for k in range(8):
+        batch = [ts for received, ts in feed if first + k * span <= received < first + (k + 1) * span and ts is not None]
+        for ts in batch:
+            ends = {ts // 1800 * 1800 + 1800, -(-ts // 1800) * 1800}  # both windows of a row on a boundary
+            expected += 0 if latest is None else sum(end <= latest - 3600 for end in ends)
+        latest = max([*batch, *([latest] if latest else [])], default=None)
+    assert stream_late_row_drops(spark, sf0001).count() == expected > 0

@@ -141,26 +141,22 @@ class RollupStream:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         before, watermark = self._progress_before(spark, batch_id)
-        windowed = assign_windows(batch, "ts", self.origin, self.width_us, "both")
-        end_us = micros("window_end")
-        is_late = F.lit(False) if watermark is None else end_us <= F.lit(watermark)
-        tagged = windowed.withColumn("_late", is_late).withColumn("batch_id", F.lit(batch_id))
-        tagged.persist()
-        try:
-            late = tagged.where("_late").drop("_late").withColumn(
-                "watermark", F.lit(None).cast("timestamp") if watermark is None else instant(watermark)
-            )
+        if watermark is not None:  # a second read of the batch; it is not kept in storage
+            late = self._windowed(batch, batch_id).where(micros("window_end") <= F.lit(watermark))
+            late = late.withColumn("watermark", instant(watermark))
             write_partitions(late, self.late_path, ["batch_id"], ["outlet_id", "ts"])
-            partials = (
-                tagged.where(~F.col("_late"))
-                .groupBy("batch_id", *WINDOW_OUTLET, *DIMENSIONS)
-                .agg(F.count(F.lit(1)).alias("count"))
-                .withColumn(WINDOW_DAY, utc_date("window_start").cast("string"))
-            )
-            write_partitions(partials, self.partials_path, [WINDOW_DAY, "batch_id"], ["outlet_id"])
-            batch_max = tagged.agg(F.max(micros("ts"))).first()[0]
-        finally:
-            tagged.unpersist()
+        in_time = self._windowed(batch, batch_id)
+        if watermark is not None:
+            in_time = in_time.where(micros("window_end") > F.lit(watermark))
+        partials = (
+            in_time.groupBy("batch_id", *WINDOW_OUTLET, *DIMENSIONS)
+            .agg(F.count(F.lit(1)).alias("count"), F.max(micros("ts")).alias("latest_us"))
+            .withColumn(WINDOW_DAY, utc_date("window_start").cast("string"))
+        )
+        write_partitions(partials, self.partials_path, [WINDOW_DAY, "batch_id"], ["outlet_id"])
+        # Read from the small partial counts instead of the batch. Late rows cannot be its latest.
+        own = spark.read.schema(PARTIAL_SCHEMA).parquet(self.partials_path).where(F.col("batch_id") == batch_id)
+        batch_max = own.agg(F.max("latest_us")).first()[0]
         seen = [v for v in (before, batch_max) if v is not None]
         latest = max(seen) if seen else None
         closed = watermark
@@ -169,6 +165,9 @@ class RollupStream:
             self._finalise(spark, watermark, closed, batch_id)
         self._record(spark, batch_id, latest, closed)
 
+    def _windowed(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return assign_windows(batch, "ts", self.origin, self.width_us, "both").withColumn("batch_id", F.lit(batch_id))
+
     # -- state -----------------------------------------------------------------
 
     def _record(self, spark: SparkSession, batch_id: int, latest_us: int | None, closed_us: int | None) -> None:
@@ -259,7 +258,8 @@ PARTIAL_SCHEMA = T.StructType(
     [T.StructField("batch_id", T.LongType())]
     + [T.StructField(name, T.TimestampType()) for name in ("window_start", "window_end")]
     + [T.StructField(name, T.StringType()) for name in ("outlet_id", *DIMENSIONS)]
-    + [T.StructField("count", T.LongType()), T.StructField(WINDOW_DAY, T.StringType())]
+    + [T.StructField(name, T.LongType()) for name in ("count", "latest_us")]
+    + [T.StructField(WINDOW_DAY, T.StringType())]
 )
 
 LATE_SCHEMA = T.StructType(
@@ -300,28 +300,25 @@ def facet_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream.documents(spark)
 
 
-def stream_late_row_drops(
-    spark: SparkSession, data_dir: str, batches: int = 8, delay_us: int = HOUR
-) -> DataFrame:
-    """Rows the streaming rollup discards when the stored transactions arrive in ``batches`` micro-batches.
+def stream_late_row_drops(spark: SparkSession, data_dir: str, batches: int = 8, delay_us: int = HOUR) -> DataFrame:
+    """Rows of the transaction feed that the streaming rollup discards for arriving behind its watermark.
 
-    The stored order is the order of arrival. One pass cuts the table into
-    slices by the position of its rows in their input partition; every slice
-    is spread over as many tasks as the table.
+    The feed (``txn_feed``) is delivered to a folder in the order of receipt, in ``batches`` deliveries over
+    equal spans of time, and streamed from there. Each delivery is one micro-batch.
     """
     work = new_work_dir(spark, "stream-late")
-    docs = spark.read.schema(STORED_SCHEMA).parquet(f"{data_dir}/txn_docs.parquet")
-    place = F.monotonically_increasing_id()
-    placed = docs.withColumn("_part", F.shiftright(place, 33)).withColumn("_row", place % F.lit(1 << 33))
-    placed.write.parquet(f"{work}/placed")
-    placed = spark.read.schema(placed.schema).parquet(f"{work}/placed")
-    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    sliced = placed.join(sizes, "_part").withColumn("_slice", F.floor(F.col("_row") * batches / F.col("_size")))
-    sliced.drop("_part", "_row", "_size").write.partitionBy("_slice").parquet(f"{work}/feed")
-    stream = RollupStream(f"{work}/feed", f"{work}/state", delay_us=delay_us)
-    feed = spark.read.schema(STORED_SCHEMA).parquet(f"{work}/feed")
-    for batch_id in range(batches):
-        stream.process_batch(field_mapping(feed.where(F.col("_slice") == batch_id)), batch_id)
+    feed = spark.read.parquet(f"{data_dir}/txn_feed.parquet")
+    received = micros("received")
+    first, last = feed.agg(F.min(received), F.max(received)).first()
+    if first is None:
+        return spark.createDataFrame([], LATE_SCHEMA)
+    span = (last - first) // batches + 1
+    files = spark.sparkContext.defaultParallelism
+    for start in range(first, last + 1, span):
+        delivery = feed.where(F.col("received") >= instant(start)).where(F.col("received") < instant(start + span))
+        delivery.repartition(files).write.mode("append").parquet(f"{work}/feed")
+    stream = RollupStream(f"{work}/feed", f"{work}/state", delay_us=delay_us, max_files_per_trigger=files)
+    stream.start(spark).awaitTermination()
     return stream.late_rows(spark)
 
 
