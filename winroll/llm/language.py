@@ -95,6 +95,8 @@ class CrossParser:
             tables.append(((table + before) * width) << 1 | broken)
             self._roots.append(before * width << 1)
             before += len(moves)
+        if before * width << 1 >= 1 << 31:
+            raise ValueError(f"{len(samples)} languages are too many for one table")
         self._table = np.concatenate(tables).astype(np.int32).ravel() if tables else np.zeros(0, np.int32)
 
     @staticmethod
@@ -150,6 +152,11 @@ def fit(documents: DataFrame, folds: int = 4, held_out_fold: int = 2) -> CrossPa
     return CrossParser(samples)
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has any letter; the others, and nulls, are in no language."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def guesser(documents: DataFrame, model: CrossParser):
     """The model as a column function: text to a struct of lang_pred and score.
 
@@ -170,7 +177,7 @@ def guesser(documents: DataFrame, model: CrossParser):
 
     def column(text: Column) -> Column:
         nothing = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-        return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), guess(text)).otherwise(nothing)
+        return F.when(has_letters(text), guess(text)).otherwise(nothing)
 
     return column
 

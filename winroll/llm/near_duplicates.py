@@ -8,9 +8,9 @@ Two rules keep the join small without losing a pair. A pair must agree in MATCHE
 also meet under one of the rarest postings of each side once MATCHES - 1 of the most frequent are set aside
 (the prefix); the frequent lists are never walked through, their collisions are counted on the signatures
 (the skip). And documents meet in two steps: first each with one pivot of its list, the document closest to
-all others, which joins large groups of copies into components. Then documents whose lists hold several
-components meet those of other components, under the rarest shingles they share; their collisions are
-counted on the signatures again.
+all others, which joins large groups of copies into components. Then documents that share enough lists with
+other components meet those, under the rarest shingles they share; their collisions are counted on the
+signatures again.
 """
 
 from __future__ import annotations
@@ -79,33 +79,30 @@ def _shingle_arrays(documents: DataFrame, shingle: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(gather, "doc_id long, shingles array<long>")
 
 
-def _confirmed(pairs: DataFrame, signed: DataFrame, documents: DataFrame, shingle: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, signed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Of the distinct `pairs` (a, b), those that agree in MATCHES coordinates and are similar in full."""
     one, other = (signed.select(F.col("doc_id").alias(c), F.col("signature").alias(f"signature_{c}")) for c in "ab")
     agreeing = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
-    close = stored(pairs.join(one, "a").join(other, "b").where(agreeing >= MATCHES).select("a", "b"), "close-pairs")
-    needed = close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(_shingle_arrays(documents.join(needed, "doc_id", "left_semi"), shingle), "shingle-sets")
+    close = pairs.join(one, "a").join(other, "b").where(agreeing >= MATCHES).select("a", "b")
     one, other = (sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"shingles_{c}")) for c in "ab")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - both
-    return close.join(one, "a").join(other, "b").where(100 * both >= percent * union).select("a", "b")
+    return close.join(other, "b").join(one, "a").where(100 * both >= percent * union).select("a", "b")
 
 
-def _rarest_shingles(documents: DataFrame, ids: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Each set's rarest shingles: doc_id, `size` of the set, shingle, and `left`.
+def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Each set's rarest shingles: doc_id, part, `size` of the set, shingle, and `left`.
 
     `left` counts the set's shingles that other sets hold too, from this one on to the most frequent. Two
     similar sets have at least their intersection left at the rarest shingle they share, so shingles with
     too few left for any partner are not returned.
     """
-    sets = stored(_shingle_arrays(documents.join(ids, "doc_id", "left_semi"), shingle), "shingle-sets")
-    numbered = sets.select("doc_id", F.xxhash64("shingles").alias("text"), F.size("shingles").cast("long").alias("size"), "shingles")
-    held = numbered.select("doc_id", "text", "size", F.explode("shingles").alias("shingle"))
+    numbered = sets.select("doc_id", "part", F.xxhash64("shingles").alias("text"), F.size("shingles").cast("long").alias("size"), "shingles")
+    held = numbered.select("doc_id", "part", "text", "size", F.explode("shingles").alias("shingle"))
     shared = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     most_frequent_first = Window.partitionBy("doc_id", "text").orderBy(F.desc("holders"), F.desc("shingle"))
     left = held.join(shared, "shingle").withColumn("left", F.row_number().over(most_frequent_first))
-    return left.where(100 * F.col("left") >= percent * F.col("size")).select("doc_id", "size", "shingle", "left")
+    return left.where(100 * F.col("left") >= percent * F.col("size")).select("doc_id", "part", "size", "shingle", "left")
 
 
 def _across(rarest: DataFrame, percent: int) -> DataFrame:
@@ -123,10 +120,11 @@ def _across(rarest: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
 
 
-def _prefixes(signed: DataFrame) -> DataFrame:
-    """Each document's rarest postings (`posting`, `doc_id`) that a pair with MATCHES collisions must meet in.
+def _postings(signed: DataFrame) -> DataFrame:
+    """Each document's postings that others share: `posting`, `doc_id`, `company` and `prefix`.
 
-    `company` counts the documents met in all its postings. It is highest in the middle of a group of copies.
+    `prefix` marks the rarest ones, in one of which a pair with MATCHES collisions must meet. `company` counts
+    the documents met in all of a document's postings. It is highest in the middle of a group of copies.
     """
     postings = signed.select("doc_id", F.posexplode("signature").alias("coordinate", "value")).select("doc_id", F.xxhash64("coordinate", "value").alias("posting"))
     shared = postings.groupBy("posting").agg(F.count("*").alias("documents")).where("documents > 1")
@@ -137,7 +135,17 @@ def _prefixes(signed: DataFrame) -> DataFrame:
         .withColumn("all", F.count("*").over(own))
         .withColumn("company", F.sum("documents").over(own))
     )
-    return ranked.where(F.col("place") <= F.col("all") - (MATCHES - 1)).select("posting", "doc_id", "company")
+    return ranked.where(F.col("all") >= MATCHES).select("posting", "doc_id", "company", (F.col("place") <= F.col("all") - (MATCHES - 1)).alias("prefix"))
+
+
+def _open_documents(postings: DataFrame, parts: DataFrame) -> DataFrame:
+    """Documents (doc_id, part) that may still be similar to one of another part.
+
+    They meet documents of other parts in MATCHES postings at least.
+    """
+    placed = postings.join(parts.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("posting", "doc_id", F.coalesce("component", "doc_id").alias("part"))
+    mixed = placed.groupBy("posting").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("posting")
+    return placed.join(mixed, "posting").groupBy("doc_id", "part").agg(F.count("*").alias("meetings")).where(F.col("meetings") >= MATCHES).drop("meetings")
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 75) -> DataFrame:
@@ -155,20 +163,22 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 75) -
     firsts = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
     members = stored(signed.select("doc_id", *same).join(firsts, same, "left").select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "copies")
     distinct = signed.join(firsts.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    prefixes = stored(_prefixes(distinct), "prefixes")
+    postings = stored(_postings(distinct), "postings")
+    prefixes = postings.where("prefix")
+    candidates = distinct.join(postings.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "signature")
+    # The only step that reads texts again. All comparisons use these sets.
+    sets = stored(_shingle_arrays(documents.join(postings.select("doc_id").distinct(), "doc_id", "left_semi"), shingle), "shingle-sets")
 
     pivots = prefixes.groupBy("posting").agg(F.max(F.struct("company", "doc_id"))["doc_id"].alias("b"))
     pairs = prefixes.withColumnRenamed("doc_id", "a").join(pivots, "posting").where("a <> b").select("a", "b").distinct()
-    links = stored(_confirmed(pairs, distinct, documents, shingle, percent), "links")
+    links = stored(_confirmed(pairs, candidates, sets, percent), "links")
 
     parts = stored(connected_components(links), "parts")
-    placed = prefixes.join(parts.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("posting", "doc_id", F.coalesce("component", "doc_id").alias("part"))
-    mixed = placed.groupBy("posting").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("posting")
-    open_parts = stored(placed.join(mixed, "posting").select("doc_id", "part").distinct(), "open-parts")
-    rarest = stored(_rarest_shingles(documents, open_parts, shingle, percent).join(open_parts, "doc_id"), "rarest-shingles")
+    open_parts = _open_documents(postings, parts)
+    rarest = stored(_rarest_shingles(sets.join(open_parts, "doc_id"), percent), "rarest-shingles")
     across = _across(rarest, percent)
     untested = across.join(pairs.unionAll(pairs.select("b", "a")), ["a", "b"], "left_anti")
-    more = stored(_confirmed(untested, distinct, documents, shingle, percent), "links")
+    more = stored(_confirmed(untested, candidates, sets, percent), "links")
 
     components = parts if more.isEmpty() else connected_components(parts.select("id", "component").unionAll(more))
     components = components.withColumnRenamed("id", "first_id")

@@ -5,20 +5,22 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winroll.llm.samples import first_per_label, fold
 
-#: Labelled rows per class that a model is fitted on, and the longest text among them in bytes.
+#: Labelled rows per class that a model is fitted on, and how many characters of each are used.
 SAMPLE_ROWS = 2_000
-SAMPLE_TEXT_BYTES = 20_000
+SAMPLE_TEXT_CHARS = 20_000
 DICTIONARY_BYTES = 400_000
 #: Texts are compressed in parts of this many bytes, so a long text does not become its own dictionary.
 PART_BYTES = 1_024
 LEVEL = 6
+#: Texts that a task turns into Python objects at a time.
+TEXTS_AT_ONCE = 500
 
 
 class CompressionClassifier:
@@ -30,6 +32,9 @@ class CompressionClassifier:
 
     def __init__(self, good: list[bytes], bad: list[bytes]) -> None:
         """Build the dictionaries from two thirds of the examples and calibrate on the rest."""
+        empty = [sum(not text for text in texts) for texts in (good, bad)]
+        self._empty = (empty[0] + 1) / (sum(empty) + 2)  # an even chance where no empty text is labelled
+        good, bad = ([text for text in texts if text] for texts in (good, bad))
         cuts = [(2 * len(texts) + 2) // 3 for texts in (good, bad)]
         self._dictionaries = [self._dictionary(texts[:cut]) for texts, cut in zip((good, bad), cuts, strict=True)]
         self._weights = np.zeros(3)
@@ -76,22 +81,21 @@ class CompressionClassifier:
             self._weights = self._weights + np.linalg.solve(curve, slope) / scale
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
-        """The calibrated chance that each text is good, 0 to 1; 0.5 for an empty text."""
+        """The calibrated chance that each text is good, 0 to 1; for an empty text, what the labels of empty ones say."""
         filled = np.fromiter(map(len, texts), float, len(texts)) > 0
-        return np.where(filled, 1 / (1 + np.exp(-np.clip(self._figures(texts) @ self._weights, -30, 30))), 0.5)
+        return np.where(filled, 1 / (1 + np.exp(-np.clip(self._figures(texts) @ self._weights, -30, 30))), self._empty)
 
 
 def fit(documents: DataFrame, labels: DataFrame, folds: int = 3, held_out_fold: int = 1) -> CompressionClassifier:
     """Fit on labelled documents outside the held-out fold: SAMPLE_ROWS per class at most, chosen by hash.
 
-    `labels` has doc_id and quality (1 good, 0 bad; rows with a null are left out). With no example of
+    A long text gives its beginning. `labels` has doc_id and quality (1 good, 0 bad; rows with a null are left out). With no example of
     a class, every score is 0.5.
     """
     known = labels.where(fold(F.col("doc_id"), folds) != held_out_fold).where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
     chosen = first_per_label(known, "quality", "doc_id", SAMPLE_ROWS)
     texts = (
-        documents.select("doc_id", "text")
-        .where(F.octet_length("text").between(1, SAMPLE_TEXT_BYTES))
+        documents.select("doc_id", F.substring(F.coalesce("text", F.lit("")), 1, SAMPLE_TEXT_CHARS).alias("text"))
         .join(F.broadcast(chosen), "doc_id")
         .orderBy(F.xxhash64("doc_id"), "doc_id", "text")
         .select("quality", "text")
@@ -106,10 +110,11 @@ def scorer(spark: SparkSession, model: CompressionClassifier) -> Callable[[Colum
     """The model as a column function: text to score."""
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.Series(shared.value.scores([(text or "").encode() for text in texts]), dtype="float64")
+            parts = (texts.slice(k, TEXTS_AT_ONCE).to_pylist() for k in range(0, len(texts), TEXTS_AT_ONCE))
+            yield pa.array(np.concatenate([np.zeros(0), *(shared.value.scores([(text or "").encode() for text in part]) for part in parts)]))
 
     return score
 
@@ -117,7 +122,7 @@ def scorer(spark: SparkSession, model: CompressionClassifier) -> Callable[[Colum
 def score_quality(documents: DataFrame, labels: DataFrame, folds: int = 3, held_out_fold: int = 1) -> DataFrame:
     """Score every whole text: doc_id, held_out, score (0 to 1) and predicted (1 from a score of 0.5).
 
-    Nulls count as empty texts, whose score is 0.5. Other columns are ignored, and repeated rows get equal
+    Nulls count as empty texts. Their score follows from labelled empty texts, and is 0.5 without any. Other columns are ignored, and repeated rows get equal
     results.
     """
     score = scorer(documents.sparkSession, fit(documents, labels, folds, held_out_fold))
