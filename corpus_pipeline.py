@@ -27,17 +27,18 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set `lang` to the learned language that fits best, and reject documents without any letter.
 
-    Text in a language that was not learned gets the nearest one. With no language learned, all documents go.
+    Text in a language that was not learned gets the nearest one. Texts are parsed once: what is rejected follows
+    from their letters alone.
     """
     guess = language.guesser(docs, language.fit(docs))
-    guessed = docs.select(*[guess(F.col("text"))["lang_pred"].alias("lang") if c == "lang" else c for c in docs.columns])
-    return guessed.where(F.col("lang") != language.UNDETERMINED)
+    lettered = docs.where(language.has_letters(F.col("text")))
+    return lettered.select(*[guess(F.col("text"))["lang_pred"].alias("lang") if c == "lang" else c for c in docs.columns])
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates, once however often it is stored."""
     kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
