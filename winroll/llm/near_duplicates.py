@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from winroll.llm.components import connected_components
-from winroll.llm.storage import stored
+from winroll.llm.storage import discard, stored
 from winroll.llm.textbytes import mix, shingle_sets, text_blocks, word_fingerprints
 
 COORDINATES = 32
@@ -83,7 +83,7 @@ def _confirmed(pairs: DataFrame, signed: DataFrame, sets: DataFrame, percent: in
     """Of the distinct `pairs` (a, b), those that agree in MATCHES coordinates and are similar in full."""
     one, other = (signed.select(F.col("doc_id").alias(c), F.col("signature").alias(f"signature_{c}")) for c in "ab")
     agreeing = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
-    close = pairs.join(one, "a").join(other, "b").where(agreeing >= MATCHES).select("a", "b")
+    close = stored(pairs.join(one, "a").join(other, "b").where(agreeing >= MATCHES).select("a", "b"), "close-pairs")
     one, other = (sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"shingles_{c}")) for c in "ab")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - both
@@ -165,9 +165,10 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 75) -
     distinct = signed.join(firsts.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     postings = stored(_postings(distinct), "postings")
     prefixes = postings.where("prefix")
-    candidates = distinct.join(postings.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "signature")
+    meeting = stored(postings.select("doc_id").distinct(), "meeting")
+    candidates = stored(distinct.join(meeting, "doc_id", "left_semi").select("doc_id", "signature"), "candidates")
     # The only step that reads texts again. All comparisons use these sets.
-    sets = stored(_shingle_arrays(documents.join(postings.select("doc_id").distinct(), "doc_id", "left_semi"), shingle), "shingle-sets")
+    sets = stored(_shingle_arrays(documents.join(meeting, "doc_id", "left_semi"), shingle), "shingle-sets")
 
     pivots = prefixes.groupBy("posting").agg(F.max(F.struct("company", "doc_id"))["doc_id"].alias("b"))
     pairs = prefixes.withColumnRenamed("doc_id", "a").join(pivots, "posting").where("a <> b").select("a", "b").distinct()
@@ -181,6 +182,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 75) -
     more = stored(_confirmed(untested, candidates, sets, percent), "links")
 
     components = parts if more.isEmpty() else connected_components(parts.select("id", "component").unionAll(more))
+    discard(signed, postings, candidates, sets, rarest)
     components = components.withColumnRenamed("id", "first_id")
     found = members.join(components, "first_id", "left").withColumn("component_id", F.coalesce("component", "first_id"))
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
