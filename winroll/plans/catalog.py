@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from winroll.functions.instants import DAY, HOUR, cold_start_anchor, iso_instant, to_micros, utc_date
 from winroll.functions.items import count_item
-from winroll.functions.labels import combination_label, tagged_values
-from winroll.operators import audits, baselines, combinations, corrections, facets, history, validation, windows
+from winroll.functions.labels import COMBINATION_TAGS, combination_label, tagged_values
+from winroll.operators import audits, baselines, combinations, corrections, facets, filters, history, mixes, validation, windows
 from winroll.operators.windows import HALF_HOUR, ClosedWindows
 from winroll.plans.jobs import RollupJob
 from winroll.sources import documents, runlog
@@ -392,6 +392,16 @@ def outlet_traffic_baseline(spark: SparkSession, data_dir: str, now: str = NOW)
     return baselines.traffic_baseline(transactions(spark, data_dir), pending_windows(spark, data_dir, now))
 
 
+def filter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per outlet and UTC month, the transactions behind every choice of values of the five attributes."""
+    return filters.filter_totals(transactions(spark, data_dir), dict(COMBINATION_TAGS))
+
+
+def card_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per outlet and UTC day, how far its mix of card-issuing countries is from that of the week before."""
+    return mixes.mix_shift(transactions(spark, data_dir), "card_issuing_country")
+
+
 def latest_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run-log record a run resumes from (latest ``endTime``)."""
     return runlog.latest_checkpoint(checkpoints(spark, data_dir))
