@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -137,7 +138,28 @@ def test_language_model_does_not_depend_on_the_number_of_segments(spark, texts,
 
 def test_count_filter_finds_every_gram():
     grams = language_model.mix(np.arange(1, 300_001, dtype=np.uint64))
-    assert (language_model.CountFilter(grams, np.ones(len(grams), int)).levels(grams) > 0).all()
+    assert (language_model.CountFilter(grams, np.ones(len(grams), int), 20).levels(grams) > 0).all()
+
+
+def test_chances_of_all_words_add_up_to_one_at_most():
+    # Made-up texts in which some words follow others far more often than by chance.
+    rng = random.Random(3)
+    words = [f"w{k}" for k in range(3000)]
+    texts = [" ".join(words[int(rng.paretovariate(0.4)) % rng.choice([5, 3000])] for _ in range(300)) for _ in range(150)]
+    grams, inside = language_model.word_grams(*language_model.text_words(pa.array(texts)))
+    distinct, counts = np.unique(grams[inside], return_counts=True)
+    counted = language_model.CountFilter(distinct, counts, language_model.filter_probes(sum(map(len, texts))))
+    single = counts[distinct & np.uint64(1) == 1]
+    for _ in range(60):
+        before = " ".join(rng.choice(texts).split(" ")[k] for k in (7, 8)[: rng.randint(0, 2)])
+        follow = [before, *(f"{before} {word}" for word in [*words, "never met"])]  # the text can also end here
+        follow_words, bounds = language_model.text_words(pa.array(follow))
+        grams, inside = language_model.word_grams(follow_words, bounds)
+        known = np.isin(grams[0], distinct)
+        chances = language_model.word_chances(counted.levels(grams.ravel()).reshape(grams.shape), inside, known, single.sum(), (single == 1).sum())
+        place = bounds[:-1] + len(before.split()) + 1
+        met = known[place]
+        assert 0.7 < chances[place][met].sum() + chances[place][~met].max() < 1.01
 
 
 def test_language_model_scores_repeated_rows_one_by_one(spark):
@@ -150,8 +172,8 @@ def test_language_model_scores_repeated_rows_one_by_one(spark):
 def test_count_filter_gives_counts_back(spark):
     rows = spark.range(3000).select(F.xxhash64("id").alias("gram"), (F.col("id") % 50 + 1).alias("times")).toPandas()
     grams = rows.gram.to_numpy().view("uint64")
-    found = language_model.level_counts(language_model.CountFilter(grams, rows.times.to_numpy()).levels(grams))
-    assert ((found / rows.times > 0.8) & (found / rows.times < 1.25)).mean() > 0.97
+    least, most = language_model.level_counts(language_model.CountFilter(grams, rows.times.to_numpy(), 20).levels(grams))
+    assert ((least <= rows.times) & (rows.times <= most) & (most <= least * language_model.STEP)).all()
 
 
 def test_bpe_round_trip(spark, texts):

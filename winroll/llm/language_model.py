@@ -1,8 +1,12 @@
 """Scoring texts with a word n-gram model whose counts sit in log-frequency Bloom filters.
 
-Each word is predicted from the words before it. Counts of n-grams of all orders are rounded to powers of
-STEP, and an n-gram of level q is entered in a filter q times, as (n-gram, 1) to (n-gram, q). Probing for one
-level after the other until one is missing gives the count back.
+Each word is predicted from the words before it. Counts of n-grams of all orders are sorted into levels that
+grow by STEP, and an n-gram of level q is entered in a filter q times, as (n-gram, 1) to (n-gram, q). Probing for
+one level after the other until one is missing gives the level back.
+
+The scores are probabilities: after any words, the chances of all words that can follow add up to 1 at most.
+A level stands for its smallest count where a word is predicted and for its greatest where it is the
+condition, and the filter has so many probes that false hits stay rare among all words of the corpus together.
 
 The filter grows with the corpus, so it is never held in one place. It is cut into segments by the n-grams'
 fingerprints, and each segment is filled and probed in one task:
@@ -20,7 +24,7 @@ not travel at all: a block keeps its distinct words' fingerprints and the number
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +40,8 @@ ORDER = 3
 STEP = 1.2
 #: Weight of the next lower order, as a number of observations.
 BACKOFF = 64.0
-PROBES = 4
-BITS_PER_ENTRY = 10
+#: Bits of the filter for each probe of an entry: half of the bits are set.
+BITS_PER_PROBE = 1 / math.log(2)
 #: Text in a block, and text whose n-grams share a segment. There are LEAST_SEGMENTS at least, to keep all tasks busy.
 BLOCK_BYTES = 5 << 20
 SEGMENT_BYTES = 8 << 20
@@ -47,7 +51,7 @@ _START, _END = np.uint64(1), np.uint64(2)
 _ONE = np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Bits of an n-gram's fingerprint. Equal ones of different n-grams are far rarer than the filter's false hits.
-_GRAM_BITS = 48
+_GRAM_BITS = 56
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -101,48 +105,65 @@ def segment_bounds(grams: np.ndarray, segments: int) -> np.ndarray:
     return np.searchsorted((grams >> np.uint64(_GRAM_BITS - 32)) * np.uint64(segments) >> np.uint64(32), np.arange(segments + 1, dtype=np.uint64))
 
 
+def _level_bounds() -> np.ndarray:
+    """The smallest count of each level, from level 1."""
+    bounds = [1]
+    while bounds[-1] < 2**62:
+        bounds.append(max(bounds[-1] + 1, int(bounds[-1] * STEP)))
+    return np.array(bounds[:-1])
+
+
+_LEVELS = _level_bounds()
+
+
+def level_counts(levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest and the greatest count that each level stands for; both are 0 for level 0."""
+    return np.append(0, _LEVELS)[levels], np.append(0, np.append(_LEVELS[1:] - 1, 2**62))[levels]
+
+
 class CountFilter:
-    """A log-frequency Bloom filter, sized for the n-grams entered in it."""
+    """A log-frequency Bloom filter, sized for the n-grams entered in it.
+
+    Of n-grams never entered, about one in 2**`probes` is found.
+    """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray) -> None:
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, probes: int) -> None:
         grams, counts = grams[counts > 0], counts[counts > 0]
-        levels = np.floor(np.log(counts) / math.log(STEP) + 1e-9).astype(np.int64) + 1
-        self._size = np.uint64(max(64, int(levels.sum()) * BITS_PER_ENTRY))
+        levels = np.searchsorted(_LEVELS, counts, "right")
+        self._probes = probes
+        self._size = np.uint64(max(64, int(levels.sum() * probes * BITS_PER_PROBE)))
         bits = np.zeros(int(self._size), bool)
         step = 0
         while len(grams):
             step += 1
-            for probe in range(PROBES):
-                bits[self._places(grams, step, probe)] = True
+            for places in self._places(grams, step):
+                bits[places(slice(None))] = True
             grams, levels = grams[levels > step], levels[levels > step]
         self._bits = np.packbits(bits, bitorder="little")
 
-    def _places(self, grams: np.ndarray, step: int, probe: int) -> np.ndarray:
-        """The bit that one probe of the entry (n-gram, step) looks at."""
-        salt = np.uint64(0x9E3779B97F4A7C15 * (step * PROBES + probe) % 2**64)
-        return (mix(grams + salt) % self._size).astype(np.int64)
+    def _places(self, grams: np.ndarray, step: int) -> Iterator[Callable[[slice | np.ndarray], np.ndarray]]:
+        """For each probe of the entries (n-gram, step), a function that gives the bits it looks at for some of them."""
+        first = mix(grams + np.uint64(0x9E3779B97F4A7C15 * step % 2**64))
+        stride = mix(first) | _ONE
+        for probe in range(self._probes):
+            yield lambda chosen, n=np.uint64(probe): ((first[chosen] + n * stride[chosen]) % self._size).astype(np.int64)
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
-        """Levels of n-grams; 0 for those never entered, but for a few false hits."""
+        """Levels of n-grams; 0 for those never entered, but for false hits."""
         levels = np.zeros(len(grams), np.uint8)
-        alive = np.arange(len(grams))
-        step = 0
-        while len(alive) and step < 255:
-            step += 1
-            for probe in range(PROBES):
-                at = self._places(grams[alive], step, probe)
+        found = np.arange(len(grams))
+        for step in range(1, len(_LEVELS) + 1):
+            alive = np.arange(len(found))
+            for places in self._places(grams[found], step):
+                at = places(alive)
                 alive = alive[(self._bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1]
-            levels[alive] = step
+            found = found[alive]
+            if not len(found):
+                break
+            levels[found] = step
         return levels
 
 
-def level_counts(levels: np.ndarray) -> np.ndarray:
-    """The counts that levels stand for: 0, or the middle of the whole numbers that a level covers."""
-    bounds = np.ceil(STEP ** np.arange(256) - 1e-6)
-    middle = (bounds[:-1] + np.maximum(bounds[:-1], bounds[1:] - 1)) / 2
-    return np.append(0.0, middle)[levels]
-
-
 def _text_blocks(rows: DataFrame) -> DataFrame:
     """Gather rows in blocks under ids of their own: their other columns as an Arrow stream, and their words."""
 
@@ -199,7 +220,7 @@ def _questions(blocks: DataFrame, segments: int) -> DataFrame:
     return blocks.mapInArrow(ask, "block long, segment long, grams binary, times binary")
 
 
-def _answers(questions: DataFrame) -> DataFrame:
+def _answers(questions: DataFrame, probes: int) -> DataFrame:
     """Per block and segment the levels of the n-grams and the exact counts of the single words.
 
     The first row of a segment also has its distinct words, those learned once, and all words learned.
@@ -210,7 +231,7 @@ def _answers(questions: DataFrame) -> DataFrame:
         parts = [np.cumsum(_unpacked(steps, np.uint64)) for steps in asked.column("grams").to_pylist()]
         distinct, back = np.unique(np.concatenate(parts), return_inverse=True)
         counts = np.bincount(back, weights=times, minlength=len(distinct)).astype(np.int64)
-        levels = CountFilter(distinct, counts).levels(distinct)[back]
+        levels = CountFilter(distinct, counts, probes).levels(distinct)[back]
         word = distinct & _ONE == 1
         exact, single = counts[back], word[back]
         ends = np.cumsum([len(part) for part in parts]).tolist()
@@ -226,21 +247,30 @@ def _answers(questions: DataFrame) -> DataFrame:
     return questions.groupBy("segment").applyInArrow(answer, schema)
 
 
-def word_chances(counts: np.ndarray, inside: np.ndarray, known: np.ndarray, tokens: int, once: int) -> np.ndarray:
-    """The chance of each word after the words before it, from the counts of the n-grams that end there.
+def word_chances(levels: np.ndarray, inside: np.ndarray, known: np.ndarray, tokens: int, once: int) -> np.ndarray:
+    """The chance of each word after the words before it, from the levels of the n-grams that end there.
 
-    Each order is mixed with the next lower one. Counts are cut to those of the shorter n-grams they contain.
+    Each order is mixed with the next lower one. Words never met share the chance of one event.
     """
+    least, most = level_counts(levels)
     new = (once + 0.5) / (tokens + 1)
-    chance = np.where(known, (1 - new) * np.clip(counts[0] / max(tokens, 1), 1 / max(tokens, 1), 1), new)
-    joint = np.where(known, counts[0], 0)
+    chance = np.where(known, (1 - new) * np.maximum(least[0], 1) / max(tokens, 1), new)
+    joint = np.where(known, least[0], 0)
     for order in range(1, ORDER):
-        context = np.append(0, counts[order - 1, :-1])
-        joint = np.where(inside[order], np.minimum(np.minimum(counts[order], joint), context), 0)
+        context = np.append(0, most[order - 1, :-1])
+        joint = np.where(inside[order], np.minimum(np.minimum(least[order], joint), context), 0)
         chance = np.where(inside[order], (joint + BACKOFF * chance) / (context + BACKOFF), chance)
     return chance
 
 
+def filter_probes(text_bytes: int) -> int:
+    """Probes with which false hits add less than 1 % to the chances of all words after a context.
+
+    A text has at most one word for two bytes, and a false hit adds one count to BACKOFF or more.
+    """
+    return math.ceil(math.log2(max(text_bytes, 2) / 2 / BACKOFF / 0.01 * (ORDER - 1))) + 1
+
+
 def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     """Score every whole text with a model of the texts that are not `held_out`.
 
@@ -255,7 +285,7 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     rows = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     blocks = stored(_text_blocks(rows), "text-blocks")
-    answers = stored(_answers(_questions(blocks, max(LEAST_SEGMENTS, size // SEGMENT_BYTES))), "gram-levels")
+    answers = stored(_answers(_questions(blocks, max(LEAST_SEGMENTS, size // SEGMENT_BYTES)), filter_probes(size)), "gram-levels")
     kinds, once, tokens = answers.agg(*[F.coalesce(F.sum(name), F.lit(0)) for name in ("kinds", "once", "tokens")]).first()
     id_type = to_arrow_type(rows.schema["doc_id"].dataType)
     names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
@@ -266,13 +296,13 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
         found = found.sort_by("segment")
         levels = _joined(found.column("levels"), np.uint8)
         distinct, back = np.unique(grams[inside], return_inverse=True)
-        counts = np.zeros(grams.shape)
-        counts[inside] = level_counts(levels)[back]
+        found_levels = np.zeros(grams.shape, np.uint8)
+        found_levels[inside] = levels[back]
         exact = np.zeros(len(distinct), np.int64)
         exact[distinct & _ONE == 1] = _joined(found.column("seen"), np.int64)
         seen = exact[back[: len(words)]]
         predicted = inside[1]
-        chance = word_chances(counts, inside, seen > 0, tokens, once)
+        chance = word_chances(found_levels, inside, seen > 0, tokens, once)
         text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[predicted]
         n_tokens, n_known = np.diff(bounds) - 1, np.bincount(text, weights=seen[predicted] > 0).astype(np.int64)
         base = np.bincount(text, weights=np.log10(seen[predicted] + 1)) - n_tokens * math.log10(tokens + kinds + 1)
