@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from winroll.llm.exact_search import exact_top_k
-from winroll.llm.near_search import near_top_k
+from winroll.llm.near_search import ProjectionIndex, near_top_k
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
 
@@ -54,3 +54,17 @@ def test_near_search_finds_nine_tenths(table):
 def test_empty_table(spark, search):
     empty = spark.createDataFrame([], SCHEMA)
     assert search(empty, empty, 5).count() == 0
+
+
+def test_near_search_verifies_a_part_of_the_rows():
+    # Made-up vectors around 40 centres.
+    rng = np.random.default_rng(8)
+    rows = rng.standard_normal((40, 48))[rng.integers(40, size=6000)] + rng.standard_normal((6000, 48))
+    index = ProjectionIndex(np.arange(6000), rows, np.sqrt((rows**2).sum(axis=1)).max())
+    hits, verified = [], []
+    for query in range(0, 6000, 200):
+        ids, scores, tested = index.nearest(query, rows[query], 20)
+        assert scores == pytest.approx(rows[ids] @ rows[query])
+        hits.append(len(set(ids) & set(best(rows @ rows[query], query, 20))) / 20)
+        verified.append(tested / 6000)
+    assert np.mean(hits) >= 0.9 and np.mean(verified) < 0.5

@@ -21,20 +21,27 @@ from pyspark.sql import functions as F
 
 from winroll.llm.vectors import by_dimension, merge_top, query_blocks
 
-LINES = 96
+LINES = 192
 #: A window reaches as far as the radius. A vector at that distance is in it with the chance of a normal
 #: variable lying within one standard deviation.
 HIT = math.erf(1 / math.sqrt(2))
-#: Collisions that all but about 2 % of the vectors within the radius reach.
-COLLISIONS = math.floor(LINES * HIT - 2.05 * math.sqrt(LINES * HIT * (1 - HIT)))
-FIRST_RADIUS = 0.05
+#: Collisions that nine tenths of the vectors at the very edge of the radius reach, and nearly all of those well within it.
+COLLISIONS = math.floor(LINES * HIT - 1.28 * math.sqrt(LINES * HIT * (1 - HIT)))
+#: Smallest windows: projections beyond REACH share the outermost ones.
+BUCKET = 1 / 256
+REACH = 6.0
+FIRST_RADIUS = 0.4
 WIDENING = 1.25
 #: Rows of a task that are indexed together.
-INDEX_ROWS = 16_384
+INDEX_ROWS = 65_536
+
+
+def _buckets(projected: np.ndarray) -> np.ndarray:
+    return np.floor((np.clip(projected, -REACH, REACH) + REACH) / BUCKET).astype(np.int32)
 
 
 class ProjectionIndex:
-    """Rows of one length with their projections, sorted on every line.
+    """Rows of one length in the order of their projections, for every line.
 
     Rows are scaled by the largest norm and get one more component that brings them to length 1. Among
     them, the nearest to a query's direction are those with the highest inner product.
@@ -45,40 +52,47 @@ class ProjectionIndex:
         inside = rows / largest_norm
         rest = np.sqrt(np.clip(1 - (inside**2).sum(axis=1), 0, None))
         self._lines = np.random.default_rng(rows.shape[1]).standard_normal((rows.shape[1] + 1, LINES))
-        projected = np.concatenate([inside, rest[:, None]], axis=1) @ self._lines
-        self._order = np.argsort(projected, axis=0).T.astype(np.int32)
-        self._sorted = np.take_along_axis(projected.T, self._order, 1)
+        last = int(2 * REACH / BUCKET) + 1
+        self._order = np.empty((LINES, len(rows)), np.int32)
+        self._starts = np.empty((LINES, last + 1), np.int32)  # where each bucket begins in the order
+        for k, line in enumerate(self._lines.T):
+            places = _buckets(inside @ line[:-1] + rest * line[-1])
+            self._order[k] = np.argsort(places, kind="stable")
+            self._starts[k] = np.append(0, np.cumsum(np.bincount(places, minlength=last)))
         self._norm = largest_norm
 
-    def nearest(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and inner products of the `k` best rows found, best first, ties by smaller id."""
+    def nearest(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
+        """Ids and inner products of the `k` best rows found, best first, ties by smaller id, and how many rows were verified."""
         length = float(np.sqrt((query**2).sum()))
         centre = (query / length) @ self._lines[:-1]
-        open_from = open_to = np.array([np.searchsorted(line, c) for line, c in zip(self._sorted, centre, strict=True)])
+        line = np.arange(LINES)
+        open_from = open_to = self._starts[line, _buckets(centre)]
         hits = np.zeros(len(self.ids), np.int64)
         tested = self.ids == own
-        scores = np.full(len(self.ids), -np.inf)
+        others = len(tested) - int(tested.sum())
+        found, scores = np.zeros(0, np.int64), np.zeros(0)
         radius = FIRST_RADIUS
         while True:
-            start = np.array([np.searchsorted(line, c - radius) for line, c in zip(self._sorted, centre, strict=True)])
-            end = np.array([np.searchsorted(line, c + radius, "right") for line, c in zip(self._sorted, centre, strict=True)])
-            new = [order[a:b] for order, a, b in zip(self._order, start, open_from, strict=True)]
-            new += [order[a:b] for order, a, b in zip(self._order, open_to, end, strict=True)]
-            hits += np.bincount(np.concatenate(new), minlength=len(hits))
+            start, end = self._starts[line, _buckets(centre - radius)], self._starts[line, _buckets(centre + radius) + 1]
+            start, end = np.minimum(start, open_from), np.maximum(end, open_to)
+            spans = [*zip(self._order, start, open_from, strict=True), *zip(self._order, open_to, end, strict=True)]
+            hits += np.bincount(np.concatenate([order[a:b] for order, a, b in spans]), minlength=len(hits))
             open_from, open_to = start, end
             due = np.flatnonzero((hits >= COLLISIONS) & ~tested)
-            scores[due] = (self.rows[due] * query).sum(axis=1)
             tested[due] = True
-            found = np.flatnonzero(scores > -np.inf)
+            found, scores = np.append(found, due), np.append(scores, (self.rows[due] * query).sum(axis=1))
+            wider = radius * WIDENING
             if len(found) >= k:
-                kth = np.partition(scores[found], len(found) - k)[len(found) - k]
-                if 2 - 2 * kth / (length * self._norm) <= radius**2:
+                kth = np.partition(scores, len(found) - k)[len(found) - k]
+                enough = math.sqrt(max(0.0, 2 - 2 * kth / (length * self._norm)))
+                if enough <= radius:
                     break
-            if tested.all():
+                wider = min(wider, enough)  # no result beyond the k-th best so far can be among the best
+            if len(found) == others:
                 break
-            radius *= WIDENING
-        best = found[np.lexsort((self.ids[found], -scores[found]))][:k]
-        return self.ids[best], scores[best]
+            radius = wider
+        best = np.lexsort((self.ids[found], -scores))[:k]
+        return self.ids[found[best]], scores[best], len(found)
 
 
 def _search(vectors: DataFrame, block: Broadcast, k: int, largest_norm: float) -> DataFrame:
