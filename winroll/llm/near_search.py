@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from winroll.llm.vectors import by_dimension, merge_top, query_blocks
 
-LINES = 192
+LINES = 128
 #: A window reaches as far as the radius. A vector at that distance is in it with the chance of a normal
 #: variable lying within one standard deviation.
 HIT = math.erf(1 / math.sqrt(2))
@@ -80,7 +80,7 @@ class ProjectionIndex:
             open_from, open_to = start, end
             due = np.flatnonzero((hits >= COLLISIONS) & ~tested)
             tested[due] = True
-            found, scores = np.append(found, due), np.append(scores, (self.rows[due] * query).sum(axis=1))
+            found, scores = np.append(found, due), np.append(scores, self.rows[due] @ query)
             wider = radius * WIDENING
             if len(found) >= k:
                 kth = np.partition(scores, len(found) - k)[len(found) - k]
@@ -91,8 +91,13 @@ class ProjectionIndex:
             if len(found) == others:
                 break
             radius = wider
-        best = np.lexsort((self.ids[found], -scores))[:k]
-        return self.ids[found[best]], scores[best], len(found)
+        if len(found) > k:  # a matrix product can round equal rows differently, so the last ones are summed again
+            last = found[scores >= kth - 1e-9 * length * self._norm]
+        else:
+            last = found
+        scores = (self.rows[last] * query).sum(axis=1)
+        best = np.lexsort((self.ids[last], -scores))[:k]
+        return self.ids[last[best]], scores[best], len(found)
 
 
 def _search(vectors: DataFrame, block: Broadcast, k: int, largest_norm: float) -> DataFrame:
