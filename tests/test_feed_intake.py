@@ -92,6 +92,13 @@ def test_filter_totals_tell_null_from_not_set(spark):
     assert found.count() == 10 and filter_totals(txns(spark, []), {"first": "a"}).count() == 0
 
 
+def test_filter_totals_of_more_transactions_are_added_up_in_more_tasks(spark):
+    rows = [(f"o{n % 20}", START, str(n % 3), None) for n in range(100)]
+    found = filter_totals(txns(spark, rows), {"first": "a", "second": "b"}, rows_per_task=10)
+    assert found.rdd.getNumPartitions() == 11
+    assert spark_rows(found) == spark_rows(filter_totals(txns(spark, rows), {"first": "a", "second": "b"}))
+
+
 def test_mix_shift(spark):
     def day(n, outlet, values):
         return [(outlet, START + timedelta(days=n), value, None) for value in values]
