@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from winroll.functions.instants import utc_date
-from winroll.operators.combinations import combination_key
+from winroll.operators.combinations import approx_distinct_combinations, combination_key
 from winroll.plans import catalog
 
 
@@ -29,6 +29,14 @@ def test_distinct_combinations_per_outlet_and_day(spark, sf001):
     within(approx, exact)
 
 
+def test_few_combinations_take_little_memory_and_are_counted_exactly(spark):
+    """A key with few combinations keeps a list of them, not the registers of a large estimate."""
+    nulls = [F.lit(None).cast("string").alias(c) for c in ("currency", "shopper_location", "shopper_type", "card_issuing_country")]
+    rows = spark.range(300 * 90).select((F.col("id") % 300).alias("outlet_id"), F.col("id").cast("string").alias("channel"), *nulls)
+    found = approx_distinct_combinations(rows, ["outlet_id"])
+    assert {r["combinations"] for r in found.collect()} == {90.0}
+
+
 def test_outlets_per_window(spark, sf001):
     approx = {r["window_start"]: r["outlets"] for r in catalog.approx_outlets_per_window(spark, sf001).collect()}
     rows = catalog.pending_rows(spark, sf001)

@@ -91,17 +91,16 @@ def combination_key(dims: Sequence[str] = DIMENSIONS) -> Column:
     return F.to_json(F.array(*[F.col(d) for d in dims]))
 
 
-def approx_distinct_combinations(rows: DataFrame, keys: Sequence[str], rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct combinations per key.
+def approx_distinct_combinations(rows: DataFrame, keys: Sequence[str], precision: int = 12) -> DataFrame:
+    """HyperLogLog estimate of distinct combinations per key.
 
     The combination is hashed as JSON text, because hashing a struct skips
     null fields and would merge combinations that differ only in where the
-    nulls are. A relative standard deviation of 2% (4,096 registers, about
-    3 KB of aggregation buffer per key) keeps 99% of estimates within 5%;
-    small counts are near exact through linear counting. Keys such as
-    (outlet, day) are numerous, so the buffer size matters more than the last
-    digit of precision.
+    nulls are. With 2 ** 12 registers the relative standard deviation is below
+    2%, which keeps 99% of estimates within 5%. Keys such as (outlet, day) are
+    numerous and most hold few combinations: a sketch starts as a short list
+    of hashes, near exact, and takes up all its registers only once it needs
+    them.
     """
-    return rows.groupBy(*keys).agg(
-        F.approx_count_distinct(combination_key(), rsd).cast("double").alias("combinations")
-    )
+    sketch = F.hll_sketch_agg(combination_key(), precision)
+    return rows.groupBy(*keys).agg(F.hll_sketch_estimate(sketch).cast("double").alias("combinations"))
