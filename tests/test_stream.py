@@ -119,6 +119,22 @@ def test_windows_are_written_once_in_order(spark, tmp_path):
     assert [d[1] for d in doc_tuples(stream.documents(spark))] == ["2024-01-01T10:00:00Z", "2024-01-01T12:00:00Z"]
 
 
+def test_a_day_is_not_scattered_over_files(spark, tmp_path):
+    """Counts and documents of many outlets and windows, kept in as many shuffle partitions as there are."""
+    feed = str(tmp_path / "feed")
+    write_source(spark, feed, [txn(T0 + (31 * n + 1) * MIN, f"o{n}", "INR", "ECOM", "IN") for n in range(20)])
+    stream = RollupStream(feed, str(tmp_path / "state"), delay_us=None, kind="facet")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stream.start(spark).awaitTermination()
+        stream.finish(spark)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert stream.documents(spark).count() == 20
+    for path in (stream.partials_path, stream.documents_path):
+        assert len(spark.read.parquet(path).inputFiles()) == 1
+
+
 def test_watermark_rollup_emits_final_windows_once(spark, tmp_path):
     from winroll.sources.schema import STORED_SCHEMA
     from winroll.streaming.rollup_stream import start_watermark_rollup

@@ -39,7 +39,9 @@ DOCUMENT_KEYS = ("window_start", "window_end", "outlet_id", "currency")
 
 def non_null_facets(df: DataFrame, ids: Sequence[str], facets: Sequence[str] = FACETS) -> DataFrame:
     """One row per input row and facet whose value is present: ``*ids, facet, value``."""
-    melted = df.select(*ids, *facets).unpivot(list(ids), list(facets), "facet", "value")
+    # Unlike unpivot, stack keeps rows that were dealt by their ids where they are.
+    named = [part for facet in facets for part in (F.lit(facet), F.col(facet))]
+    melted = df.select(*ids, F.stack(F.lit(len(facets)), *named).alias("facet", "value"))
     return melted.where(F.col("value").isNotNull())
 
 

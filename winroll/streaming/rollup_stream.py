@@ -37,11 +37,11 @@ from winroll.functions.instants import HOUR, instant, micros, utc_date
 from winroll.functions.items import ITEMS
 from winroll.operators.combinations import WINDOW_OUTLET
 from winroll.operators.counted import documents_of_counts
+from winroll.operators.facets import DOCUMENT_KEYS
 from winroll.operators.windows import HALF_HOUR, assign_windows
 from winroll.sources.schema import DIMENSIONS, STORED_SCHEMA, TRANSACTION_SCHEMA, field_mapping
 from winroll.sources.tables import (
     WINDOW_DAY,
-    WINDOW_US,
     day_text,
     is_folder,
     new_work_dir,
@@ -69,6 +69,9 @@ ENTRY = T.StructType(
         T.StructField("shopperTypes", ITEMS),
     ]
 )
+# Partial counts that one task nests into facet documents, from the first step to the last.
+COUNTS_PER_TASK = 200_000
+
 DOCUMENT_SCHEMAS = {
     "combination": T.StructType(_STAMP + [T.StructField("filters", ITEMS)]),
     "facet": T.StructType(_STAMP + [T.StructField("paymentTransactions", T.ArrayType(ENTRY))]),
@@ -153,7 +156,7 @@ class RollupStream:
             .agg(F.count(F.lit(1)).alias("count"), F.max(micros("ts")).alias("latest_us"))
             .withColumn(WINDOW_DAY, utc_date("window_start").cast("string"))
         )
-        write_partitions(partials, self.partials_path, [WINDOW_DAY, "batch_id"], ["outlet_id"])
+        write_partitions(partials, self.partials_path, [WINDOW_DAY, "batch_id"])
         # Read from the small partial counts instead of the batch. Late rows cannot be its latest.
         own = spark.read.schema(PARTIAL_SCHEMA).parquet(self.partials_path).where(F.col("batch_id") == batch_id)
         batch_max = own.agg(F.max("latest_us")).first()[0]
@@ -205,11 +208,14 @@ class RollupStream:
         if through_us is not None:
             partials = partials.where(day <= F.lit(day_text(through_us)))
             partials = partials.where(end_us <= F.lit(through_us))
-        counts = partials.groupBy(*WINDOW_OUTLET, *DIMENSIONS).agg(F.sum("count").cast("long").alias("count"))
-        docs = with_window_columns(self._documents_of(counts)).withColumn(EMITTED_BY, F.lit(emitted_by))
-        write_partitions(docs, self.documents_path, [WINDOW_DAY, EMITTED_BY], [WINDOW_US])
+        docs = with_window_columns(self._documents_of(partials)).withColumn(EMITTED_BY, F.lit(emitted_by))
+        write_partitions(docs, self.documents_path, [WINDOW_DAY, EMITTED_BY])
 
-    def _documents_of(self, counts: DataFrame) -> DataFrame:
+    def _documents_of(self, partials: DataFrame) -> DataFrame:
+        if self.kind == "facet":  # its histograms add up the counts of all batches themselves
+            by_document = partials.repartition(partials.count() // COUNTS_PER_TASK + 1, *DOCUMENT_KEYS)
+            return documents_of_counts(by_document, self.kind, self.null_keys)
+        counts = partials.groupBy(*WINDOW_OUTLET, *DIMENSIONS).agg(F.sum("count").cast("long").alias("count"))
         return documents_of_counts(counts, self.kind, self.null_keys)
 
     def watermark_us(self, spark: SparkSession) -> int | None:
@@ -375,7 +381,7 @@ def start_watermark_rollup(
 
     def write_batch(counts: DataFrame, batch_id: int) -> None:
         docs = with_window_columns(documents_of_counts(counts, kind)).withColumn(EMITTED_BY, F.lit(batch_id))
-        write_partitions(docs, documents_path, [WINDOW_DAY, EMITTED_BY], [WINDOW_US])
+        write_partitions(docs, documents_path, [WINDOW_DAY, EMITTED_BY])
 
     writer = (
         watermark_counts(transactions, delay)
