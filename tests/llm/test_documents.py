@@ -62,9 +62,7 @@ def drifting_texts():
     return found
 
 
-@pytest.mark.parametrize("drifting", [False, True])
-def test_near_duplicates(spark, texts, drifting):
-    texts = drifting_texts() if drifting else texts
+def expected_groups(texts):
     sets = []
     for text in texts:
         words = words_of(text)
@@ -73,11 +71,39 @@ def test_near_duplicates(spark, texts, drifting):
     for a in range(len(texts)):
         for b in range(a):
             same = len(sets[a] & sets[b])
-            if same and 100 * same >= 75 * len(sets[a] | sets[b]):
+            if same and 100 * same >= 75 * len(sets[a] | sets[b]) and component[a] != component[b]:
                 low, high = sorted((component[a], component[b]))
                 component = [low if c == high else c for c in component]
+    return [(n, len(s), component[n], component[n] == n) for n, s in enumerate(sets)]
+
+
+@pytest.mark.parametrize("drifting", [False, True])
+def test_near_duplicates(spark, texts, drifting):
+    texts = drifting_texts() if drifting else texts
+    rows = near_duplicates.near_duplicates(frame(spark, texts)).collect()
+    assert sorted(map(tuple, rows)) == expected_groups(texts)
+
+
+def test_near_duplicates_compares_few_pairs_of_a_large_group(spark, monkeypatch):
+    # Made-up copies of one text with so many changes that a third are linked with nothing.
+    rng = random.Random(3)
+    texts = []
+    for _ in range(700):
+        changed = [f"w{k}" for k in range(150)]
+        for place in rng.sample(range(150), rng.randint(1, 6)):
+            changed[place] = f"changed{rng.randrange(1000)}"
+        texts.append(" ".join(changed))
+    compared = []
+    confirmed = near_duplicates._confirmed
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return confirmed(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
     rows = near_duplicates.near_duplicates(frame(spark, texts)).collect()
-    assert sorted(map(tuple, rows)) == [(n, len(s), component[n], component[n] == n) for n, s in enumerate(sets)]
+    assert sorted(map(tuple, rows)) == expected_groups(texts)
+    assert sum(compared) < 10 * len(texts)
 
 
 def test_repeats(spark, texts):

@@ -7,10 +7,12 @@ its coordinate-value pairs, and documents that meet under enough of them are com
 Two rules keep the join small without losing a pair. A pair must agree in MATCHES coordinates, so it must
 also meet under one of the rarest postings of each side once MATCHES - 1 of the most frequent are set aside
 (the prefix); the frequent lists are never walked through, their collisions are counted on the signatures
-(the skip). And documents meet in two steps: first each with one pivot of its list, the document closest to
-all others, which joins large groups of copies into components. Then documents that share enough lists with
-other components meet those, under the rarest shingles they share; their collisions are counted on the
-signatures again.
+(the skip). And documents meet in steps. First each meets one pivot of its list, the document closest to all
+others, which joins large groups of copies into components. Then documents that share enough lists with other
+components meet those under the rarest shingles they share. Where many share one, they meet under their rarest
+differences from a pivot instead: copies of one text have nearly all shingles in common, but are similar only
+if their changes are few or the same. Again each meets one pivot at first, and then all that are left in other
+components. Their collisions are counted on the signatures again.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from winroll.llm.components import connected_components
@@ -29,6 +31,8 @@ from winroll.llm.textbytes import mix, shingle_sets, text_blocks, word_fingerpri
 COORDINATES = 32
 #: Coordinates in which a pair must agree. A pair of similarity 0.75 misses it with a chance of 1.5 in a million.
 MATCHES = 12
+#: Documents that share a rare shingle and are still compared one by one. In longer lists they are told apart first.
+LONG_LIST = 32
 
 
 def _multipliers() -> np.ndarray:
@@ -90,34 +94,101 @@ def _confirmed(pairs: DataFrame, signed: DataFrame, sets: DataFrame, percent: in
     return close.join(other, "b").join(one, "a").where(100 * both >= percent * union).select("a", "b")
 
 
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest members of each of `sets` (doc_id, members, need, floor): doc_id, member, need, `common` and `left`.
+
+    `left` counts the set's members that other sets hold too, from this one on to the most frequent; `common`
+    is their share of the whole set. Two sets have at least their intersection left at the rarest member they
+    share. Documents are similar only if it reaches the `need` of both together, in units of a member's
+    weight. Members with less left than `floor`, what any partner asks for, are not returned.
+    """
+    numbered = sets.select("doc_id", "need", "floor", F.xxhash64("members").alias("text"), F.size("members").alias("size"), "members")
+    held = numbered.select("doc_id", "need", "floor", "text", "size", F.explode("members").alias("member"))
+    shared = held.groupBy("member").agg(F.count("*").alias("holders")).where("holders > 1")
+    own = Window.partitionBy("doc_id", "text")
+    left = (
+        held.join(shared, "member")
+        .withColumn("left", F.row_number().over(own.orderBy(F.desc("holders"), F.desc("member"))))
+        .withColumn("common", F.count("*").over(own) / F.col("size"))
+    )
+    return left.where(_weight(percent) * F.col("left") >= F.col("floor")).select("doc_id", "member", "need", "common", "left")
+
+
+def _weight(percent: int) -> int:
+    return 2 * (100 + percent)
+
+
 def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """Each set's rarest shingles: doc_id, part, `size` of the set, shingle, and `left`.
+    """The rarest shingles of each document. A partner has at least `percent` of its size."""
+    size = F.size("shingles").cast("long")
+    needs = (2 * percent * size).alias("need"), (_weight(percent) * percent * size / 100).alias("floor")
+    return _rarest(sets.select("doc_id", F.col("shingles").alias("members"), *needs), percent)
+
+
+def _differences(rarest: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """How the documents of each long list of `rarest` differ from its pivot, the one most like the others.
+
+    Returns doc_id, pivot, `near` (whether the two are similar), members, need and floor. The members are the
+    shingles that only one of the two has, marked with the pivot. Two documents are similar if their
+    differences are short or largely the same. If they are so short that nothing must be shared, both
+    documents are near the pivot. So of two that are not linked over it, one is not near, and they share
+    members.
+    """
+    lists = rarest.groupBy("member").agg(F.count("*").alias("documents"), F.max(F.struct("common", "doc_id"))["doc_id"].alias("pivot"))
+    met = rarest.join(lists.where(F.col("documents") > LONG_LIST), "member").where("doc_id <> pivot").select("doc_id", "pivot").distinct()
+    both = met.join(sets, "doc_id").join(sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("others")), "pivot")
+    apart = F.concat(F.array_except("shingles", "others"), F.array_except("others", "shingles"))
+    print_of_pivot = F.xxhash64("others")
+    found = both.select(
+        "doc_id",
+        "pivot",
+        F.transform(apart, lambda x: x.bitwiseXOR(print_of_pivot)).alias("members"),
+        ((100 - percent) * F.size("shingles").cast("long")).alias("own"),
+        ((100 - percent) * F.size("others").cast("long")).alias("other"),
+    )
+    found = found.withColumn("need", (100 + percent) * F.size("members") - F.col("own")).withColumn("near", F.col("need") <= F.col("other"))
+    return found.withColumn("floor", F.when(F.col("near"), F.col("need") + F.col("other")).otherwise(F.col("need") - F.col("other"))).drop("own", "other")
+
 
-    `left` counts the set's shingles that other sets hold too, from this one on to the most frequent. Two
-    similar sets have at least their intersection left at the rarest shingle they share, so shingles with
-    too few left for any partner are not returned.
+def _short_lists(rarest: DataFrame) -> DataFrame:
+    short = rarest.groupBy("member").agg(F.count("*").alias("documents")).where(F.col("documents") <= LONG_LIST)
+    return rarest.join(short.select("member"), "member", "left_semi")
+
+
+def _pairs(met: DataFrame) -> DataFrame:
+    return met.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
+
+
+def _enough_left(percent: int) -> Column:
+    return _weight(percent) * F.least("left_a", "left_b") >= F.col("need_a") + F.col("need_b")
+
+
+def _with_pivots(rarest: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of documents of different parts, of which one has most to spare at a member they share.
+
+    There is at most one pair for each row of `rarest`, however many documents share a member.
     """
-    numbered = sets.select("doc_id", "part", F.xxhash64("shingles").alias("text"), F.size("shingles").cast("long").alias("size"), "shingles")
-    held = numbered.select("doc_id", "part", "text", "size", F.explode("shingles").alias("shingle"))
-    shared = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    most_frequent_first = Window.partitionBy("doc_id", "text").orderBy(F.desc("holders"), F.desc("shingle"))
-    left = held.join(shared, "shingle").withColumn("left", F.row_number().over(most_frequent_first))
-    return left.where(100 * F.col("left") >= percent * F.col("size")).select("doc_id", "part", "size", "shingle", "left")
+    columns = ("doc_id", "part", "need", "left")
+    spare = (_weight(percent) * F.col("left") - F.col("need")).alias("spare")
+    pivots = rarest.groupBy("member").agg(F.max(F.struct(spare, (-F.col("need")).alias("least"), *columns)).alias("pivot"))
+    pivots = pivots.select("member", *(F.col(f"pivot.{c}").alias(f"{c}_b") for c in columns))
+    met = rarest.select("member", *(F.col(c).alias(f"{c}_a") for c in columns)).join(pivots, "member")
+    return _pairs(met.where("part_a <> part_b").where(_enough_left(percent)))
 
 
 def _across(rarest: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of documents of different parts that can be similar, by what is `left` at a shingle they share.
+    """Pairs (a, b) of documents of different parts that can be similar, by what is `left` at a member they share.
 
-    The smaller set of a pair needs more of itself left, which keeps the frequent shingles of a large group
-    out of its list. Documents of one part and size meet the others as one row before they are told apart.
+    The one of a pair that needs less has at least twice its own need left, which keeps the frequent members
+    of a large group out of its list. Documents of one part and need meet the others as one row before they
+    are told apart.
     """
-    smaller = rarest.where((100 + percent) * F.col("left") >= 2 * percent * F.col("size"))
-    one, other = (side.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "part", "size", "left"))) for side, x in ((smaller, "a"), (rarest, "b")))
-    groups, others = (side.groupBy("shingle", f"part_{x}", f"size_{x}").agg(F.max(f"left_{x}").alias(f"left_{x}")) for side, x in ((one, "a"), (other, "b")))
-    enough = (100 + percent) * F.least("left_a", "left_b") >= percent * (F.col("size_a") + F.col("size_b"))
-    met = groups.join(others, "shingle").where("part_a <> part_b and size_a <= size_b").where(enough).drop("left_a", "left_b")
-    pairs = met.join(one, ["shingle", "part_a", "size_a"]).join(other, ["shingle", "part_b", "size_b"]).where(enough)
-    return pairs.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
+    lesser = rarest.where(_weight(percent) * F.col("left") >= 2 * F.col("need"))
+    one, other = (side.select("member", *(F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "part", "need", "left"))) for side, x in ((lesser, "a"), (rarest, "b")))
+    groups, others = (side.groupBy("member", f"part_{x}", f"need_{x}").agg(F.max(f"left_{x}").alias(f"left_{x}")) for side, x in ((one, "a"), (other, "b")))
+    enough = _enough_left(percent)
+    met = groups.join(others, "member").where("part_a <> part_b and need_a <= need_b").where(enough).drop("left_a", "left_b")
+    return _pairs(met.join(one, ["member", "part_a", "need_a"]).join(other, ["member", "part_b", "need_b"]).where(enough))
 
 
 def _postings(signed: DataFrame) -> DataFrame:
@@ -138,14 +209,32 @@ def _postings(signed: DataFrame) -> DataFrame:
     return ranked.where(F.col("all") >= MATCHES).select("posting", "doc_id", "company", (F.col("place") <= F.col("all") - (MATCHES - 1)).alias("prefix"))
 
 
+def _placed(documents: DataFrame, parts: DataFrame) -> DataFrame:
+    """Add to each row the `part` of its document, which is the document itself if it is linked with nothing."""
+    placed = documents.join(parts.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    return placed.withColumn("part", F.coalesce("component", "doc_id")).drop("component")
+
+
+def _merged(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """The components `parts` (id, component) after `links` between documents of different ones are added.
+
+    Only the parts are walked through, not their documents.
+    """
+    for end in "ab":
+        links = _placed(links.withColumnRenamed(end, "doc_id"), parts).drop("doc_id").withColumnRenamed("part", end)
+    wider = connected_components(links.select("a", "b"))
+    moved = parts.join(wider.toDF("component", "wider"), "component", "left").select("id", F.coalesce("wider", "component").alias("component"))
+    return moved.unionAll(wider.join(parts, "id", "left_anti"))
+
+
 def _open_documents(postings: DataFrame, parts: DataFrame) -> DataFrame:
-    """Documents (doc_id, part) that may still be similar to one of another part.
+    """Documents (doc_id) that may still be similar to one of another part.
 
     They meet documents of other parts in MATCHES postings at least.
     """
-    placed = postings.join(parts.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("posting", "doc_id", F.coalesce("component", "doc_id").alias("part"))
+    placed = _placed(postings.select("posting", "doc_id"), parts)
     mixed = placed.groupBy("posting").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("posting")
-    return placed.join(mixed, "posting").groupBy("doc_id", "part").agg(F.count("*").alias("meetings")).where(F.col("meetings") >= MATCHES).drop("meetings")
+    return placed.join(mixed, "posting").groupBy("doc_id").agg(F.count("*").alias("meetings")).where(F.col("meetings") >= MATCHES).drop("meetings")
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 75) -> DataFrame:
@@ -175,14 +264,17 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 75) -
     links = stored(_confirmed(pairs, candidates, sets, percent), "links")
 
     parts = stored(connected_components(links), "parts")
-    open_parts = _open_documents(postings, parts)
-    rarest = stored(_rarest_shingles(sets.join(open_parts, "doc_id"), percent), "rarest-shingles")
-    across = _across(rarest, percent)
-    untested = across.join(pairs.unionAll(pairs.select("b", "a")), ["a", "b"], "left_anti")
-    more = stored(_confirmed(untested, candidates, sets, percent), "links")
-
-    components = parts if more.isEmpty() else connected_components(parts.select("id", "component").unionAll(more))
-    discard(signed, postings, candidates, sets, rarest)
-    components = components.withColumnRenamed("id", "first_id")
-    found = members.join(components, "first_id", "left").withColumn("component_id", F.coalesce("component", "first_id"))
+    rarest = stored(_rarest_shingles(sets.join(_open_documents(postings, parts), "doc_id"), percent), "rarest-shingles")
+    differences = stored(_differences(rarest, sets, percent), "differences")
+    near = differences.where("near").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
+    if not near.isEmpty():
+        parts = stored(_merged(parts, near), "parts")
+    lists = stored(_short_lists(rarest).unionByName(_rarest(differences, percent)), "rarest-members")
+    for meet in (_with_pivots, _across):
+        untested = meet(_placed(lists, parts), percent).join(pairs.unionAll(pairs.select("b", "a")), ["a", "b"], "left_anti")
+        more = stored(_confirmed(untested, candidates, sets, percent), "links")
+        if not more.isEmpty():
+            parts = stored(_merged(parts, more), "parts")
+    discard(signed, postings, candidates, sets, rarest, differences, lists)
+    found = members.join(parts.withColumnRenamed("id", "first_id"), "first_id", "left").withColumn("component_id", F.coalesce("component", "first_id"))
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
