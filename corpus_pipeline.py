@@ -14,8 +14,8 @@ from winroll.llm.storage import stored
 
 #: Documents whose chance of being good is lower are rejected. Lower than one half, so that good ones stay.
 LEAST_QUALITY = 0.3
-#: Bytes from which a repeated passage is cut: what nearly all passages of more than 50 words have.
-PASSAGE_BYTES = 244
+#: Bytes from which a repeated passage is cut.
+PASSAGE_BYTES = repeats.FIFTY_WORDS
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

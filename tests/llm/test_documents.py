@@ -122,6 +122,22 @@ def test_repeats(spark, texts):
     assert sorted(map(tuple, repeats.remove_repeats(frame(spark, texts), length).collect())) == expected
 
 
+def test_repeats_counts_shorter_passages_that_stay(spark, texts):
+    rng = random.Random(5)
+    passage, own = ("".join(rng.choices("abcdefgh ", k=n)) for n in (90, 700))
+    texts = [*texts, own[:300] + passage + own[300:350], own[350:] + passage]  # made up: they share 90 bytes only
+    data = [(t or "").encode() for t in texts]
+
+    def covered(length):
+        times = Counter(d[k : k + length] for d in data for k in range(len(d) - length + 1))
+        return [len({b for k in range(len(d) - length + 1) if times[d[k : k + length]] > 1 for b in range(k, k + length)}) for d in data]
+
+    found = repeats.remove_repeats(frame(spark, texts), 120, shorter=60).orderBy("doc_id").collect()
+    assert [r.n_removed for r in found] == covered(120)
+    assert [r.n_repeated for r in found] == covered(60)
+    assert [(r.n_removed, r.n_repeated) for r in found[-2:]] == [(0, 90)] * 2
+
+
 def test_language_model(spark, texts):
     rows = language_model.score_texts(frame(spark, texts), samples.fold(F.col("doc_id"), 7) == 2).orderBy("doc_id").collect()
     tokens = [[*words_of(t), None] for t in texts]

@@ -58,8 +58,11 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without passages of 400 bytes that occur more than once."""
-    return repeats.remove_repeats(_table(spark, data_dir, "documents"), length=400)
+    """What is left of each document without passages of 400 bytes that occur more than once.
+
+    Repeated passages of more than 50 words are mostly shorter. They stay, and n_repeated counts their bytes too.
+    """
+    return repeats.remove_repeats(_table(spark, data_dir, "documents"), length=400, shorter=repeats.FIFTY_WORDS)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
